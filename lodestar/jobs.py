@@ -13,17 +13,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import reports
-from lodestar.plans.ingest import IngestResult, ingest_all
+from lodestar.plans import checks, enrolment_analytics, matching, reports
+from lodestar.plans.ingest import IngestResult, ingest, ingest_all
+from lodestar.plans.warehouse import activity_dates as warehouse_activity_dates
 from lodestar.plans.warehouse import (
     fact_rows,
+    natural_key_dimensions,
     new_dim_course_rows,
     new_dim_date_rows,
     new_dim_student_rows,
     number_fact,
 )
-from lodestar.session import configure
-from lodestar.sources.raw import read_sources
+from lodestar.session import configure, work_root
+from lodestar.sources.raw import read_source, read_sources, read_table
+from lodestar.specs import STUDENTS, spec_for
 
 
 @dataclass
@@ -53,15 +56,33 @@ class FreshWarehouse:
     def dim_course(self) -> DataFrame:
         return new_dim_course_rows(self.accepted("courses"))
 
-    @cached_property
-    def fact_rows(self) -> DataFrame:
-        """Fact rows without fact_enrolment_id, which no report needs."""
-        return fact_rows(self.accepted("enrolments"), self.accepted("payments"), self.dim_student, self.dim_course)
-
     @cached_property
     def fact(self) -> DataFrame:
         """The numbered fact. The rows are checkpointed first, as numbering reads them three times."""
-        return number_fact(self.fact_rows.checkpoint())
+        rows = fact_rows(self.accepted("enrolments"), self.accepted("payments"), self.dim_student, self.dim_course)
+        work_root(self.spark)
+        return number_fact(rows.checkpoint())
+
+    # Reports read a star whose dimension rows are labelled by natural id: a
+    # report depends only on the one-to-one mapping of keys to rows, never on
+    # key values, so it needs neither key numbering nor the key lookups.
+
+    @cached_property
+    def report_dims(self) -> tuple[DataFrame, DataFrame]:
+        return natural_key_dimensions(self.accepted("students"), self.accepted("courses"))
+
+    @property
+    def report_student(self) -> DataFrame:
+        return self.report_dims[0]
+
+    @property
+    def report_course(self) -> DataFrame:
+        return self.report_dims[1]
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """Fact rows for reports: natural ids as keys, no fact_enrolment_id."""
+        return fact_rows(self.accepted("enrolments"), self.accepted("payments"), None, None)
 
 
 def _wh(spark: SparkSession, source_dir: str) -> FreshWarehouse:
@@ -112,7 +133,7 @@ def enrolments_per_semester(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.revenue_per_course(w.fact_rows, w.dim_course)
+    return reports.revenue_per_course(w.fact_rows, w.report_course)
 
 
 def average_student_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,27 +147,27 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_courses_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.top_courses_by_revenue(w.fact_rows, w.dim_course)
+    return reports.top_courses_by_revenue(w.fact_rows, w.report_course)
 
 
 def semester_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.semester_revenue_rank(w.fact_rows, w.dim_course)
+    return reports.semester_revenue_rank(w.fact_rows, w.report_course)
 
 
 def revenue_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.revenue_by_department(w.fact_rows, w.dim_course)
+    return reports.revenue_by_department(w.fact_rows, w.report_course)
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.revenue_by_country(w.fact_rows, w.dim_student)
+    return reports.revenue_by_country(w.fact_rows, w.report_student)
 
 
 def revenue_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.revenue_by_level(w.fact_rows, w.dim_course)
+    return reports.revenue_by_level(w.fact_rows, w.report_course)
 
 
 def revenue_rollup_year_quarter_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,18 +187,169 @@ def revenue_growth_month_over_month(spark: SparkSession, source_dir: str) -> Dat
 
 def top_students_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.top_students_by_revenue(w.fact_rows, w.dim_student)
+    return reports.top_students_by_revenue(w.fact_rows, w.report_student)
 
 
 def course_share_of_department_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.course_share_of_department_revenue(w.fact_rows, w.dim_course)
+    return reports.course_share_of_department_revenue(w.fact_rows, w.report_course)
 
 
 def top_courses_per_department(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
-    return reports.top_courses_per_department(w.fact_rows, w.dim_course)
+    return reports.top_courses_per_department(w.fact_rows, w.report_course)
 
 
 def student_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.student_demographics(_wh(spark, source_dir).dim_student)
+    return reports.student_demographics(_wh(spark, source_dir).report_student)
+
+
+# Payment matching -------------------------------------------------------
+
+def _matches(w: FreshWarehouse) -> DataFrame:
+    return matching.payment_matches(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def payment_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _matches(_wh(spark, source_dir)).drop("payment_method")
+
+
+def activity_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return warehouse_activity_dates(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def unpaid_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return matching.unpaid_enrolments(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def unmatched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return matching.unmatched_payments(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def multiply_counted_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.multiply_counted_payments(_matches(_wh(spark, source_dir)))
+
+
+def days_to_first_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return matching.days_to_first_payment(_matches(w), w.accepted("enrolments"))
+
+
+def instalments_per_enrolment(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return matching.instalments_per_enrolment(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def revenue_by_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.revenue_by_payment_method(_matches(_wh(spark, source_dir)))
+
+
+def refunds_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.refunds_per_course(_wh(spark, source_dir).accepted("payments"))
+
+
+# Enrolment analytics ----------------------------------------------------
+
+def enrolment_status_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+    return enrolment_analytics.enrolment_status_by_semester(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def withdrawal_rate_by_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.withdrawal_rate_by_course(w.accepted("enrolments"), w.accepted("courses"))
+
+
+def distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.distinct_students_per_course(w.accepted("enrolments"), w.accepted("courses"))
+
+
+def distinct_students_per_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+    return enrolment_analytics.distinct_students_per_semester(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def repeat_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return enrolment_analytics.repeat_enrolments(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def semester_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return enrolment_analytics.semester_cohort_retention(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def co_enrolled_course_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return enrolment_analytics.co_enrolled_course_pairs(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def enrolment_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.enrolment_age_bands(w.accepted("enrolments"), w.accepted("students"))
+
+
+def students_without_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.students_without_enrolments(w.accepted("students"), w.accepted("enrolments"))
+
+
+def courses_without_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.courses_without_enrolments(w.accepted("courses"), w.accepted("enrolments"))
+
+
+# Source checks ----------------------------------------------------------
+
+def _raw(spark: SparkSession, source_dir: str, names=("students", "courses", "enrolments", "payments")):
+    configure(spark)
+    return {n: read_source(spark, source_dir, n, spec_for(n)) for n in names}
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_not_null(_raw(spark, source_dir))
+
+
+def check_value_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_value_bounds(_raw(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_unique(_raw(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return checks.check_foreign_keys(_raw(spark, source_dir), w.ingested)
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.validate_sources(_wh(spark, source_dir).ingested)
+
+
+def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.quarantine_rows(_wh(spark, source_dir).ingested)
+
+
+def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.duplicate_source_rows(
+        _raw(spark, source_dir, ("students", "students_next", "courses", "enrolments", "payments")))
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    names = ("students", "students_next", "courses", "enrolments", "payments")
+    return checks.source_profile({n: read_table(spark, source_dir, n) for n in names})
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.late_arrivals(_raw(spark, source_dir, ("enrolments", "payments")))
+
+
+def _next_students(spark: SparkSession, source_dir: str) -> IngestResult:
+    raw = read_source(spark, source_dir, "students_next", STUDENTS)
+    return ingest(raw, STUDENTS, table="students_next")
+
+
+def dimension_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return checks.dimension_drift(w.report_student, _next_students(spark, source_dir).accepted)

@@ -97,11 +97,13 @@ def annotate_key_rules(df: DataFrame, spec: SourceSpec) -> DataFrame:
     column of ``also_unique``, ``_shared_<col>`` is true when two keys carry it.
     """
     key = spec.key
-    by_key = Window.partitionBy(key)
     order = [F.col(spec.arrival_column)] if spec.arrival_column else []
+    # One partitioning and one ordering serve both columns, so each key is sorted once.
+    ordered = Window.partitionBy(key).orderBy(*order, F.col(CMP))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     out = (
-        df.withColumn("_conflict", ~F.min(CMP).over(by_key).eqNullSafe(F.max(CMP).over(by_key)))
-        .withColumn("_copy_rank", F.row_number().over(by_key.orderBy(*order, F.col(CMP))))
+        df.withColumn("_conflict", ~F.min(CMP).over(whole).eqNullSafe(F.max(CMP).over(whole)))
+        .withColumn("_copy_rank", F.row_number().over(ordered))
     )
     for col in spec.also_unique:
         by_val = Window.partitionBy(col)

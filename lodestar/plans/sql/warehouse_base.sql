@@ -93,7 +93,7 @@ pa_versions AS (
 ),
 payments_ok AS (
     SELECT DISTINCT pa.payment_id, student_id, course_id, c_payment_date AS payment_date,
-        CAST(c_amount AS DECIMAL(12, 2)) AS amount, c_payment_method AS payment_method
+        CAST(CASE WHEN abs(c_amount) < 10000000000 THEN c_amount END AS DECIMAL(12, 2)) AS amount, c_payment_method AS payment_method
     FROM pa JOIN pa_versions USING (payment_id)
     WHERE nv = 1 AND student_id IS NOT NULL AND course_id IS NOT NULL
       AND c_payment_date IS NOT NULL AND NOT amount_missing

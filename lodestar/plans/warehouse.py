@@ -87,8 +87,8 @@ def new_dim_course_rows(courses: DataFrame, stored: DataFrame | None = None) ->
 def fact_rows(
     enrolments: DataFrame,
     payments: DataFrame,
-    dim_student: DataFrame,
-    dim_course: DataFrame,
+    dim_student: DataFrame | None,
+    dim_course: DataFrame | None,
 ) -> DataFrame:
     """Unnumbered fact rows, carrying payment_id so they can be numbered.
 
@@ -99,14 +99,22 @@ def fact_rows(
     (it is built first), so the lookup join could not drop or change a row.
     The payment join then shuffles on (student_id, course_id); adaptive
     execution splits skewed partitions of that join.
+
+    With ``dim_student`` or ``dim_course`` set to None the natural id stands in
+    for the surrogate key. Reports need only a one-to-one labelling of
+    dimension rows, and every accepted enrolment has an accepted student and
+    course, so this skips the lookups without changing any report.
     """
-    courses = sized_broadcast(dim_course.select("course_id", "course_key"), SMALL_DIMENSION_ROWS)
-    e = (
-        enrolments.select("enrolment_id", "student_id", "course_id", "enrolment_date", "semester", "status")
-        .join(dim_student.select("student_id", "student_key"), "student_id")
-        .join(courses, "course_id")
-        .withColumn("date_key", date_key("enrolment_date").cast("int"))
-    )
+    e = enrolments.select("enrolment_id", "student_id", "course_id", "enrolment_date", "semester", "status")
+    if dim_student is not None:
+        e = e.join(dim_student.select("student_id", "student_key"), "student_id")
+    else:
+        e = e.withColumn("student_key", F.col("student_id"))
+    if dim_course is not None:
+        e = e.join(sized_broadcast(dim_course.select("course_id", "course_key"), SMALL_DIMENSION_ROWS), "course_id")
+    else:
+        e = e.withColumn("course_key", F.col("course_id"))
+    e = e.withColumn("date_key", date_key("enrolment_date").cast("int"))
     p = payments.select("student_id", "course_id", "payment_id", "payment_date", "amount")
     joined = range_left_join(e, p, ["student_id", "course_id"], "enrolment_date", "payment_date")
     return joined.select(
@@ -117,6 +125,13 @@ def fact_rows(
     )
 
 
+def natural_key_dimensions(students: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Student and course dimensions labelled by their natural ids, for reports."""
+    ds = student_rows(students).withColumn("student_key", F.col("student_id")).select(*DIM_STUDENT.names)
+    dc = course_rows(courses).withColumn("course_key", F.col("course_id")).select(*DIM_COURSE.names)
+    return ds, dc
+
+
 def number_fact(rows: DataFrame) -> DataFrame:
     """fact_enrolment_id = 1, 2, 3, ... in order of enrolment_id, then payment_id."""
     return dense_sequence(rows, ["enrolment_id", "payment_id"], "fact_enrolment_id").select(*FACT_ENROLMENTS.names)

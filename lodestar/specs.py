@@ -106,6 +106,13 @@ PAYMENTS = SourceSpec(
 
 SOURCES: dict[str, SourceSpec] = {s.name: s for s in (STUDENTS, COURSES, ENROLMENTS, PAYMENTS)}
 
+
+
+def spec_for(table: str) -> SourceSpec:
+    """The source spec a table conforms to; a later students extract is a students source."""
+    return SOURCES["students"] if table.startswith("students") else SOURCES[table]
+
+
 # Loading order: parents before children.
 LOAD_ORDER = ("students", "courses", "enrolments", "payments")
 
