@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import checks, enrolment_analytics, matching, reports
+from lodestar.plans import checks, enrolment_analytics, matching, refresh, reports
 from lodestar.plans.ingest import IngestResult, ingest, ingest_all
 from lodestar.plans.warehouse import activity_dates as warehouse_activity_dates
 from lodestar.plans.warehouse import (
@@ -24,9 +24,10 @@ from lodestar.plans.warehouse import (
     new_dim_student_rows,
     number_fact,
 )
-from lodestar.session import configure, work_root
+from lodestar.session import configure, new_work_path, work_root
 from lodestar.sources.raw import read_source, read_sources, read_table
-from lodestar.specs import STUDENTS, spec_for
+from lodestar.sources.tables import TableStore
+from lodestar.specs import DIM_STUDENT, STUDENTS, WAREHOUSE_TABLES, spec_for
 
 
 @dataclass
@@ -353,3 +354,46 @@ def _next_students(spark: SparkSession, source_dir: str) -> IngestResult:
 def dimension_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return checks.dimension_drift(w.report_student, _next_students(spark, source_dir).accepted)
+
+
+# Stored warehouse -------------------------------------------------------
+
+def _fresh_store(spark: SparkSession, label: str) -> TableStore:
+    configure(spark)
+    return TableStore(spark, new_work_path(spark, label))
+
+
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the two namespaces and eight tables; one row per table column."""
+    read_sources(spark, source_dir)  # raises unless the sources offer every column the tables need
+    store = _fresh_store(spark, "warehouse")
+    refresh.create_warehouse_tables(store)
+    rows = []
+    for t in WAREHOUSE_TABLES:
+        types = {f.name: f.dataType.simpleString() for f in store.read(t).schema.fields}
+        rows += [(t.namespace, t.name, n, types[n], i + 1, req) for i, (n, _, req) in enumerate(t.columns)]
+    return spark.createDataFrame(
+        rows, "namespace string, table_name string, column_name string, data_type string, position int, "
+              "required boolean")
+
+
+def load_operational_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.operational_load(_fresh_store(spark, "warehouse"), read_sources(spark, source_dir))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole nightly load into an empty warehouse; returns the stored fact."""
+    store = _fresh_store(spark, "warehouse")
+    return refresh.NightlyLoad(store, read_sources(spark, source_dir)).run()
+
+
+def dim_student_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the student dimension from students, then load students_next into it."""
+    store = _fresh_store(spark, "warehouse")
+    first = _wh(spark, source_dir).accepted("students")
+    store.create(DIM_STUDENT)
+    store.append(DIM_STUDENT, new_dim_student_rows(first))
+    nxt = _next_students(spark, source_dir).accepted
+    stored = store.read(DIM_STUDENT)
+    store.append(DIM_STUDENT, new_dim_student_rows(nxt, stored))
+    return store.read(DIM_STUDENT)
