@@ -41,10 +41,14 @@ def dense_sequence(
     n = buckets or _bucket_count(df)
     probs = [i / n for i in range(1, n)]
     cuts = df.approxQuantile(lead, probs, 1.0 / (4 * n)) if probs else []
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
-    bucketed = Bucketizer(
-        splits=splits, inputCol="_seq_lead", outputCol=_BUCKET, handleInvalid="keep"
-    ).transform(df.withColumn("_seq_lead", F.col(lead).cast("double"))).drop("_seq_lead")
+    inner = sorted({float(c) for c in cuts})
+    if inner:
+        bucketed = Bucketizer(
+            splits=[float("-inf")] + inner + [float("inf")], inputCol="_seq_lead", outputCol=_BUCKET,
+            handleInvalid="keep",
+        ).transform(df.withColumn("_seq_lead", F.col(lead).cast("double"))).drop("_seq_lead")
+    else:
+        bucketed = df.withColumn(_BUCKET, F.lit(0.0))
 
     # One row per range: the number of rows before it. Bounded by the range count.
     offsets = (

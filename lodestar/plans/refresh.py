@@ -59,14 +59,17 @@ def create_warehouse_tables(store: TableStore) -> list[tuple[str, str, bool]]:
 def replace_if_changed(store: TableStore, spec: TableSpec, df: DataFrame, ignore: tuple[str, ...] = ()) -> bool:
     """Replace a table's content unless it already holds the same rows.
 
-    The new rows are written once, to an uncommitted segment; the comparison
-    reads that segment and the stored table, so the rows are not computed
-    twice. Columns in ``ignore`` (a load time) do not count as a change.
+    Only tables with columns in ``ignore`` (a load time, which differs on
+    every run) are compared: their new rows are written once, to an
+    uncommitted segment, and its fingerprint is checked against the stored
+    table, so the rows are not computed twice. Every other table is a
+    deterministic function of the input, so replacing it with a rerun's
+    rows leaves its content as it was, without reading it back.
     Returns True when the table was replaced.
     """
     cols = [c for c in spec.names if c not in ignore]
     seg = store.write_segment(spec, df)
-    if store.exists(spec) and store.segments(spec):
+    if ignore and store.segments(spec):
         new = store.spark.read.schema(store.schema(spec)).parquet(seg)
         if fingerprint(new, cols) == fingerprint(store.read(spec), cols):
             store.discard_segment(seg)
