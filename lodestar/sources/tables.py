@@ -66,12 +66,12 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
-    def _commit(self, spec: TableSpec, segments: list[str], version: int) -> None:
+    def _commit(self, spec: TableSpec, segments: list[str], version: int, tag: str | None = None) -> None:
         """Create log entry ``version``; fails if another writer created it first."""
         path = f"{self._log_dir(spec)}/{version:010d}.json"
         out = self._fs(path).create(self._Path(path), False)
         try:
-            out.write(bytearray(json.dumps({"segments": segments}).encode("utf-8")))
+            out.write(bytearray(json.dumps({"segments": segments, "tag": tag}).encode("utf-8")))
         finally:
             out.close()
         self._register(spec, segments)
@@ -113,12 +113,56 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema(spec))
         return self.spark.read.schema(self.schema(spec)).parquet(*segs)
 
-    def write_segment(self, spec: TableSpec, df: DataFrame) -> str:
-        """Write rows to a new, uncommitted segment folder and return its path."""
-        seg = f"{self.table_dir(spec)}/seg-{uuid.uuid4().hex}"
-        df.select(*spec.names).write.mode("error").parquet(seg)
+    def write_segment(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> str:
+        """Write rows to an uncommitted segment folder and return its path.
+
+        A tagged segment has a fixed name, so writing the same tag again
+        (a retried batch) replaces an uncommitted earlier attempt.
+        """
+        if tag is None:
+            seg = f"{self.table_dir(spec)}/seg-{uuid.uuid4().hex}"
+            df.select(*spec.names).write.mode("error").parquet(seg)
+        else:
+            seg = f"{self.table_dir(spec)}/{tag}"
+            df.select(*spec.names).write.mode("overwrite").parquet(seg)
         return seg
 
+    def latest_tag(self, spec: TableSpec) -> str | None:
+        v = self._versions(spec)
+        return self._read_entry(spec, v[-1]).get("tag") if v else None
+
+    def has_tag(self, spec: TableSpec, tag: str) -> bool:
+        """True when a write tagged ``tag`` is committed (appended or replaced)."""
+        v = self._versions(spec)
+        if not v:
+            return False
+        entry = self._read_entry(spec, v[-1])
+        return entry.get("tag") == tag or any(s.endswith("/" + tag) for s in entry["segments"])
+
+    def read_except(self, spec: TableSpec, tag: str) -> DataFrame:
+        """The committed rows without the segment written under ``tag``."""
+        segs = [s for s in self.segments(spec) if not s.endswith("/" + tag)]
+        if not segs:
+            return self.spark.createDataFrame([], self.schema(spec))
+        return self.spark.read.schema(self.schema(spec)).parquet(*segs)
+
+    def append_tagged(self, spec: TableSpec, df: DataFrame, tag: str) -> bool:
+        """Append once per tag: a retried write with a committed tag does nothing."""
+        if self.has_tag(spec, tag):
+            return False
+        seg = self.write_segment(spec, df, tag)
+        self.commit_append(spec, seg)
+        return True
+
+    def replace_tagged(self, spec: TableSpec, df: DataFrame, tag: str) -> bool:
+        """Replace once per tag (see ``append_tagged``)."""
+        if self.has_tag(spec, tag):
+            return False
+        seg = self.write_segment(spec, df, tag)
+        v = self._versions(spec)
+        self._commit(spec, [seg], (v[-1] + 1) if v else 0, tag)
+        return True
+
     def discard_segment(self, seg: str) -> None:
         """Remove a segment this process wrote and did not commit."""
         self._fs(seg).delete(self._Path(seg), True)
