@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import checks, enrolment_analytics, matching, refresh, reports
+from lodestar.plans import checks, course_mining, enrolment_analytics, matching, refresh, reports
 from lodestar.plans.ingest import IngestResult, ingest, ingest_all
 from lodestar.plans.warehouse import activity_dates as warehouse_activity_dates
 from lodestar.plans.warehouse import (
@@ -397,3 +397,29 @@ def dim_student_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = store.read(DIM_STUDENT)
     store.append(DIM_STUDENT, new_dim_student_rows(nxt, stored))
     return store.read(DIM_STUDENT)
+
+
+# Course mining ----------------------------------------------------------
+
+def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_mining.approx_distinct_students_per_course(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def approx_payment_quantiles_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_mining.approx_payment_quantiles_per_course(_wh(spark, source_dir).accepted("payments"))
+
+
+def approx_heavy_courses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_mining.approx_heavy_courses(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def course_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_mining.course_similarity(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def frequent_course_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_mining.frequent_course_sets(_wh(spark, source_dir).accepted("enrolments"))
+
+
+def course_cohort_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return course_mining.course_cohort_components(_wh(spark, source_dir).accepted("enrolments"))
