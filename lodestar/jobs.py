@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import checks, course_mining, enrolment_analytics, matching, refresh, reports
+from lodestar.plans import checks, course_mining, enrolment_analytics, matching, models, refresh, reports
 from lodestar.plans.ingest import IngestResult, ingest, ingest_all
 from lodestar.plans.warehouse import activity_dates as warehouse_activity_dates
 from lodestar.plans.warehouse import (
@@ -423,3 +423,23 @@ def frequent_course_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def course_cohort_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return course_mining.course_cohort_components(_wh(spark, source_dir).accepted("enrolments"))
+
+
+# Models -----------------------------------------------------------------
+
+def withdrawal_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return models.withdrawal_prediction(w.accepted("enrolments"), w.accepted("payments"), w.accepted("students"))
+
+
+def student_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return models.student_segments(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_wh(spark, source_dir).accepted("payments"))
+
+
+def payment_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.payment_anomaly_scores(_wh(spark, source_dir).accepted("payments"))
