@@ -10,9 +10,11 @@ each rule is evaluated as a column over the raw rows:
   raw rows; every row of such a key is rejected;
 * ``foreign_key``: a reference to a parent that was not accepted.
 
-A row's rule is the first it breaks in that order. Key checks use one window
-per key, so each raw table is shuffled once by its key; references use a
-left join against the accepted parent keys.
+A row's rule is the first it breaks in that order. Row rules are recorded
+as integer bit masks (bit i set when the rule's i-th column fails), which
+stay inside generated code. Key checks use one window per key, so each raw
+table is shuffled once by its key; references use a join against the
+accepted parent keys.
 """
 
 from __future__ import annotations
@@ -25,8 +27,7 @@ from lodestar.specs import ColumnSpec, SourceSpec
 
 RULE_ORDER = ("not_null", "bounds", "unique", "foreign_key")
 
-RAW = "_raw"  # struct of the raw row, all source columns as stored
-CMP = "_cmp"  # struct of the compared columns (all but the arrival time)
+NN, BD, FK = "_nn_mask", "_bd_mask", "_fk_mask"
 
 
 def conformed_value(c: ColumnSpec) -> Column:
@@ -59,52 +60,110 @@ def bounds_flag(c: ColumnSpec) -> Column | None:
     return None
 
 
-def _violations(flags: list[tuple[str, Column]]) -> Column:
-    """Array of (column_name, bad_value) for the flagged columns, in table order."""
-    if not flags:
-        return F.array().cast("array<struct<column_name:string,bad_value:string>>")
-    items = [
-        F.when(flag, F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("bad_value")))
-        for name, flag in flags
-    ]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+def required_columns(spec: SourceSpec) -> list[str]:
+    return [c.name for c in spec.columns if c.required]
+
+
+def bounded_columns(spec: SourceSpec) -> list[str]:
+    return [c.name for c in spec.columns if bounds_flag(c) is not None]
+
+
+def reference_columns(spec: SourceSpec) -> list[str]:
+    return [c for c, _ in spec.parents]
+
+
+def mask(flags: list[Column]) -> Column:
+    """Integer with bit i set when flags[i] is true."""
+    m = F.lit(0)
+    for i, f in enumerate(flags):
+        m = m + F.when(f, F.lit(1 << i)).otherwise(F.lit(0))
+    return m
+
+
+def has_bit(m: str | Column, i: int) -> Column:
+    m = F.col(m) if isinstance(m, str) else m
+    return F.shiftright(m, i).bitwiseAND(F.lit(1)) == 1
+
+
+def first_set(m: str, names: list[str]) -> Column:
+    """Name of the lowest set bit's column, or null for an empty mask."""
+    out = F.lit(None).cast("string")
+    for i in reversed(range(len(names))):
+        out = F.when(has_bit(m, i), F.lit(names[i])).otherwise(out)
+    return out
+
+
+def explode_mask(df: DataFrame, m: str, names: list[str]) -> DataFrame:
+    """One row per set bit: (column_name, bad_value) with the raw value as text."""
+    items = F.array(*[
+        F.when(has_bit(m, i), F.struct(F.lit(n).alias("column_name"), F.col(n).cast("string").alias("bad_value")))
+        for i, n in enumerate(names)])
+    return df.select(F.explode(items).alias("v")).where(F.col("v").isNotNull()).select("v.*")
+
+
+def _flags_from_conformed(c: ColumnSpec) -> tuple[Column | None, Column | None]:
+    """(missing, out of bounds) for a column, read off its conformed value ``c_<name>``.
+
+    A conformed value is null exactly when the raw value is missing or cannot
+    be conformed, so the expensive parsing runs once per value.
+    """
+    raw, val = F.col(c.name), F.col(f"c_{c.name}")
+    missing = bounds = None
+    if c.kind in ("id", "int"):
+        missing = raw.isNull()
+    elif c.kind == "date":
+        missing = val.isNull()
+    elif c.kind == "amount":
+        missing = is_missing(raw)
+        bounds = ~missing & val.isNull()
+    elif c.kind == "text":
+        missing = val.isNull()
+        if c.limit:
+            bounds = val.isNotNull() & (F.length(val) > c.limit)
+    return (missing if c.required else None), bounds
 
 
 def annotate_row_rules(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Add conformed values and the row rules each raw row breaks.
+    """Add one ``c_<column>`` conformed value per source column and the row-rule masks.
 
-    Adds ``_raw`` (the row as stored), ``_cmp`` (the compared columns),
-    ``_not_null`` and ``_bounds`` (arrays of offending (column, value)), and
-    one ``c_<column>`` conformed value per source column.
+    ``_nn_mask`` has a bit per required column (in table order) that is
+    missing; ``_bd_mask`` a bit per bounded column that breaks its bound.
     """
-    nn = [(c.name, missing_flag(c)) for c in spec.columns if c.required]
-    bd = [(c.name, f) for c in spec.columns if (f := bounds_flag(c)) is not None]
-    return raw.select(
-        *[F.col(n) for n in spec.raw_names],
-        F.struct(*[F.col(n) for n in spec.raw_names]).alias(RAW),
-        F.struct(*[F.col(n) for n in spec.names]).alias(CMP),
-        _violations(nn).alias("_not_null"),
-        _violations(bd).alias("_bounds"),
-        *[conformed_value(c).alias(f"c_{c.name}") for c in spec.columns],
-    )
+    conformed = raw.select(*[F.col(n) for n in spec.raw_names],
+                           *[conformed_value(c).alias(f"c_{c.name}") for c in spec.columns])
+    flags = {c.name: _flags_from_conformed(c) for c in spec.columns}
+    nn = mask([flags[n][0] for n in required_columns(spec)])
+    bd = mask([flags[n][1] for n in bounded_columns(spec)])
+    return conformed.select("*", nn.alias(NN), bd.alias(BD))
+
+
+def _distinct_values_over(col: str, w) -> Column:
+    """True when the window holds two or more different values of ``col`` (null counts as a value)."""
+    c = F.col(col)
+    some_null = F.count(F.lit(1)).over(w) > F.count(c).over(w)
+    some_value = F.count(c).over(w) > 0
+    return (F.min(c).over(w) != F.max(c).over(w)) | (some_null & some_value)
 
 
 def annotate_key_rules(df: DataFrame, spec: SourceSpec) -> DataFrame:
     """Flag keys with two or more different raw rows, and rank exact copies.
 
-    ``_conflict`` is true for every row of a key whose raw rows differ;
-    ``_copy_rank`` numbers the rows of a key (1 is the one kept); for each
+    Two rows differ exactly when some compared column differs, so a key's
+    rows are all equal when every compared column holds a single value among
+    them. ``_conflict`` is true for every row of a key whose rows differ;
+    ``_copy_rank`` numbers a key's rows by arrival (1 is kept); for each
     column of ``also_unique``, ``_shared_<col>`` is true when two keys carry it.
     """
     key = spec.key
-    order = [F.col(spec.arrival_column)] if spec.arrival_column else []
-    # One partitioning and one ordering serve both columns, so each key is sorted once.
-    ordered = Window.partitionBy(key).orderBy(*order, F.col(CMP))
+    arrival = [F.col(spec.arrival_column)] if spec.arrival_column else []
+    # One partitioning and one ordering serve all columns, so each key is sorted once.
+    ordered = Window.partitionBy(key).orderBy(*arrival, *[F.col(n) for n in spec.names])
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = (
-        df.withColumn("_conflict", ~F.min(CMP).over(whole).eqNullSafe(F.max(CMP).over(whole)))
-        .withColumn("_copy_rank", F.row_number().over(ordered))
-    )
+    conflict = F.lit(False)
+    for n in spec.names:
+        if n != key:
+            conflict = conflict | _distinct_values_over(n, whole)
+    out = df.withColumn("_conflict", conflict).withColumn("_copy_rank", F.row_number().over(ordered))
     for col in spec.also_unique:
         by_val = Window.partitionBy(col)
         shared = F.col(col).isNotNull() & (F.min(key).over(by_val) != F.max(key).over(by_val))
@@ -116,17 +175,17 @@ def annotate_references(df: DataFrame, spec: SourceSpec, parents: dict[str, Data
     """Flag references to parents that were not accepted.
 
     ``parents`` maps a parent source name to a frame of its accepted keys (one
-    column, the key). ``_fk`` lists the referencing columns whose non-null
-    value has no accepted parent.
+    column, the key). ``_fk_mask`` has a bit per referencing column whose
+    non-null value has no accepted parent.
     """
     out = df
-    flags: list[tuple[str, Column]] = []
+    flags: list[Column] = []
     for col, parent in spec.parents:
         pk = parents[parent]
         known = pk.select(F.col(pk.columns[0]).alias(col)).withColumn(f"_known_{col}", F.lit(True))
         out = out.join(known, col, "left")
-        flags.append((col, F.col(col).isNotNull() & F.col(f"_known_{col}").isNull()))
-    out = out.withColumn("_fk", _violations(flags))
+        flags.append(F.col(col).isNotNull() & F.col(f"_known_{col}").isNull())
+    out = out.withColumn(FK, mask(flags))
     return out.drop(*[f"_known_{c}" for c, _ in spec.parents])
 
 
@@ -136,10 +195,9 @@ def decide(df: DataFrame, spec: SourceSpec) -> DataFrame:
     for col in reversed(spec.also_unique):
         unique_col = F.when(F.col(f"_shared_{col}"), F.lit(col)).otherwise(unique_col)
     unique_col = F.when(F.col("_conflict"), F.lit(spec.key)).otherwise(unique_col)
-    fk = F.col("_fk") if "_fk" in df.columns else F.array().cast("array<struct<column_name:string>>")
-    first_nn = F.try_element_at(F.col("_not_null"), F.lit(1))["column_name"]
-    first_bd = F.try_element_at(F.col("_bounds"), F.lit(1))["column_name"]
-    first_fk = F.try_element_at(fk, F.lit(1))["column_name"]
+    first_nn = first_set(NN, required_columns(spec))
+    first_bd = first_set(BD, bounded_columns(spec))
+    first_fk = first_set(FK, reference_columns(spec)) if FK in df.columns else F.lit(None).cast("string")
     rule = (
         F.when(first_nn.isNotNull(), F.lit("not_null"))
         .when(first_bd.isNotNull(), F.lit("bounds"))

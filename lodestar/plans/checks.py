@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions import is_missing, strict_date
-from lodestar.operators.quality import annotate_references, annotate_row_rules
+from lodestar.operators.quality import (
+    BD,
+    FK,
+    NN,
+    annotate_references,
+    annotate_row_rules,
+    bounded_columns,
+    explode_mask,
+    reference_columns,
+    required_columns,
+)
 from lodestar.plans.ingest import IngestResult
 from lodestar.specs import SOURCES, SourceSpec, spec_for
 
@@ -23,10 +33,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _explode(df: DataFrame, array_col: str) -> DataFrame:
-    return df.select(F.explode(array_col).alias("v")).select("v.column_name", "v.bad_value")
-
-
 def check_not_null(raw: dict[str, DataFrame]) -> DataFrame:
     """Missing values per required column, zero counts included (one scan per table)."""
     out = []
@@ -34,7 +40,7 @@ def check_not_null(raw: dict[str, DataFrame]) -> DataFrame:
         spec = SOURCES[name]
         req = [c for c in spec.columns if c.required]
         ann = annotate_row_rules(df, spec)
-        counts = ann.select(F.explode("_not_null").alias("v")).groupBy("v.column_name").count()
+        counts = explode_mask(ann, NN, required_columns(spec)).groupBy("column_name").count()
         zero = df.sparkSession.createDataFrame([(c.name, i) for i, c in enumerate(req)], "column_name string, pos int")
         out.append(
             zero.join(counts, "column_name", "left")
@@ -47,8 +53,9 @@ def check_value_bounds(raw: dict[str, DataFrame]) -> DataFrame:
     """Text over its length limit and amounts that are not numbers or too large."""
     out = []
     for name, df in raw.items():
-        ann = annotate_row_rules(df, SOURCES[name])
-        out.append(_explode(ann, "_bounds").groupBy("column_name", "bad_value").count()
+        spec = SOURCES[name]
+        ann = annotate_row_rules(df, spec)
+        out.append(explode_mask(ann, BD, bounded_columns(spec)).groupBy("column_name", "bad_value").count()
                    .select(F.lit(name).alias("table_name"), "column_name", "bad_value",
                            F.col("count").alias("n_rows")))
     return _union(out)
@@ -93,7 +100,7 @@ def check_foreign_keys(raw: dict[str, DataFrame], ingested: dict[str, IngestResu
         spec = SOURCES[name]
         parents = {p: ingested[p].accepted_keys for _, p in spec.parents}
         refs = annotate_references(raw[name].select(*[c for c, _ in spec.parents]), spec, parents)
-        out.append(_explode(refs, "_fk").groupBy("column_name", "bad_value").count().select(
+        out.append(explode_mask(refs, FK, reference_columns(spec)).groupBy("column_name", "bad_value").count().select(
             F.lit(name).alias("child_table"), "column_name",
             F.col("bad_value").cast("bigint").alias("missing_id"), F.col("count").alias("n_rows")))
     return _union(out)
@@ -109,8 +116,8 @@ def validate_sources(ingested: dict[str, IngestResult]) -> DataFrame:
     for name, res in ingested.items():
         spec, ann = res.spec, res.annotated
         parts = [
-            _explode(ann, "_not_null").withColumn("rule", F.lit("not_null")),
-            _explode(ann, "_bounds").withColumn("rule", F.lit("bounds")),
+            explode_mask(ann, NN, required_columns(spec)).withColumn("rule", F.lit("not_null")),
+            explode_mask(ann, BD, bounded_columns(spec)).withColumn("rule", F.lit("bounds")),
             ann.where("_conflict").select(
                 F.lit(spec.key).alias("column_name"), F.col(spec.key).cast("string").alias("bad_value"),
                 F.lit("unique").alias("rule")),
@@ -120,7 +127,7 @@ def validate_sources(ingested: dict[str, IngestResult]) -> DataFrame:
                 F.lit(col).alias("column_name"), F.col(col).cast("string").alias("bad_value"),
                 F.lit("unique").alias("rule")))
         if spec.parents:
-            parts.append(_explode(ann.where(F.col("_rule") == "foreign_key"), "_fk")
+            parts.append(explode_mask(ann.where(F.col("_rule") == "foreign_key"), FK, reference_columns(spec))
                          .withColumn("rule", F.lit("foreign_key")))
         out.append(_union(parts).groupBy("rule", "column_name", "bad_value").count().select(
             F.lit(name).alias("table_name"), "rule", "column_name", "bad_value", F.col("count").alias("n_rows")))

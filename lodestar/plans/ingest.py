@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.quality import RAW, annotate_key_rules, annotate_references, annotate_row_rules, decide
+from lodestar.operators.quality import annotate_key_rules, annotate_references, annotate_row_rules, decide
 from lodestar.specs import LOAD_ORDER, SOURCES, SourceSpec
 
 QUARANTINE_COLUMNS = ["table_name", "source_key", "rule", "column_name", "raw_row"]
@@ -50,7 +50,8 @@ class IngestResult:
             F.col(self.spec.key).cast("bigint").alias("source_key"),
             F.col("_rule").alias("rule"),
             F.col("_rule_column").alias("column_name"),
-            F.to_json(F.col(RAW), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+            F.to_json(F.struct(*[F.col(n) for n in self.spec.raw_names]),
+                      {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
             .alias("raw_row"),
         )
 

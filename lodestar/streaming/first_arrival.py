@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.operators.quality import CMP, annotate_row_rules
+from lodestar.operators.quality import BD, NN, annotate_row_rules
 from lodestar.sources.tables import TableStore
 from lodestar.specs import SourceSpec, TableSpec
 
@@ -72,12 +72,11 @@ class FirstArrival:
         tag = batch_tag(batch_id)
         spec, key = self.spec, self.spec.key
         ann = annotate_row_rules(batch, spec)
-        first_nn = F.try_element_at("_not_null", F.lit(1))
-        first_bd = F.try_element_at("_bounds", F.lit(1))
-        rule = F.when(first_nn.isNotNull(), "not_null").when(first_bd.isNotNull(), "bounds")
+        rule = F.when(F.col(NN) != 0, "not_null").when(F.col(BD) != 0, "bounds")
         # Null flags keep rows differing only in where a null sits apart.
         nulls = F.array(*[F.col(n).isNull() for n in spec.names])
-        ann = ann.withColumn("_rule", rule).withColumn(RAW_HASH, F.xxhash64(CMP, nulls))
+        raw = F.struct(*[F.col(n) for n in spec.names])
+        ann = ann.withColumn("_rule", rule).withColumn(RAW_HASH, F.xxhash64(raw, nulls))
         ann.persist()
         try:
             passing = ann.where(F.col("_rule").isNull()).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lodestar.operators.quality import annotate_row_rules
+from lodestar.operators.quality import BD, NN, annotate_row_rules
 from lodestar.sources.tables import TableStore
 from lodestar.specs import ENROLMENTS, PAYMENTS, SourceSpec, TableSpec
 from lodestar.streaming.first_arrival import STREAM_QUARANTINE, FirstArrival, kept_table, merge_counts
@@ -137,7 +137,7 @@ def start_daily_revenue_event_time(spark: SparkSession, landing: str, sink: str,
     lateness bound count once. The Parquet sink is exactly-once.
     """
     ann = annotate_row_rules(arrival_stream(spark, landing, PAYMENTS), PAYMENTS)
-    passing = ann.where((F.size("_not_null") == 0) & (F.size("_bounds") == 0)).select(
+    passing = ann.where((F.col(NN) == 0) & (F.col(BD) == 0)).select(
         F.col("payment_id"), F.col("c_amount").alias("amount"),
         F.col("c_payment_date").cast("timestamp").alias("event_time"))
     daily = (
