@@ -50,9 +50,31 @@ class IngestResult:
             F.col(self.spec.key).cast("bigint").alias("source_key"),
             F.col("_rule").alias("rule"),
             F.col("_rule_column").alias("column_name"),
-            F.to_json(F.struct(*[F.col(n) for n in self.spec.raw_names]),
-                      {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-            .alias("raw_row"),
+            F.to_json(F.struct(*[F.col(n) for n in self.spec.raw_names]), RAW_JSON_OPTIONS).alias("raw_row"),
+        )
+
+    def outcomes(self) -> DataFrame:
+        """Accepted and rejected rows in one frame, told apart by ``outcome``.
+
+        Collapsed copies are left out. Accepted rows fill the table columns,
+        rejected rows the quarantine columns and their raw values (``raw_*``),
+        so one pass over the raw rows can write both (see ``plans.refresh``);
+        ``quarantine_from_outcomes`` renders the raw values as JSON afterwards,
+        over the few rejected rows only.
+        """
+        accepted = F.col("_rule").isNull() & (F.col("_copy_rank") == 1)
+        rejected = F.col("_rule").isNotNull()
+        table_cols = [F.when(accepted, F.col(f"c_{c.name}")).alias(c.name) for c in self.spec.columns]
+        if self.spec.stamp_load_time:
+            table_cols.append(F.when(accepted, F.lit(self.load_time).cast("timestamp")).alias("created_at"))
+        return self.annotated.where(accepted | rejected).select(
+            F.when(accepted, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
+            *table_cols,
+            F.lit(self.table).alias("table_name"),
+            F.when(rejected, F.col(self.spec.key).cast("bigint")).alias("source_key"),
+            F.col("_rule").alias("rule"),
+            F.col("_rule_column").alias("column_name"),
+            *[F.when(rejected, F.col(n)).alias(f"raw_{n}") for n in self.spec.raw_names],
         )
 
     @property
@@ -67,6 +89,15 @@ class IngestResult:
         ).select(F.lit(self.table).alias("table_name"), "*")
 
 
+RAW_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def quarantine_from_outcomes(rejected: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Quarantine rows from the rejected part of ``IngestResult.outcomes``."""
+    raw = F.struct(*[F.col(f"raw_{n}").alias(n) for n in spec.raw_names])
+    return rejected.select(*QUARANTINE_COLUMNS[:-1], F.to_json(raw, RAW_JSON_OPTIONS).alias("raw_row"))
+
+
 def ingest(
     raw: DataFrame,
     spec: SourceSpec,

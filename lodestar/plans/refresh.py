@@ -23,8 +23,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.plans.ingest import IngestResult, ingest_all
+from lodestar.plans.ingest import IngestResult, ingest_all, quarantine_from_outcomes
 from lodestar.plans.warehouse import fact_rows, new_dim_course_rows, new_dim_date_rows, new_dim_student_rows, number_fact
+from lodestar.session import configure
 from lodestar.sources.raw import select_source_columns
 from lodestar.sources.tables import TableStore, fingerprint
 from lodestar.specs import (
@@ -94,21 +95,45 @@ class NightlyLoad:
         self.ingested = ingest_all(self.raw, self.load_time)
 
     def operational(self) -> None:
-        for res in self.ingested.values():
-            res.annotated.persist()
-        try:
-            for name in LOAD_ORDER:
-                replace_if_changed(self.store, OLTP_TABLES[name], self.ingested[name].accepted, ("created_at",))
-            quarantine = None
-            stats = None
-            for res in self.ingested.values():
-                quarantine = res.quarantine if quarantine is None else quarantine.unionByName(res.quarantine)
-                stats = res.load_stats if stats is None else stats.unionByName(res.load_stats)
-            replace_if_changed(self.store, QUARANTINE, quarantine)
-            replace_if_changed(self.store, LOAD_STATS, stats)
-        finally:
-            for res in self.ingested.values():
-                res.annotated.unpersist()
+        """Replace the operational tables, the quarantine and the load counts.
+
+        Each source is read and checked once: its accepted and rejected rows
+        are written by one job into two folders (``partitionBy("outcome")``),
+        which become a segment of the operational table and of the quarantine.
+        The counts come from those written rows and the raw row count.
+        """
+        quarantine_segs, stats = [], []
+        for name in LOAD_ORDER:
+            res, spec = self.ingested[name], OLTP_TABLES[name]
+            staging = self.store.new_segment_path(spec)
+            res.outcomes().write.partitionBy("outcome").parquet(staging)
+            loaded, rejected = f"{staging}/outcome=loaded", f"{staging}/outcome=rejected"
+            n_loaded = n_rejected = 0
+            if self.store.path_exists(loaded):
+                n_loaded = self.spark.read.parquet(loaded).count()
+                self._replace_segment_if_changed(spec, loaded, ("created_at",) if spec.name in (
+                    "students", "courses") else ())
+            else:
+                self.store.replace_with_segments(spec, [])
+            if self.store.path_exists(rejected):
+                rows = self.spark.read.parquet(rejected)
+                n_rejected = rows.count()
+                quarantine_segs.append(self.store.write_segment(
+                    QUARANTINE, quarantine_from_outcomes(rows, SOURCES[name])))
+            n_read = self.raw[name].count()
+            stats.append((name, n_read, n_loaded, n_read - n_loaded - n_rejected, n_rejected))
+        self.store.replace_with_segments(QUARANTINE, quarantine_segs)
+        rows = self.spark.createDataFrame(stats, self.store.schema(LOAD_STATS))
+        self.store.overwrite(LOAD_STATS, rows.coalesce(1))
+
+    def _replace_segment_if_changed(self, spec: TableSpec, seg: str, ignore: tuple[str, ...]) -> None:
+        """Commit a written segment unless (ignoring ``ignore``) the stored table already holds its rows."""
+        if ignore and self.store.segments(spec):
+            cols = [c for c in spec.names if c not in ignore]
+            new = self.spark.read.schema(self.store.schema(spec)).parquet(seg)
+            if fingerprint(new, cols) == fingerprint(self.store.read(spec), cols):
+                return
+        self.store.replace_with_segment(spec, seg)
 
     def _oltp(self, name: str) -> DataFrame:
         return self.store.read(OLTP_TABLES[name])
@@ -144,6 +169,7 @@ class NightlyLoad:
         """Run the steps in order (up to ``stop_after``); returns the stored fact."""
         if stop_after is not None and stop_after not in STEPS:
             raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(STEPS)}")
+        configure(self.spark)
         create_warehouse_tables(self.store)
         for step in STEPS:
             getattr(self, step)()
@@ -169,3 +195,9 @@ def operational_load(store: TableStore, raw: dict[str, DataFrame], load_time: da
     return load_stats_table(store).select(
         "table_name", "rows_read", "rows_loaded", "rows_collapsed", "rows_rejected").where(
         F.col("table_name").isin(*LOAD_ORDER))
+
+
+def stored_star(store: TableStore) -> dict[str, DataFrame]:
+    """The stored fact and dimensions, for reports."""
+    return {"fact": store.read(FACT_ENROLMENTS), "dim_date": store.read(DIM_DATE),
+            "dim_student": store.read(DIM_STUDENT), "dim_course": store.read(DIM_COURSE)}

@@ -220,3 +220,14 @@ def top_courses_per_department(fact: DataFrame, dim_course: DataFrame, k: int =
 def student_demographics(dim_student: DataFrame) -> DataFrame:
     """Students in the dimension per stored (country, gender); labels are not merged."""
     return dim_student.groupBy("country", "gender").agg(F.count(F.lit(1)).alias("students"))
+
+
+# The six standard reports, keyed by name, as functions of the stored star.
+STANDARD = {
+    "enrolments_per_semester": lambda s: enrolments_per_semester(s["fact"]),
+    "revenue_per_course": lambda s: revenue_per_course(s["fact"], s["dim_course"]),
+    "average_student_load": lambda s: average_student_load(s["fact"]),
+    "monthly_revenue": lambda s: monthly_revenue(s["fact"], s["dim_date"]),
+    "top_courses_by_revenue": lambda s: top_courses_by_revenue(s["fact"], s["dim_course"]),
+    "semester_revenue_rank": lambda s: semester_revenue_rank(s["fact"], s["dim_course"]),
+}

@@ -23,10 +23,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lodes
 
 
 def configure(spark: SparkSession) -> None:
-    """Pin the settings every job relies on: UTC dates and adaptive execution."""
+    """Pin the settings every job relies on: UTC dates and adaptive execution.
+
+    Writes split by a column (accepted and rejected rows in one pass) keep a
+    few files open per task instead of sorting each task's rows first.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "4")
 
 
 def work_root(spark: SparkSession) -> str:

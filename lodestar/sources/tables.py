@@ -84,7 +84,8 @@ class TableStore:
     def _register(self, spec: TableSpec, segments: list[str]) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.namespace}")
         if segments:
-            body = " UNION ALL ".join(f"SELECT * FROM parquet.`{s}`" for s in segments)
+            cols = ", ".join(spec.names)
+            body = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{s}`" for s in segments)
         else:
             cols = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t, _ in spec.columns)
             body = f"SELECT {cols} WHERE false"
@@ -178,9 +179,20 @@ class TableStore:
         self.commit_append(spec, seg)
         return seg
 
-    def replace_with_segment(self, spec: TableSpec, seg: str) -> None:
+    def new_segment_path(self, spec: TableSpec) -> str:
+        """A fresh folder name for rows that a caller writes itself."""
+        return f"{self.table_dir(spec)}/seg-{uuid.uuid4().hex}"
+
+    def path_exists(self, path: str) -> bool:
+        return bool(self._fs(path).exists(self._Path(path)))
+
+    def replace_with_segments(self, spec: TableSpec, segs: list[str]) -> None:
+        """Make the table consist of exactly the given written segments."""
         v = self._versions(spec)
-        self._commit(spec, [seg], (v[-1] + 1) if v else 0)
+        self._commit(spec, list(segs), (v[-1] + 1) if v else 0)
+
+    def replace_with_segment(self, spec: TableSpec, seg: str) -> None:
+        self.replace_with_segments(spec, [seg])
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> str:
         seg = self.write_segment(spec, df)
