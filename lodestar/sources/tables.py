@@ -191,6 +191,10 @@ class TableStore:
         v = self._versions(spec)
         self._commit(spec, list(segs), (v[-1] + 1) if v else 0)
 
+    def truncate(self, spec: TableSpec) -> None:
+        """Empty the table (its schema and catalog entry stay)."""
+        self.replace_with_segments(spec, [])
+
     def replace_with_segment(self, spec: TableSpec, seg: str) -> None:
         self.replace_with_segments(spec, [seg])
 
