@@ -19,9 +19,18 @@ def names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != _BASE)
 
 
-def reference_sql(name: str) -> str:
-    """The full SQL text stating the result of job ``name``."""
-    text = (_DIR / f"{name}.sql").read_text()
+def base_sql() -> str:
+    """The shared WITH clause: accepted rows, dimensions and fact."""
+    return (_DIR / f"{_BASE}.sql").read_text().rstrip()
+
+
+def complete(text: str) -> str:
+    """A reference text as runnable SQL: continued from the shared clause unless it has its own."""
     if text.lstrip().upper().startswith("WITH"):
         return text
-    return (_DIR / f"{_BASE}.sql").read_text().rstrip() + "\n" + text
+    return base_sql() + "\n" + text
+
+
+def reference_sql(name: str) -> str:
+    """The full SQL text stating the result of job ``name``."""
+    return complete((_DIR / f"{name}.sql").read_text())
