@@ -12,14 +12,15 @@ each rule is evaluated as a column over the raw rows:
 
 A row's rule is the first it breaks in that order. Row rules are recorded
 as integer bit masks (bit i set when the rule's i-th column fails), which
-stay inside generated code. Key checks use one window per key, so each raw
-table is shuffled once by its key; references use a join against the
-accepted parent keys.
+stay inside generated code. Key rules come from aggregations per key, which
+combine map-side, so a hot key or a large group of copies is never gathered
+into one task; references are checked once per key against the accepted
+parent keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions import amount_in_range, amount_value, is_amount_text, is_missing, strict_date, to_money
@@ -137,37 +138,94 @@ def annotate_row_rules(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return conformed.select("*", nn.alias(NN), bd.alias(BD))
 
 
-def _distinct_values_over(col: str, w) -> Column:
-    """True when the window holds two or more different values of ``col`` (null counts as a value)."""
-    c = F.col(col)
-    some_null = F.count(F.lit(1)).over(w) > F.count(c).over(w)
-    some_value = F.count(c).over(w) > 0
-    return (F.min(c).over(w) != F.max(c).over(w)) | (some_null & some_value)
+def key_summary(ann: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Per key: raw rows, whether its rows differ, and one row's values.
+
+    Two rows differ exactly when some compared column differs, so a key has
+    two or more versions exactly when some column shows two values among its
+    rows (null counting as a value). That is read off per-column minimum,
+    maximum and non-null counts, all of which Spark combines map-side before
+    shuffling: a key or a group of copies holding a large share of the rows
+    is reduced inside each task and never lands whole in one task. ``_rep``
+    carries one row's raw unique columns, conformed values and row-rule
+    masks; when the key has one version, all its rows share them.
+    """
+    key = spec.key
+    compared = [n for n in spec.names if n != key]
+    rep = F.struct(*[F.col(c) for c in spec.also_unique], *[F.col(f"c_{n}") for n in spec.names],
+                   F.col(NN), F.col(BD))
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.first(rep).alias("_rep")]
+    for i, n in enumerate(compared):
+        aggs += [F.min(n).alias(f"_lo{i}"), F.max(n).alias(f"_hi{i}"), F.count(n).alias(f"_nn{i}")]
+    g = ann.groupBy(key).agg(*aggs)
+    differs = F.lit(False)
+    for i in range(len(compared)):
+        some_null = F.col(f"_nn{i}") < F.col("_rows")
+        # min and max are null when every value is null: that is one value, not two.
+        two_values = F.coalesce(F.col(f"_lo{i}") != F.col(f"_hi{i}"), F.lit(False))
+        differs = differs | two_values | (some_null & (F.col(f"_nn{i}") > 0))
+    return g.select(key, "_rows", differs.alias("_conflict"), "_rep")
+
+
+def shared_values(ann: DataFrame, spec: SourceSpec, col: str) -> DataFrame:
+    """Values of ``col`` (as stored) carried by two or more different keys."""
+    key = spec.key
+    return (ann.where(F.col(col).isNotNull()).groupBy(col)
+            .agg((F.min(key) != F.max(key)).alias("_s")).where("_s").select(col))
+
+
+def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame] | None = None):
+    """Accepted rows (one per key) and the keys rejected by a key-level rule.
+
+    Returns ``(accepted, bad_keys, summary)``. ``accepted`` holds the
+    ``c_<column>`` values of keys with one version that break no row rule,
+    share no unique value and reference accepted parents. ``bad_keys`` has
+    one row per key rejected as a whole: ``_conflict`` (two or more
+    versions), ``_shared`` (a unique value shared with another key) or a
+    non-zero ``_fk_mask``; such keys are few, and rows join them by key.
+    """
+    key = spec.key
+    summary = key_summary(ann, spec)
+    one = summary.where(~F.col("_conflict") & (F.col(f"_rep.{NN}") == 0) & (F.col(f"_rep.{BD}") == 0))
+    cand = one.select(key, "_rows", "_rep")
+    shared = F.lit(False)
+    for col in spec.also_unique:
+        vals = shared_values(ann, spec, col).withColumn(f"_shared_{col}", F.lit(True))
+        cand = cand.join(vals.withColumnRenamed(col, f"_v_{col}"),
+                         F.col(f"_rep.{col}") == F.col(f"_v_{col}"), "left").drop(f"_v_{col}")
+        shared = shared | F.coalesce(F.col(f"_shared_{col}"), F.lit(False))
+    cand = cand.withColumn("_shared", shared)
+    flags: list[Column] = []
+    for col, parent in spec.parents:
+        pk = parents[parent]
+        known = pk.select(F.col(pk.columns[0]).alias(f"_p_{col}")).withColumn(f"_known_{col}", F.lit(True))
+        cand = cand.join(known, F.col(f"_rep.c_{col}") == F.col(f"_p_{col}"), "left").drop(f"_p_{col}")
+        flags.append(F.col(f"_known_{col}").isNull())
+    cand = cand.withColumn(FK, mask(flags)).drop(*[f"_known_{c}" for c, _ in spec.parents])
+    accepted = cand.where(~F.col("_shared") & (F.col(FK) == 0)).select(
+        *[F.col(f"_rep.c_{n}").alias(f"c_{n}") for n in spec.names], "_rows")
+    bad = (
+        summary.where(F.col("_conflict")).select(key, F.lit(True).alias("_conflict"), F.lit(0).alias(FK))
+        .unionByName(cand.where(F.col("_shared") | (F.col(FK) != 0)).select(
+            key, F.lit(False).alias("_conflict"), F.col(FK)))
+    )
+    return accepted, bad, summary
 
 
-def annotate_key_rules(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Flag keys with two or more different raw rows, and rank exact copies.
+def annotate_key_rules(ann: DataFrame, spec: SourceSpec, bad_keys: DataFrame) -> DataFrame:
+    """Carry the key-level rules onto every raw row of a rejected key.
 
-    Two rows differ exactly when some compared column differs, so a key's
-    rows are all equal when every compared column holds a single value among
-    them. ``_conflict`` is true for every row of a key whose rows differ;
-    ``_copy_rank`` numbers a key's rows by arrival (1 is kept); for each
-    column of ``also_unique``, ``_shared_<col>`` is true when two keys carry it.
+    Adds ``_conflict``, ``_fk_mask`` and, per column of ``also_unique``,
+    ``_shared_<col>`` (the row's own value is shared with another key).
     """
     key = spec.key
-    arrival = [F.col(spec.arrival_column)] if spec.arrival_column else []
-    # One partitioning and one ordering serve all columns, so each key is sorted once.
-    ordered = Window.partitionBy(key).orderBy(*arrival, *[F.col(n) for n in spec.names])
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    conflict = F.lit(False)
-    for n in spec.names:
-        if n != key:
-            conflict = conflict | _distinct_values_over(n, whole)
-    out = df.withColumn("_conflict", conflict).withColumn("_copy_rank", F.row_number().over(ordered))
+    out = ann.join(bad_keys, key, "left").select(
+        *ann.columns, F.coalesce("_conflict", F.lit(False)).alias("_conflict"),
+        F.coalesce(FK, F.lit(0)).alias(FK))
     for col in spec.also_unique:
-        by_val = Window.partitionBy(col)
-        shared = F.col(col).isNotNull() & (F.min(key).over(by_val) != F.max(key).over(by_val))
-        out = out.withColumn(f"_shared_{col}", F.coalesce(shared, F.lit(False)))
+        vals = shared_values(ann, spec, col).withColumn(f"_shared_{col}", F.lit(True))
+        out = out.join(vals, col, "left").withColumn(
+            f"_shared_{col}", F.coalesce(f"_shared_{col}", F.lit(False)))
     return out
 
 

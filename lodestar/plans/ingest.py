@@ -1,19 +1,20 @@
 """Conform and validate the raw extracts into operational tables.
 
-For every raw row the job records the first rule it breaks. Accepted keys
-keep one row (exact copies collapse into it); rejected rows go to the
-quarantine with their table, rule, column and original values.
+Accepted keys keep one row (exact copies collapse into it) and come from
+per-key aggregations. For the quarantine, every raw row gets the first rule
+it breaks; rejected rows keep their table, rule, column and original values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.quality import annotate_key_rules, annotate_references, annotate_row_rules, decide
+from lodestar.operators.quality import annotate_key_rules, annotate_row_rules, decide, key_outcomes
 from lodestar.specs import LOAD_ORDER, SOURCES, SourceSpec
 
 QUARANTINE_COLUMNS = ["table_name", "source_key", "rule", "column_name", "raw_row"]
@@ -26,7 +27,10 @@ class IngestResult:
 
     spec: SourceSpec
     table: str  # the table name reported, e.g. "students" or "students_next"
-    annotated: DataFrame  # every raw row with its rule decision
+    rows: DataFrame  # every raw row with conformed values and row-rule masks
+    accepted_rows: DataFrame  # one row per accepted key: c_<column> values and its raw row count
+    bad_keys: DataFrame  # keys rejected by a key-level rule
+    summary: DataFrame  # per-key versions and rows (persist it when several outputs are written)
     load_time: datetime
 
     @property
@@ -35,12 +39,16 @@ class IngestResult:
         cols = [F.col(f"c_{c.name}").alias(c.name) for c in self.spec.columns]
         if self.spec.stamp_load_time:
             cols.append(F.lit(self.load_time).cast("timestamp").alias("created_at"))
-        return self.annotated.where(F.col("_rule").isNull() & (F.col("_copy_rank") == 1)).select(*cols)
+        return self.accepted_rows.select(*cols)
 
     @property
     def accepted_keys(self) -> DataFrame:
-        return self.annotated.where(F.col("_rule").isNull() & (F.col("_copy_rank") == 1)).select(
-            F.col(f"c_{self.spec.key}").alias(self.spec.key))
+        return self.accepted_rows.select(F.col(f"c_{self.spec.key}").alias(self.spec.key))
+
+    @cached_property
+    def annotated(self) -> DataFrame:
+        """Every raw row with its first broken rule (``_rule``, ``_rule_column``), or nulls."""
+        return decide(annotate_key_rules(self.rows, self.spec, self.bad_keys), self.spec)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -53,51 +61,24 @@ class IngestResult:
             F.to_json(F.struct(*[F.col(n) for n in self.spec.raw_names]), RAW_JSON_OPTIONS).alias("raw_row"),
         )
 
-    def outcomes(self) -> DataFrame:
-        """Accepted and rejected rows in one frame, told apart by ``outcome``.
-
-        Collapsed copies are left out. Accepted rows fill the table columns,
-        rejected rows the quarantine columns and their raw values (``raw_*``),
-        so one pass over the raw rows can write both (see ``plans.refresh``);
-        ``quarantine_from_outcomes`` renders the raw values as JSON afterwards,
-        over the few rejected rows only.
-        """
-        accepted = F.col("_rule").isNull() & (F.col("_copy_rank") == 1)
-        rejected = F.col("_rule").isNotNull()
-        table_cols = [F.when(accepted, F.col(f"c_{c.name}")).alias(c.name) for c in self.spec.columns]
-        if self.spec.stamp_load_time:
-            table_cols.append(F.when(accepted, F.lit(self.load_time).cast("timestamp")).alias("created_at"))
-        return self.annotated.where(accepted | rejected).select(
-            F.when(accepted, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
-            *table_cols,
-            F.lit(self.table).alias("table_name"),
-            F.when(rejected, F.col(self.spec.key).cast("bigint")).alias("source_key"),
-            F.col("_rule").alias("rule"),
-            F.col("_rule_column").alias("column_name"),
-            *[F.when(rejected, F.col(n)).alias(f"raw_{n}") for n in self.spec.raw_names],
-        )
-
     @property
     def load_stats(self) -> DataFrame:
         """Raw rows split into loaded, collapsed copies and rejected."""
-        ok = F.col("_rule").isNull()
-        return self.annotated.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(ok & (F.col("_copy_rank") == 1), 1)).alias("rows_loaded"),
-            F.count(F.when(ok & (F.col("_copy_rank") > 1), 1)).alias("rows_collapsed"),
-            F.count(F.when(~ok, 1)).alias("rows_rejected"),
-        ).select(F.lit(self.table).alias("table_name"), "*")
+        read = self.rows.agg(F.count(F.lit(1)).alias("read")).select(
+            "read", F.lit(0).cast("bigint").alias("loaded"), F.lit(0).cast("bigint").alias("kept_rows"))
+        kept = self.accepted_rows.agg(F.count(F.lit(1)).alias("loaded"), F.sum("_rows").alias("kept_rows")).select(
+            F.lit(0).cast("bigint").alias("read"), "loaded", F.coalesce("kept_rows", F.lit(0)).cast("bigint")
+            .alias("kept_rows"))
+        t = read.unionByName(kept).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("read", "loaded", "kept_rows")])
+        return t.select(
+            F.lit(self.table).alias("table_name"), F.col("read").alias("rows_read"), F.col("loaded").alias("rows_loaded"),
+            (F.col("kept_rows") - F.col("loaded")).alias("rows_collapsed"),
+            (F.col("read") - F.col("kept_rows")).alias("rows_rejected"))
 
 
 RAW_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def quarantine_from_outcomes(rejected: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Quarantine rows from the rejected part of ``IngestResult.outcomes``."""
-    raw = F.struct(*[F.col(f"raw_{n}").alias(n) for n in spec.raw_names])
-    return rejected.select(*QUARANTINE_COLUMNS[:-1], F.to_json(raw, RAW_JSON_OPTIONS).alias("raw_row"))
-
-
 def ingest(
     raw: DataFrame,
     spec: SourceSpec,
@@ -106,11 +87,10 @@ def ingest(
     table: str | None = None,
 ) -> IngestResult:
     """Validate one raw extract. ``parents`` maps parent source names to accepted keys."""
-    df = annotate_key_rules(annotate_row_rules(raw, spec), spec)
-    if spec.parents:
-        df = annotate_references(df, spec, parents or {})
-    df = decide(df, spec)
-    return IngestResult(spec, table or spec.name, df, load_time or datetime.now(timezone.utc))
+    rows = annotate_row_rules(raw, spec)
+    accepted, bad, summary = key_outcomes(rows, spec, parents or {})
+    return IngestResult(spec, table or spec.name, rows, accepted, bad, summary,
+                        load_time or datetime.now(timezone.utc))
 
 
 def ingest_all(raw: dict[str, DataFrame], load_time: datetime | None = None) -> dict[str, IngestResult]:

@@ -23,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.plans.ingest import IngestResult, ingest_all, quarantine_from_outcomes
+from lodestar.plans.ingest import IngestResult, ingest
 from lodestar.plans.warehouse import fact_rows, new_dim_course_rows, new_dim_date_rows, new_dim_student_rows, number_fact
 from lodestar.session import configure
 from lodestar.sources.raw import select_source_columns
@@ -92,35 +92,35 @@ class NightlyLoad:
     def validate(self) -> None:
         """Every source has the needed columns; raises before anything is written."""
         self.raw = {n: select_source_columns(self.raw[n], SOURCES[n]) for n in LOAD_ORDER}
-        self.ingested = ingest_all(self.raw, self.load_time)
 
     def operational(self) -> None:
         """Replace the operational tables, the quarantine and the load counts.
 
-        Each source is read and checked once: its accepted and rejected rows
-        are written by one job into two folders (``partitionBy("outcome")``),
-        which become a segment of the operational table and of the quarantine.
-        The counts come from those written rows and the raw row count.
+        Parents are loaded before children, and children check their
+        references against the stored parent keys, a narrow scan instead of
+        recomputing the parents' validation. Per source, the accepted and the
+        rejected rows are written as segments while the per-key summary both
+        need is kept in memory (spilling to disk). The counts come from the
+        written rows and the raw row count.
         """
         quarantine_segs, stats = [], []
+        self.ingested = {}
         for name in LOAD_ORDER:
-            res, spec = self.ingested[name], OLTP_TABLES[name]
-            staging = self.store.new_segment_path(spec)
-            res.outcomes().write.partitionBy("outcome").parquet(staging)
-            loaded, rejected = f"{staging}/outcome=loaded", f"{staging}/outcome=rejected"
-            n_loaded = n_rejected = 0
-            if self.store.path_exists(loaded):
-                n_loaded = self.spark.read.parquet(loaded).count()
-                self._replace_segment_if_changed(spec, loaded, ("created_at",) if spec.name in (
-                    "students", "courses") else ())
-            else:
-                self.store.replace_with_segments(spec, [])
-            if self.store.path_exists(rejected):
-                rows = self.spark.read.parquet(rejected)
-                n_rejected = rows.count()
-                quarantine_segs.append(self.store.write_segment(
-                    QUARANTINE, quarantine_from_outcomes(rows, SOURCES[name])))
+            spec, table = SOURCES[name], OLTP_TABLES[name]
+            parents = {p: self.store.read(OLTP_TABLES[p]).select(SOURCES[p].key) for _, p in spec.parents}
+            res = ingest(self.raw[name], spec, parents, self.load_time)
+            self.ingested[name] = res
+            res.summary.persist()
+            try:
+                loaded = self.store.write_segment(table, res.accepted)
+                rejected = self.store.write_segment(QUARANTINE, res.quarantine)
+            finally:
+                res.summary.unpersist()
+            n_loaded = self.spark.read.parquet(loaded).count()
+            n_rejected = self.spark.read.parquet(rejected).count()
             n_read = self.raw[name].count()
+            self._replace_segment_if_changed(table, loaded, ("created_at",) if spec.stamp_load_time else ())
+            quarantine_segs.append(rejected)
             stats.append((name, n_read, n_loaded, n_read - n_loaded - n_rejected, n_rejected))
         self.store.replace_with_segments(QUARANTINE, quarantine_segs)
         rows = self.spark.createDataFrame(stats, self.store.schema(LOAD_STATS))
@@ -132,6 +132,7 @@ class NightlyLoad:
             cols = [c for c in spec.names if c not in ignore]
             new = self.spark.read.schema(self.store.schema(spec)).parquet(seg)
             if fingerprint(new, cols) == fingerprint(self.store.read(spec), cols):
+                self.store.discard_segment(seg)
                 return
         self.store.replace_with_segment(spec, seg)
 
