@@ -17,36 +17,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
-    """Merge counts into a summary and keep at most k counters."""
-    merged = summary.add(counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged[merged > cut] - cut
-    return merged
+def heavy_hitters(df: DataFrame, key: str, share: float, eps: float) -> DataFrame:
+    """Keys with at least ``share`` of the rows, with estimates within eps * N below the truth.
+
+    ``key`` must be an integer column. Returns (key, approx_count, total_rows).
+    """
+    k = int(2 / eps) + 1
+
+    # Defined here so it is shipped to the workers by value, with nothing to import but pandas.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
 
+        def fold(summary: pd.Series, counts: pd.Series) -> pd.Series:
+            merged = summary.add(counts, fill_value=0)
+            if len(merged) > k:
+                cut = merged.nlargest(k + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            return merged
 
-def _partition_summary(key: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         n = 0
         for pdf in batches:
-            col = pdf[key].dropna()
             n += len(pdf)
-            summary = _fold(summary, col.value_counts(), k)
+            summary = fold(summary, pdf[key].dropna().value_counts())
         yield pd.DataFrame({"key": summary.index.astype("int64"), "count": summary.values.astype("int64"),
                             "rows": [0] * len(summary)})
         yield pd.DataFrame({"key": [None], "count": [0], "rows": [n]}).astype({"key": "Int64"})
-    return run
 
-
-def heavy_hitters(df: DataFrame, key: str, share: float, eps: float) -> DataFrame:
-    """Keys with at least ``share`` of the rows, with estimates within eps * N below the truth.
-
-    ``key`` must be an integer column. Returns (key, approx_count, total_rows).
-    """
-    k = int(2 / eps) + 1
-    parts = df.select(key).mapInPandas(_partition_summary(key, k), "key long, count long, rows long")
+    parts = df.select(key).mapInPandas(summarize, "key long, count long, rows long")
     totals = parts.groupBy("key").agg(F.sum("count").alias("approx_count"), F.sum("rows").alias("rows"))
     # One row per surviving key: at most k keys per partition, so this window is small.
     n = F.sum("rows").over(Window.partitionBy())
