@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import MONEY_SUM
+from lodestar.session import work_root
 
 
 def _revenue(col: str = "payment_amount") -> F.Column:
@@ -175,10 +176,21 @@ def revenue_growth_month_over_month(fact: DataFrame, dim_date: DataFrame) -> Dat
 
 
 def top_students_by_revenue(fact: DataFrame, dim_student: DataFrame, k: int = 100) -> DataFrame:
-    """The k students with the largest booked revenue, ties broken by student_id."""
-    per_student = fact.groupBy("student_key").agg(_revenue().alias("total_revenue"))
+    """The k students with the largest booked revenue, ties broken by student_id.
+
+    Only students whose total reaches the k-th largest total can be in the
+    result (ties at that total included), so they are found first with a
+    top-k over the per-student totals; that small set then meets the student
+    dimension, which is scanned but not shuffled. The per-student totals are
+    checkpointed, as both steps read them.
+    """
+    work_root(fact.sparkSession)
+    per_student = fact.groupBy("student_key").agg(_revenue().alias("total_revenue")).checkpoint()
+    kth = per_student.orderBy(F.col("total_revenue").desc_nulls_first()).limit(k).agg(
+        F.min("total_revenue").alias("_kth")).first()["_kth"]
+    candidates = per_student if kth is None else per_student.where(F.col("total_revenue") >= F.lit(kth))
     top = (
-        per_student.join(dim_student.select("student_key", "student_id", "full_name"), "student_key")
+        candidates.join(dim_student.select("student_key", "student_id", "full_name"), "student_key")
         .orderBy(F.col("total_revenue").desc_nulls_first(), "student_id").limit(k)
     )
     return top.select("student_id", "full_name", "total_revenue",
