@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import exact_dedup, language_id, mixing, packing
+from lodestar.llm import exact_dedup, language_id, mixing, packing, token_files
 from lodestar.llm.tokens import tokenizer_json
-from lodestar.session import work_root
+from lodestar.session import new_work_path, work_root
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
                                    "_source string, source_size long, target double")
     return chosen.join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids, read the files back, and report what they hold."""
+    docs = documents(spark, folder)
+    path = new_work_path(spark, "token-files")
+    token_files.write_tokens(docs, tokenizer_json(), path, end_id=2)
+    return token_files.read_tokens(spark, path)
