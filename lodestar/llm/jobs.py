@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import exact_dedup, language_id, mixing, packing, token_files
+from lodestar.llm import exact_dedup, language_id, mixing, packing, shingle_join, token_files
 from lodestar.llm.tokens import tokenizer_json
 from lodestar.session import new_work_path, work_root
 
@@ -68,3 +68,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_path(spark, "token-files")
     token_files.write_tokens(docs, tokenizer_json(), path, end_id=2)
     return token_files.read_tokens(spark, path)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more of their five-word shingles."""
+    return shingle_join.similar_documents(documents(spark, folder))
