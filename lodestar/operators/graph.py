@@ -1,10 +1,12 @@
-"""Connected components by iterated minimum-label propagation on DataFrames.
+"""Connected components on DataFrames by alternating star contractions.
 
-Every node starts with its own id as label; in each round a node takes the
-smallest label among itself and its neighbours. Labels only decrease, and
-after at most (diameter + 1) rounds every node carries the smallest id of its
-component. Each round is a join and an aggregation; the labels are
-checkpointed to the shared folder so the plan does not grow round by round.
+Edges are rewired towards the smallest node in reach: a large-star step links
+every larger neighbour of a node to the smallest node around it, a small-star
+step does the same for the smaller ones. The paths shorten by a factor each
+time, so a long chain needs few rounds, and the loop ends only when a round
+changes no edge: then every node hangs on the smallest node of its component.
+Each step is an aggregation (combined before the shuffle) and a join; the edges
+are checkpointed to the shared folder so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -15,24 +17,31 @@ from pyspark.sql import functions as F
 from lodestar.session import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _linked(edges: DataFrame) -> DataFrame:
+    """Each edge once from its larger node ``u`` to its smaller node ``v``."""
+    return edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
     direction). Returns (id, component).
     """
     work_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("component").alias("offer"))
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed")).checkpoint()
-        labels = updated.drop("_changed")
-        if updated.where("_changed").limit(1).count() == 0:
+    links = _linked(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = _linked(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = large.checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = _linked(small.unionByName(least.select("u", F.col("m").alias("v")))).checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    roots = links.groupBy("u").agg(F.min("v").alias("component"))
+    return nodes.join(roots, F.col("id") == F.col("u"), "left").select("id", F.coalesce("component", "id").alias("component"))
