@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import exact_dedup, language_id, mixing, packing, shingle_join, token_files
+from lodestar.llm import (
+    exact_dedup, language_id, license_scan, mixing, neighbours, packing, shingle_join, substring_dedup, token_counts, token_files,
+)
 from lodestar.llm.tokens import tokenizer_json
 from lodestar.session import new_work_path, work_root
 
@@ -73,3 +75,25 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 or more of their five-word shingles."""
     return shingle_join.similar_documents(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without the passages of 35 words or more that occur again."""
+    return substring_dedup.remove_repeats(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by cosine."""
+    work_root(spark)
+    return neighbours.nearest(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), "vec_id % 50 = 0")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how much of its wording is there."""
+    return license_scan.scan_licenses(documents(spark, folder))
+
+
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of every document, by the vocabulary of the byte-level tokenizer."""
+    return token_counts.count_pieces(documents(spark, folder), *token_counts.byte_level_pieces(tokenizer_json()))
