@@ -3,12 +3,12 @@
 Two similar sets must share tokens among the first few of every global order
 of the tokens. Three orders filter the candidates before any pair is verified:
 
-* by hash: the quarter of a set with the smallest hashes holds at least so
-  many common tokens. Most shingles of ordinary text occur in one document
-  only, so counting just these leaves few documents as possible partners;
-* rarest first, over the whole sets of those that are left: this order's first
-  tokens are the index that candidates are looked up in;
-* by falling hash: checked on each pair before its sets are compared.
+* by rising hash: the smallest hashes of a set, three in ten, hold at least so
+  many common tokens. Most shingles of ordinary text occur in one set only, so
+  counting just these leaves few documents as possible partners;
+* by rarity, over the whole sets of those that are left: tokens of one set alone
+  come first, and a pair can have no more in common than what follows them;
+* by falling hash: its first tokens are the index that candidates are looked up in.
 
 Equal sets are joined to one representative first. Groups of many similar sets
 are not compared pair by pair: every set is verified against one document of
@@ -24,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from lodestar.llm.words import blocks, gram_hashes, mix, word_hashes
 from lodestar.operators.graph import connected_components
@@ -46,39 +45,46 @@ def _sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
             yield shingle_set(words[a:b], grams[a:b], size)
 
 
-def _needed(n: Column | np.ndarray | int, percent: int) -> Column | np.ndarray | int:
+def _needed(n: Column | int, percent: int) -> Column | int:
     """The least overlap of a set of n tokens with any similar one: n * percent / 100, rounded up."""
-    return (n * percent + 99) // 100 if isinstance(n, int) else F.ceil(n * percent / F.lit(100))
+    return (n * percent + 99) // 100 if isinstance(n, int) else F.floor((n * percent + 99) / F.lit(100))
 
 
-def _spare(n: int) -> int:
-    """Common tokens that the hash order's prefix of n tokens is sure to hold."""
-    return 1 + n // 20
+def _spare(n: Column | int) -> Column | int:
+    """Common tokens that the smallest hashes of a set of n tokens are sure to hold."""
+    return 1 + n // 10 if isinstance(n, int) else 1 + F.floor(n / F.lit(10))
 
 
-def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, n, a, b, low, need): set size, two hashes of the whole set, its smallest hashes, and how
-    many of them in rarest-first order must hold a common token."""
-    id_type = to_arrow_type(docs.schema["id"].dataType)
-
+def _summaries(docs: DataFrame, size: int) -> DataFrame:
+    """(id, n, a, b): the size of each document's set and two hashes of the whole set."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, a, b, low, need = [], [], [], [], []
-            for own in _sets(batch.column("text").to_pylist(), size):
-                least = _needed(len(own), percent)
-                first = own[:len(own) - least + _spare(len(own))]
-                u = own.view(np.uint64)
-                n.append(len(own))
-                a.append(int(u.sum(dtype=np.uint64).view(np.int64)))
-                b.append(int(mix(u).sum(dtype=np.uint64).view(np.int64)))
-                low.append(first)
-                need.append(len(first) - _spare(least) + 1)
+            sets = [own.view(np.uint64) for own in _sets(batch.column("text").to_pylist(), size)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").cast(id_type), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                 pa.array(low, pa.list_(pa.int64())), pa.array(need, pa.int32())], ["id", "n", "a", "b", "low", "need"])
+                [batch.column("id"), pa.array(map(len, sets), pa.int64()),
+                 *(pa.array([f(x).sum(dtype=np.uint64).view(np.int64) for x in sets], pa.int64()) for f in (np.asarray, mix))],
+                ["id", "n", "a", "b"])
+
+    return docs.mapInArrow(summarise, f"id {docs.schema['id'].dataType.simpleString()}, n long, a long, b long")
+
+
+def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, low): of each set its first hash and its smallest tokens."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, low = [], []
+            for own in _sets(batch.column("text").to_pylist(), size):
+                a.append(own.view(np.uint64).sum(dtype=np.uint64).view(np.int64))
+                low.append(own[:len(own) - _needed(len(own), percent) + _spare(len(own))])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(low, pa.list_(pa.int64()))], ["a", "low"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(summarise, f"id {kind}, n long, a long, b long, low array<bigint>, need int")
+    return docs.mapInArrow(cut, "a long, low array<bigint>")
+
+
+def _own_tokens(tokens: DataFrame, owner: str) -> DataFrame:
+    """(owner, own): how many tokens occur with that owner and no other."""
+    ends = tokens.groupBy("token").agg(F.min(owner).alias(owner), F.max(owner).alias("_last"))
+    return ends.where(F.col(owner) == F.col("_last")).groupBy(owner).agg(F.count("*").alias("own"))
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -94,22 +100,12 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) that share tokens at both ends of the hash order and are similar indeed."""
+    """The pairs (x, y) whose whole sets are similar indeed."""
     both = (pairs.join(sets.select(F.col("id").alias("x"), F.col("tokens").alias("s")), "x")
             .join(sets.select(F.col("id").alias("y"), F.col("tokens").alias("t")), "y"))
-
-    def first(tokens: str) -> Column:
-        size = F.size(tokens)
-        return F.slice(tokens, F.lit(1), (size - _needed(size, percent) + 1).cast("int"))
-
-    def last(tokens: str) -> Column:
-        size = F.size(tokens)
-        length = (size - _needed(size, percent) + 1).cast("int")
-        return F.slice(tokens, size - length + 1, length)
-
     common = F.size(F.array_intersect("s", "t"))
-    return both.where(F.arrays_overlap(first("s"), first("t")) & F.arrays_overlap(last("s"), last("t"))).where(
-        common * 100 >= (F.size("s") + F.size("t") - common) * percent).select(F.col("x").alias("src"), F.col("y").alias("dst"))
+    return both.where(common * 100 >= (F.size("s") + F.size("t") - common) * percent).select(
+        F.col("x").alias("src"), F.col("y").alias("dst"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,30 +126,27 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return spark.read.parquet(path)
 
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = stored(_summaries(source, size, percent), "shingles")
+    sets = stored(_summaries(source, size), "shingles")
     same = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"))
-    firsts = sets.join(same.select(F.col("first").alias("id")), "id", "left_semi").select("id", "n", "low", "need")
 
-    # Order by hash: tokens of the prefix that occur nowhere else come first among themselves.
-    tokens = firsts.select("id", F.explode("low").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    known = tokens.join(shared, "token", "left_semi").groupBy("id").agg(F.count("*").alias("known"))
-    members = firsts.join(known, "id").where(F.size("low") - F.col("known") < F.col("need")).select("id")
+    # Rising hash: sets with too many tokens of their own among the smallest have no partner.
+    prefixes = _prefixes(source, size, percent)
+    lonely = _own_tokens(prefixes.select("a", F.explode("low").alias("token")), "a")
+    least = _needed(F.col("n"), percent)
+    bound = F.col("n") - least + _spare(F.col("n")) - _spare(least) + 1
+    members = same.join(lonely, "a", "left").where(F.coalesce("own", F.lit(0)) < bound).select(F.col("first").alias("id"))
     whole = stored(_whole_sets(source.join(members, "id", "left_semi"), size), "sets")
 
-    # Order by rarity, over whole sets.
-    tokens = whole.select("id", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    rarest = tokens.join(shared, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    # Rarity, over whole sets; then falling hash for the index.
     n = F.size("tokens")
-    first = (n - _needed(n, percent) + 1 - (n - F.size("shared"))).cast("int")
-    index = stored(rarest.join(whole, "id").where(first > 0).select(
-        "id", n.alias("n"), F.size("shared").alias("known"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "t"))
-        .select("id", "n", "t.token", (F.col("known") - F.col("at")).alias("left")), "index")
+    spare = (n - _needed(n, percent)).cast("int")
+    own = _own_tokens(whole.select("id", F.explode("tokens").alias("token")), "id")
+    index = stored(
+        whole.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(F.col("own") <= spare).select(
+            "id", n.alias("n"), (n - F.col("own")).alias("left"), F.explode(F.slice("tokens", n - spare, spare + 1)).alias("token")), "index")
     members = index.select("id").distinct()
-
-    # The first token that two sets share leaves no more common tokens than either set has from there on.
     near = F.least("left", "remain") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+
     links, groups = None, members.select("id", F.col("id").alias("component"))
     for rest in (False, True):
         placed = index.join(groups, "id").checkpoint()
