@@ -6,13 +6,14 @@ of the tokens. Three orders filter the candidates before any pair is verified:
 * by rising hash: the smallest hashes of a set, three in ten, hold at least so
   many common tokens. Most shingles of ordinary text occur in one set only, so
   counting just these leaves few documents as possible partners;
-* by rarity, over the whole sets of those that are left: tokens of one set alone
-  come first, and a pair can have no more in common than what follows them;
-* by falling hash: its first tokens are the index that candidates are looked up in.
+* rarest first, over the whole sets of those that are left: this order's first
+  tokens are the index that candidates are looked up in, and a pair can have no
+  more in common than what follows its first common token;
+* by falling hash: checked on each pair before its sets are compared.
 
 Equal sets are joined to one representative first. Groups of many similar sets
-are not compared pair by pair: every set is verified against one document of
-its token, what is linked becomes one component, and only pairs between
+are not compared pair by pair: every set is verified against one of those that
+share an index token, what is linked becomes one component, and only pairs between
 different components remain. No link between two components is lost.
 """
 
@@ -100,11 +101,17 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) whose whole sets are similar indeed."""
+    """The pairs (x, y) that share one of their largest hashes and are similar indeed."""
     both = (pairs.join(sets.select(F.col("id").alias("x"), F.col("tokens").alias("s")), "x")
             .join(sets.select(F.col("id").alias("y"), F.col("tokens").alias("t")), "y"))
+
+    def last(tokens: str) -> Column:
+        size = F.size(tokens)
+        length = (size - _needed(size, percent) + 1).cast("int")
+        return F.slice(tokens, size - length + 1, length)
+
     common = F.size(F.array_intersect("s", "t"))
-    return both.where(common * 100 >= (F.size("s") + F.size("t") - common) * percent).select(
+    return both.where(F.arrays_overlap(last("s"), last("t"))).where(common * 100 >= (F.size("s") + F.size("t") - common) * percent).select(
         F.col("x").alias("src"), F.col("y").alias("dst"))
 
 
@@ -137,25 +144,30 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = same.join(lonely, "a", "left").where(F.coalesce("own", F.lit(0)) < bound).select(F.col("first").alias("id"))
     whole = stored(_whole_sets(source.join(members, "id", "left_semi"), size), "sets")
 
-    # Rarity, over whole sets; then falling hash for the index.
+    # Rarest first, over whole sets: tokens of one set alone lead the order and need no index entry.
     n = F.size("tokens")
-    spare = (n - _needed(n, percent)).cast("int")
-    own = _own_tokens(whole.select("id", F.explode("tokens").alias("token")), "id")
+    tokens = whole.select("id", F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    rarest = tokens.join(shared, "token").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    first = (F.size("shared") - _needed(n, percent) + 1).cast("int")
     index = stored(
-        whole.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(F.col("own") <= spare).select(
-            "id", n.alias("n"), (n - F.col("own")).alias("left"), F.explode(F.slice("tokens", n - spare, spare + 1)).alias("token")), "index")
+        rarest.join(whole, "id").where(first > 0).select(
+            "id", n.alias("n"), F.size("shared").alias("known"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "t"))
+        .select("id", "n", "t.token", (F.col("known") - F.col("at")).alias("left")), "index")
     members = index.select("id").distinct()
+    # The first token that two sets share leaves no more common tokens than either set has from there on.
     near = F.least("left", "remain") * (100 + percent) >= (F.col("n") + F.col("m")) * percent
 
     links, groups = None, members.select("id", F.col("id").alias("component"))
     for rest in (False, True):
         placed = index.join(groups, "id").checkpoint()
-        parts = placed.groupBy("token", "component").count().groupBy("token").agg(
-            F.count("*").alias("parts"), F.max_by("component", "count").alias("largest")).where("parts > 1")
-        open_ = placed.join(parts.select("token", "largest"), "token")
-        if rest:  # what lies outside the token's largest component, against all
+        if rest:  # what lies outside a token's largest component, against all others of the token
+            parts = placed.groupBy("token", "component").count().groupBy("token").agg(
+                F.count("*").alias("parts"), F.max_by("component", "count").alias("largest")).where("parts > 1")
+            open_ = placed.join(parts.select("token", "largest"), "token")
             some = open_.where("component != largest")
-        else:  # one document of each token against the others
+        else:  # the sets of each token against one of them
+            open_ = placed
             some = open_.groupBy("token").agg(F.min(F.struct("id", "n", "left", "component")).alias("c")).select("token", "c.*")
         some = some.select("token", F.col("id").alias("y"), F.col("n").alias("m"), F.col("left").alias("remain"),
                            F.col("component").alias("other"))
