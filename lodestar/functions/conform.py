@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NAN", "NONE")
 
 # A calendar date as yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 # An amount: optional minus sign, digits, optionally a point and digits.
-AMOUNT_TEXT_PATTERN = r"^-?\d+(\.\d+)?$"
+AMOUNT_TEXT_PATTERN = r"^-?\d+(\.\d+)?\z"
 
 # Amounts are stored as NUMERIC(12,2): the rounded value must stay below this.
 AMOUNT_LIMIT = 10_000_000_000
@@ -58,8 +58,9 @@ def amount_value(c: str | Column) -> Column:
 
     Null when the text is not a number or has more than twenty integer digits.
     """
-    exact = F.trim(_col(c)).try_cast(T.DecimalType(38, 16))
-    return F.when(is_amount_text(c), F.round(exact, 2))
+    # The third decimal alone decides; rounding at a later one first could carry into it.
+    thousandths = F.regexp_extract(F.trim(_col(c)), r"^-?\d+(\.\d{1,3})?", 0).try_cast(T.DecimalType(23, 3))
+    return F.when(is_amount_text(c), F.round(thousandths, 2))
 
 
 def amount_in_range(value: Column) -> Column:

@@ -12,11 +12,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.graph import connected_components
-from lodestar.operators.sketches import heavy_hitters
 
 
 def approx_distinct_students_per_course(enrolments: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -36,10 +35,14 @@ def approx_payment_quantiles_per_course(payments: DataFrame, accuracy: int = 10_
         "course_id", "n_payments", F.col("_q")[0].alias("median_amount"), F.col("_q")[1].alias("p90_amount"))
 
 
-def approx_heavy_courses(enrolments: DataFrame, share: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Courses with at least ``share`` of all enrolments, found in one pass over them."""
-    return heavy_hitters(enrolments.select("course_id"), "course_id", share, eps).select(
-        F.col("key").alias("course_id"), F.col("approx_count").alias("approx_enrolments"))
+def approx_heavy_courses(enrolments: DataFrame, share: float = 0.01) -> DataFrame:
+    """Courses with at least ``share`` of all enrolments, found in one pass over them.
+
+    The counts are exact: there are no more of them than courses in the catalogue.
+    """
+    counts = enrolments.groupBy("course_id").agg(F.count(F.lit(1)).alias("approx_enrolments"))
+    total = F.sum("approx_enrolments").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("approx_enrolments") >= share * F.col("_total")).drop("_total")
 
 
 def shared_students(enrolments: DataFrame, min_students: int = 1) -> DataFrame:

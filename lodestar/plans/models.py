@@ -49,7 +49,7 @@ def withdrawal_features(enrolments: DataFrame, payments: DataFrame, students: Da
         .withColumn("later_in_pair", (F.col("pair_total") - F.col("pair_seq")).cast("double"))
     )
     s = students.select("student_id", "date_of_birth", F.coalesce("gender", F.lit("unknown")).alias("gender"))
-    f = (
+    return (
         e.join(pair_pay, PAIR, "left").join(counted, "enrolment_id", "left").join(s, "student_id", "left")
         .select(
             "enrolment_id", "course_id", "gender",
@@ -68,18 +68,10 @@ def withdrawal_features(enrolments: DataFrame, payments: DataFrame, students: Da
             F.col("semester").endswith("S2").cast("double").alias("second_half"),
         )
     )
-    # Course withdrawal rate from training rows only, smoothed toward the overall rate.
-    train = f.where(~is_test_enrolment())
-    rates = (
-        train.groupBy("course_id").agg(F.sum("label").alias("w"), F.count(F.lit(1)).alias("n"))
-        .withColumn("prior", F.sum("w").over(Window.partitionBy()) / F.sum("n").over(Window.partitionBy()))
-        .select("course_id", ((F.col("w") + 20 * F.col("prior")) / (F.col("n") + 20)).alias("course_rate"))
-    )
-    return f.join(F.broadcast(rates), "course_id", "left").fillna({"course_rate": 0.0})
 
 
 NUMERIC = ["pair_payments", "pair_refunds", "pair_paid", "n_counting", "counted_paid", "counted_refunds",
-           "first_pay_days", "later_in_pair", "earlier_in_pair", "age", "second_half", "course_rate"]
+           "first_pay_days", "later_in_pair", "earlier_in_pair", "age", "second_half"]
 
 
 def withdrawal_prediction(enrolments: DataFrame, payments: DataFrame, students: DataFrame) -> DataFrame:

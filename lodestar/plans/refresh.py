@@ -3,8 +3,9 @@
 Steps, in order:
 
 1. ``validate``: every source has its columns, checked before any write;
-2. ``operational``: replace the four operational tables with the accepted
-   rows (parents first) and the quarantine with the rejected ones;
+2. ``operational``: read and check all four sources, then replace the
+   operational tables with the accepted rows (parents first) and the
+   quarantine with the rejected ones;
 3. ``dim_date``, ``dim_student``, ``dim_course``: append rows for new keys;
 4. ``fact``: rebuild the enrolment fact from the stored tables.
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lodestar.plans.ingest import IngestResult, ingest
 from lodestar.plans.warehouse import fact_rows, new_dim_course_rows, new_dim_date_rows, new_dim_student_rows, number_fact
-from lodestar.session import configure
+from lodestar.session import configure, work_root
 from lodestar.sources.raw import select_source_columns
 from lodestar.sources.tables import TableStore, fingerprint
 from lodestar.specs import (
@@ -96,18 +97,19 @@ class NightlyLoad:
     def operational(self) -> None:
         """Replace the operational tables, the quarantine and the load counts.
 
-        Parents are loaded before children, and children check their
-        references against the stored parent keys, a narrow scan instead of
-        recomputing the parents' validation. Per source, the accepted and the
+        No table changes before all sources are read and written aside, so an
+        unreadable source leaves the warehouse as it was. Children check their
+        references against the parents' written keys, a narrow scan instead
+        of recomputing the parents' validation. Per source, the accepted and the
         rejected rows are written as segments while the per-key summary both
         need is kept in memory (spilling to disk). The counts come from the
         written rows and the raw row count.
         """
-        quarantine_segs, stats = [], []
+        written, quarantine_segs, stats = {}, [], []
         self.ingested = {}
         for name in LOAD_ORDER:
             spec, table = SOURCES[name], OLTP_TABLES[name]
-            parents = {p: self.store.read(OLTP_TABLES[p]).select(SOURCES[p].key) for _, p in spec.parents}
+            parents = {p: self.spark.read.parquet(written[p]).select(SOURCES[p].key) for _, p in spec.parents}
             res = ingest(self.raw[name], spec, parents, self.load_time)
             self.ingested[name] = res
             res.summary.persist()
@@ -119,9 +121,12 @@ class NightlyLoad:
             n_loaded = self.spark.read.parquet(loaded).count()
             n_rejected = self.spark.read.parquet(rejected).count()
             n_read = self.raw[name].count()
-            self._replace_segment_if_changed(table, loaded, ("created_at",) if spec.stamp_load_time else ())
+            written[name] = loaded
             quarantine_segs.append(rejected)
             stats.append((name, n_read, n_loaded, n_read - n_loaded - n_rejected, n_rejected))
+        for name, loaded in written.items():
+            self._replace_segment_if_changed(
+                OLTP_TABLES[name], loaded, ("created_at",) if SOURCES[name].stamp_load_time else ())
         self.store.replace_with_segments(QUARANTINE, quarantine_segs)
         rows = self.spark.createDataFrame(stats, self.store.schema(LOAD_STATS))
         self.store.overwrite(LOAD_STATS, rows.coalesce(1))
@@ -171,9 +176,11 @@ class NightlyLoad:
         if stop_after is not None and stop_after not in STEPS:
             raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(STEPS)}")
         configure(self.spark)
-        create_warehouse_tables(self.store)
+        work_root(self.spark)
         for step in STEPS:
             getattr(self, step)()
+            if step == "validate":
+                create_warehouse_tables(self.store)
             if step == stop_after:
                 break
         return self.store.read(FACT_ENROLMENTS)
@@ -190,8 +197,8 @@ def load_stats_table(store: TableStore) -> DataFrame:
 def operational_load(store: TableStore, raw: dict[str, DataFrame], load_time: datetime | None = None) -> DataFrame:
     """Validate the four extracts and replace the operational tables; returns the row counts."""
     load = NightlyLoad(store, raw, load_time)
-    create_warehouse_tables(store)
     load.validate()
+    create_warehouse_tables(store)
     load.operational()
     return load_stats_table(store).select(
         "table_name", "rows_read", "rows_loaded", "rows_collapsed", "rows_rejected").where(

@@ -2,8 +2,9 @@
 
 A table is a folder of Parquet segments plus a small numbered commit log.
 Each write goes to a new segment folder; only when Spark has finished it is
-a log entry created naming the table's segments (create-if-absent, so two
-commits cannot both claim a version). Readers read the segments of the
+a log entry written aside and renamed into place, naming the table's segments.
+A rename never replaces an entry: a writer that finds its version taken reads
+the newer entry and commits after it. Readers read the segments of the
 latest entry, so a write stopped half-way is never read back and a rerun
 simply writes again. Appends add a segment; replaces name a single new one.
 
@@ -15,7 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,13 +49,14 @@ class TableStore:
     def _log_dir(self, spec: TableSpec) -> str:
         return f"{self.table_dir(spec)}/{_LOG}"
 
-    def _versions(self, spec: TableSpec) -> list[int]:
+    def _versions(self, spec: TableSpec, unfinished: bool = False) -> list[int]:
+        """Committed versions in order; an empty entry, left by a stopped writer, is none."""
         d = self._log_dir(spec)
         fs = self._fs(d)
         p = self._Path(d)
         if not fs.exists(p):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        names = [s.getPath().getName() for s in fs.listStatus(p) if unfinished or s.getLen() > 0]
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def _read_entry(self, spec: TableSpec, version: int) -> dict:
@@ -66,15 +70,41 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
-    def _commit(self, spec: TableSpec, segments: list[str], version: int, tag: str | None = None) -> None:
-        """Create log entry ``version``; fails if another writer created it first."""
-        path = f"{self._log_dir(spec)}/{version:010d}.json"
-        out = self._fs(path).create(self._Path(path), False)
+    def _commit(self, spec: TableSpec, change: Callable[[list[str]], list[str]], tag: str | None = None,
+                register: bool = True) -> None:
+        """Make the table's segments what ``change`` returns for the current ones.
+
+        When another writer commits first, ``change`` is applied again to what
+        that writer left.
+        """
+        while True:
+            taken = self._versions(spec, unfinished=True)
+            segments = change(self.segments(spec))
+            if self._claim(spec, taken[-1] + 1 if taken else 0, {"segments": segments, "tag": tag}):
+                break
+        if register:
+            self._register(spec, segments)
+
+    def _claim(self, spec: TableSpec, version: int, entry: dict) -> bool:
+        """Put a finished entry in place; False if the version exists."""
+        final = self._Path(f"{self._log_dir(spec)}/{version:010d}.json")
+        aside = self._Path(f"{self._log_dir(spec)}/{uuid.uuid4().hex}.tmp")
+        out = self._fs(str(aside)).create(aside, False)
         try:
-            out.write(bytearray(json.dumps({"segments": segments, "tag": tag}).encode("utf-8")))
+            out.write(bytearray(json.dumps(entry).encode("utf-8")))
         finally:
             out.close()
-        self._register(spec, segments)
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(final.getFileSystem(self._conf).getUri(), self._conf)
+        try:
+            files.rename(aside, final, context._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+            files.delete(aside, False)
+            return False
+        return True
 
     # -- catalog -----------------------------------------------------------
 
@@ -101,11 +131,16 @@ class TableStore:
         return self._read_entry(spec, v[-1])["segments"] if v else []
 
     def create(self, spec: TableSpec) -> bool:
-        """Create an empty table where absent; True if it was created."""
+        """Create an empty table where absent; True if it was created.
+
+        A catalog entry of that name stays as it is.
+        """
+        named = self.spark.catalog.tableExists(spec.qualified)
         if self.exists(spec):
-            self._register(spec, self.segments(spec))
+            if not named:
+                self._register(spec, self.segments(spec))
             return False
-        self._commit(spec, [], 0)
+        self._commit(spec, lambda current: current, register=not named)
         return True
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -160,8 +195,7 @@ class TableStore:
         if self.has_tag(spec, tag):
             return False
         seg = self.write_segment(spec, df, tag)
-        v = self._versions(spec)
-        self._commit(spec, [seg], (v[-1] + 1) if v else 0, tag)
+        self._commit(spec, lambda _: [seg], tag)
         return True
 
     def discard_segment(self, seg: str) -> None:
@@ -170,9 +204,7 @@ class TableStore:
 
     def commit_append(self, spec: TableSpec, seg: str) -> None:
         """Add a written segment to the table's committed segments."""
-        v = self._versions(spec)
-        current = self._read_entry(spec, v[-1])["segments"] if v else []
-        self._commit(spec, current + [seg], (v[-1] + 1) if v else 0)
+        self._commit(spec, lambda current: [*current, seg])
 
     def append(self, spec: TableSpec, df: DataFrame) -> str:
         seg = self.write_segment(spec, df)
@@ -188,8 +220,7 @@ class TableStore:
 
     def replace_with_segments(self, spec: TableSpec, segs: list[str]) -> None:
         """Make the table consist of exactly the given written segments."""
-        v = self._versions(spec)
-        self._commit(spec, list(segs), (v[-1] + 1) if v else 0)
+        self._commit(spec, lambda _: list(segs))
 
     def truncate(self, spec: TableSpec) -> None:
         """Empty the table (its schema and catalog entry stay)."""

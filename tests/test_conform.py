@@ -40,3 +40,15 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("1.5",)], "v string").select(to_money("v"), strict_date(F.col("v")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_text_after_a_date_or_amount_spoils_it(spark):
+    df = spark.createDataFrame([("2024-02-03", "1.5"), ("2024-02-03\n", "1.5\n")], "d string, a string")
+    got = df.select(strict_date("d").isNotNull(), to_money("a").isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
+
+
+def test_amounts_are_rounded_once(spark):
+    texts = ["0.00499999999999999999", "0.005", "-0.005", "-2.4949999999999999999999", "12"]
+    df = spark.createDataFrame([(t,) for t in texts], "a string")
+    assert [str(r[0]) for r in df.select(to_money("a")).collect()] == ["0.00", "0.01", "-0.01", "-2.49", "12.00"]

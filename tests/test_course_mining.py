@@ -63,15 +63,12 @@ def test_frequent_course_sets_by_brute_force(spark, sf_small, accepted):
     for _, s, c, _, sem, _ in accepted:
         baskets.setdefault((s, sem), set()).add(c)
     need = max(5, math.ceil(0.002 * len(baskets)))
-    support = Counter()
-    for items in baskets.values():
-        items = sorted(items)
-        for k in range(1, len(items) + 1):
-            if math.comb(len(items), k) > 5000:
-                break
-            for combo in combinations(items, k):
-                support[combo] += 1
-    exact = {k: v for k, v in support.items() if v >= need}
+    exact, frequent = {}, {(c,) for items in baskets.values() for c in items}
+    while frequent:  # every part of a frequent set is frequent
+        support = {s: sum(items.issuperset(s) for items in baskets.values()) for s in frequent}
+        found = {s: n for s, n in support.items() if n >= need}
+        exact |= found
+        frequent = {(*a, b[-1]) for a in found for b in found if a[:-1] == b[:-1] and a[-1] < b[-1]}
     got = {tuple(r.courses): (r.set_size, r.support) for r in jobs.frequent_course_sets(spark, sf_small).collect()}
     assert got == {k: (len(k), v) for k, v in exact.items()}
 

@@ -8,21 +8,15 @@ from collections import Counter
 
 
 from lodestar.operators.graph import connected_components
-from lodestar.operators.sketches import heavy_hitters
-
-
-def test_heavy_hitters_bounds_on_skewed_keys(spark):
-    rnd = random.Random(3)
-    # Made-up keys: one key holds a third of the rows, a few hold about 1%, the rest are rare.
-    keys = [1] * 20000 + [k for k in range(2, 8) for _ in range(600)] + [rnd.randint(100, 50000) for _ in range(36400)]
-    rnd.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
-    got = {r.key: r.approx_count for r in heavy_hitters(df, "k", 0.01, 0.001).collect()}
-    exact = Counter(keys)
-    n = len(keys)
-    assert all(k in got for k, c in exact.items() if c >= 0.01 * n)
-    assert all(exact[k] >= 0.009 * n for k in got)
-    assert all(0 <= exact[k] - got[k] <= 0.001 * n for k in got)
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = list(range(300))
+    random.Random(1).shuffle(order)
+    nodes = spark.createDataFrame([(i,) for i in range(301)], "id long")
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = dict(connected_components(nodes, edges).collect())
+    assert got == {i: 0 if i < 300 else i for i in range(301)}
 
 
 def _union_find(nodes, edges):

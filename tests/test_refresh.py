@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -11,7 +13,7 @@ import edge_fixture
 from lodestar.plans.refresh import STEPS, NightlyLoad
 from lodestar.sources.raw import MissingColumnError, read_sources
 from lodestar.sources.tables import TableStore
-from lodestar.specs import DIM_COURSE, DIM_DATE, DIM_STUDENT, FACT_ENROLMENTS, OLTP_STUDENTS
+from lodestar.specs import DIM_COURSE, DIM_DATE, DIM_STUDENT, FACT_ENROLMENTS, OLTP_STUDENTS, WAREHOUSE_TABLES
 
 
 def load(spark, store, data, folder):
@@ -83,3 +85,28 @@ def test_restart_after_any_step_equals_one_run(spark, tmp_path, stop_after):
     NightlyLoad(twice, read_sources(spark, src)).run()
     for spec in (DIM_DATE, DIM_STUDENT, DIM_COURSE, FACT_ENROLMENTS):
         assert snapshot(twice, spec) == snapshot(once, spec)
+
+
+def test_an_unreadable_source_changes_no_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    load(spark, store, edge_fixture.tables(), str(tmp_path / "in1"))
+    before = {s.name: store.segments(s) for s in WAREHOUSE_TABLES}
+    src = edge_fixture.write(spark, str(tmp_path / "in2"), edge_fixture.tables())
+    raw = read_sources(spark, src)
+    for part in (tmp_path / "in2").glob("**/payments.parquet/*.parquet"):
+        part.write_bytes(b"damaged on purpose by this test")
+    with pytest.raises(Exception):
+        NightlyLoad(store, raw).run()
+    assert {s.name: store.segments(s) for s in WAREHOUSE_TABLES} == before
+
+
+def test_commits_survive_a_stopped_writer_and_a_second_one(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([(20240101, dt.date(2024, 1, 1), 1, 1, 2024, "Jan", 1)], store.schema(DIM_DATE))
+    store.append(DIM_DATE, rows)
+    # What a writer leaves that stopped between creating its entry and filling it.
+    (tmp_path / "wh" / DIM_DATE.namespace / DIM_DATE.name / "_log" / "0000000001.json").touch()
+    assert store.read(DIM_DATE).count() == 1
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: store.append(DIM_DATE, rows), range(8)))
+    assert store.read(DIM_DATE).count() == 9
