@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from lodestar.llm.tokens import byte_letters
+
 _KEPT_WORDS = 500_000
 
 
@@ -26,10 +28,8 @@ def byte_level_pieces(tokenizer: str) -> tuple[set[bytes], set[bytes]]:
     Entries written with the space mark begin words, the others continue them;
     every single byte does both.
     """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    space = next(c for c, b in byte.items() if b == 0x20)
+    byte = {c: b for b, c in enumerate(byte_letters())}
+    space = byte_letters()[0x20]
     first, later = ({bytes([b]) for b in range(256)} for _ in range(2))
     for token in json.loads(tokenizer)["model"]["vocab"]:
         if all(c in byte for c in token):

@@ -48,13 +48,14 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def _block(part: int, number: int, ids: list, texts: list[np.ndarray]) -> dict:
-    tokens, found, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
+    found = np.concatenate(texts)
+    n = np.bincount(found)
+    tokens = np.argsort(-n, kind="stable")[:np.count_nonzero(n)]
+    rank = np.zeros(len(n), np.uint32)
+    rank[tokens] = np.arange(len(tokens))
     control, data = pack_numbers(rank[found])
     return {"part": part, "block": number, "ids": ids, "counts": [len(t) for t in texts],
-            "tokens": tokens[order].astype("<u4").tobytes(), "control": control, "data": data}
+            "tokens": tokens.astype("<u4").tobytes(), "control": control, "data": data}
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int, id_col: str = "doc_id",

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
+import string
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_BATCH_CHARS = 1 << 19
+_KEPT_CHUNKS = 200_000
+_KEPT_LENGTH = 64  # longer chunks seldom return
+_LATIN_END = "\u0250"
+# Byte-level tokenizers begin a new word at the last space or line feed before a visible character.
+_WORD_START = re.compile(r"(?=[ \n]\S)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -22,25 +30,70 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
 
 
+def byte_letters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in plain)
+    return [chr(b) for _, b in sorted([*((b, b) for b in plain), *((b, 256 + i) for i, b in enumerate(others))])]
+
+
+_BYTE_LETTERS = dict(enumerate(byte_letters()))
+
+
+class _Chunks(dict):
+    """Maps a chunk of text to its ids as bytes; short chunks met lately are kept.
+
+    When the table is full it is set aside and a new one begun, so what is
+    still in use moves over and the rest goes with the next change.
+    """
+
+    def __init__(self, content: str) -> None:
+        super().__init__()
+        self._before: dict[str, bytes] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        self._tokenizer = Tokenizer.from_str(content)
+        self._tokenizer.encode_special_tokens = True
+        parts = json.loads(content)
+        words = parts["pre_tokenizer"] or {}
+        self.splits = (parts["normalizer"] is None and words.get("type") == "ByteLevel" and words.get("use_regex", True)
+                       and not words["add_prefix_space"] and all(t["special"] for t in parts["added_tokens"]))
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self._before.get(chunk)
+        if ids is None:
+            ids = self._encode(chunk)
+        if len(chunk) <= _KEPT_LENGTH:
+            if len(self) >= _KEPT_CHUNKS:
+                self._before = dict(self)
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+    def _encode(self, chunk: str) -> bytes:
+        if self.splits:
+            word = chunk.rstrip(string.punctuation)
+            last = word[-1:]
+            if word != chunk and last.isascii() and last.isalpha():  # the word ends before its marks
+                return self[word] + self[chunk[len(word):]]
+            if word == chunk and word[:1] == " " and word[1:].isalpha() and max(word) < _LATIN_END:  # one word for the model
+                found = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_LETTERS))
+                return array("I", [t.id for t in found]).tobytes()
+        return array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
+
 @functools.lru_cache(maxsize=2)
-def _tokenizer(content: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def _chunks(content: str) -> _Chunks:
+    return _Chunks(content)
 
 
 def encode(content: str, texts: list[str | None]) -> Iterator[np.ndarray]:
     """The uint32 ids of each text in turn; null is empty, special tokens are ordinary text.
 
-    Texts are encoded some at a time, so memory follows the longest text and
-    not the number of texts.
+    A byte-level tokenizer never joins what lies on both sides of a word's
+    start, so texts are cut there and frequent words are encoded once. Other
+    tokenizers encode each text whole.
     """
-    tokenizer, held, size = _tokenizer(content), [], 0
-    for i, text in enumerate(texts, 1):
-        held.append(text or "")
-        size += len(held[-1])
-        if size > _BATCH_CHARS or i == len(texts):
-            for encoding in tokenizer.encode_batch_fast(held, add_special_tokens=False):
-                yield np.array(encoding.ids, np.uint32)
-            held, size = [], 0
+    chunks = _chunks(content)
+    for text in texts:
+        parts = _WORD_START.split(text or "") if chunks.splits else [text or ""]
+        yield np.frombuffer(b"".join(map(chunks.__getitem__, parts)), np.uint32)
