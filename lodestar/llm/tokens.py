@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-_KEPT_CHUNKS = 200_000
+_KEPT_CHUNKS = 400_000
 _KEPT_LENGTH = 64  # longer chunks seldom return
 _LATIN_END = "\u0250"
 # Byte-level tokenizers begin a new word at the last space or line feed before a visible character.
