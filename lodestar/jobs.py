@@ -212,7 +212,7 @@ def _matches(w: FreshWarehouse) -> DataFrame:
 
 
 def payment_matches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _matches(_wh(spark, source_dir)).drop("payment_method")
+    return _matches(_wh(spark, source_dir)).drop("payment_method", "semester")
 
 
 def activity_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,6 +248,10 @@ def revenue_by_payment_method(spark: SparkSession, source_dir: str) -> DataFrame
     return matching.revenue_by_payment_method(_matches(_wh(spark, source_dir)))
 
 
+def payment_method_mix_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+    return matching.payment_method_mix_by_semester(_matches(_wh(spark, source_dir)))
+
+
 def refunds_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.refunds_per_course(_wh(spark, source_dir).accepted("payments"))
 
@@ -263,6 +267,11 @@ def withdrawal_rate_by_course(spark: SparkSession, source_dir: str) -> DataFrame
     return enrolment_analytics.withdrawal_rate_by_course(w.accepted("enrolments"), w.accepted("courses"))
 
 
+def semester_withdrawal_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.semester_withdrawal_trend(w.accepted("enrolments"), w.accepted("courses"))
+
+
 def distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return enrolment_analytics.distinct_students_per_course(w.accepted("enrolments"), w.accepted("courses"))

@@ -43,6 +43,27 @@ def withdrawal_rate_by_course(enrolments: DataFrame, courses: DataFrame) -> Data
     )
 
 
+def semester_withdrawal_trend(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Withdrawn share per semester and course level, and its change since the semester before.
+
+    The semester before 2024S2 is 2024S1, and before that 2023S2. A level
+    without enrolments then has no change, nor has a label of another form.
+    """
+    per_course = enrolments.groupBy("course_id", "semester").agg(
+        F.count(F.lit(1)).alias("n"), _n(F.col("status") == WITHDRAWN).alias("gone"))
+    per_level = per_course.join(courses.select("course_id", "level"), "course_id", "left").groupBy("semester", "level").agg(
+        F.sum("n").alias("enrolments"), F.sum("gone").alias("withdrawn"))
+    half_year = F.when(F.col("semester").rlike(r"\A[0-9]{4}S[12]\z"),
+                       F.substring("semester", 1, 4).cast("int") * 2 + F.substring("semester", 6, 1).cast("int"))
+    before = F.max("withdrawal_share").over(Window.partitionBy("level").orderBy("half_year").rangeBetween(-1, -1))
+    return (
+        per_level.withColumn("withdrawal_share", F.col("withdrawn") / F.col("enrolments")).withColumn("half_year", half_year)
+        .withColumn("previous_share", F.when(F.col("half_year").isNotNull(), before))
+        .select("semester", "level", "enrolments", "withdrawn", "withdrawal_share", "previous_share",
+                (F.col("withdrawal_share") - F.col("previous_share")).alias("share_change"))
+    )
+
+
 def distinct_students_per_course(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
     per_course = enrolments.groupBy("course_id").agg(
         F.countDistinct("student_id").alias("students"), F.count(F.lit(1)).alias("enrolments"))

@@ -9,7 +9,7 @@ against that aggregate instead of materialising the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import MONEY, MONEY_SUM
@@ -20,12 +20,12 @@ PAIR = ["student_id", "course_id"]
 
 def payment_matches(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
     """Every (enrolment, payment) pair where the payment counts for the enrolment."""
-    e = enrolments.select("enrolment_id", *PAIR, "enrolment_date")
+    e = enrolments.select("enrolment_id", *PAIR, "enrolment_date", "semester")
     p = payments.select("payment_id", *PAIR, "payment_date", "amount", "payment_method")
     cond = (e.student_id == p.student_id) & (e.course_id == p.course_id) & (p.payment_date >= e.enrolment_date)
     return e.join(p, cond, "inner").select(
         e.enrolment_id, p.payment_id, e.student_id, e.course_id, e.enrolment_date, p.payment_date, p.amount,
-        p.payment_method, F.datediff(p.payment_date, e.enrolment_date).alias("days_after"))
+        p.payment_method, e.semester, F.datediff(p.payment_date, e.enrolment_date).alias("days_after"))
 
 
 def unpaid_enrolments(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
@@ -92,6 +92,15 @@ def revenue_by_payment_method(matches: DataFrame) -> DataFrame:
         F.countDistinct("payment_id").alias("payments"), F.sum("amount").cast(MONEY_SUM).alias("booked_revenue"))
 
 
+def payment_method_mix_by_semester(matches: DataFrame) -> DataFrame:
+    """Each payment method's share of a semester's booked revenue; no share where that sums to zero."""
+    booked = matches.groupBy("semester", "payment_method").agg(F.sum("amount").cast(MONEY_SUM).alias("booked_revenue"))
+    total = F.sum("booked_revenue").over(Window.partitionBy("semester")).cast(MONEY_SUM)
+    share = F.col("booked_revenue").cast("double") / F.col("semester_revenue").cast("double")
+    return booked.withColumn("semester_revenue", total).withColumn(
+        "revenue_share", F.when(F.col("semester_revenue") != 0, share))
+
+
 def refunds_per_course(payments: DataFrame) -> DataFrame:
     """Refunds (negative amounts) per course, matched or not."""
     return (
