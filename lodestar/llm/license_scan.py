@@ -4,7 +4,9 @@ A text and a template are anchored on the words that occur exactly once in
 both, the longest increasing run of anchors is kept, and the gaps between them
 are aligned in the same way. The share of the template's words that find their
 place is the coverage, so a notice with words changed, added or left out is
-still found. Only places around a template's longest words are aligned.
+still found. The words that name the license must all be there, and a place
+that fits several licenses goes to the one with the most words aligned. Only
+places around a template's longest words are aligned.
 """
 
 from __future__ import annotations
@@ -13,26 +15,43 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Short notices by which texts state their license.
+# Notices by license. No notice lacks the words in braces, which tell its license from others.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-NC": "Licensed under CC BY-NC 4.0",
-    "GPL": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                      "associated documentation files, to deal in the Software without restriction",
-    "all rights reserved": "All rights reserved",
+    "Apache-2.0": ["Licensed under the {Apache} License, Version {2}.0"],
+    "CC-BY-NC": ["Licensed under {CC BY-NC} 4.0"],
+    "GPL": ["This work is licensed under the {GNU General} Public License, version 3"],
+    "MIT": ["Released under the {MIT} License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction"],
+    "all rights reserved": ["{All rights reserved}"],
 }
 
 _WORD = re.compile(r"[^\W_]+")
 
 
+class Template(NamedTuple):
+    license: str
+    words: list[str]
+    names: frozenset[int]  # places of the words that no notice lacks
+
+
+def parse_template(license: str, wording: str) -> Template:
+    words, names = [], set()
+    for k, part in enumerate(re.split("[{}]", wording.lower())):
+        found = _WORD.findall(part)
+        if k % 2:
+            names.update(range(len(words), len(words) + len(found)))
+        words += found
+    return Template(license, words, frozenset(names))
+
+
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Pairs (place in text, place in template) of aligned words, rising in both."""
     out, gaps = [], [(0, len(text), 0, len(template))]
@@ -42,6 +61,13 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
         place = {w: i for i, w in enumerate(text[a:b], a) if here[w] == 1}
         anchors = [(place[w], j) for j, w in enumerate(template[c:d], c) if there[w] == 1 and w in place]
         if not anchors:
+            # Repeated words only: those next to an aligned word find their place by it.
+            ends = ((b - 1, d - 1, -1), (a, c, 1)) if c == 0 else ((a, c, 1), (b - 1, d - 1, -1))
+            for i, j, step in ends:
+                while a < b and c < d and text[i] == template[j]:
+                    out.append((i, j))
+                    i, j = i + step, j + step
+                    a, b, c, d = (i, b, j, d) if step > 0 else (a, i + 1, c, j + 1)
             continue
         # Longest run of anchors that also rises in the text: the least end of each length, and who came before.
         ends, at, before = [], [], {}
@@ -60,12 +86,13 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def find_notices(text: str, templates: dict[str, list[str]], min_coverage: float) -> Iterator[tuple[str, int, int, float]]:
-    """(template, first character, end character, coverage), apart from each other for one template."""
+def find_notices(text: str, templates: list[Template], min_coverage: float) -> Iterator[tuple[str, int, int, float]]:
+    """(license, first character, end character, coverage); no word names the license of two notices."""
     lower = text.lower()
-    words = None
-    for name, template in templates.items():
-        seeds = sorted(set(template), key=lambda w: (-len(w), w))[:2]
+    words, found = None, []
+    for template in templates:
+        size = len(template.words)
+        seeds = sorted(set(template.words), key=lambda w: (-len(w), w))[:2]
         if not any(s in lower for s in seeds):
             continue
         if words is None:
@@ -74,28 +101,29 @@ def find_notices(text: str, templates: dict[str, list[str]], min_coverage: float
             places: dict[str, list[int]] = {}
             for i, w in enumerate(words):
                 places.setdefault(w, []).append(i)
-        slack, found = 2 + len(template) // 4, []
-        for start in sorted({i - template.index(s) for s in seeds for i in places.get(s, ())}):
+        slack = 2 + size // 4
+        for start in sorted({i - template.words.index(s) for s in seeds for i in places.get(s, ())}):
             lo = max(0, start - slack)
-            pairs = align(words[lo:start + len(template) + slack], template)
-            if pairs and len(pairs) >= min_coverage * len(template):
-                found.append((-len(pairs), lo + pairs[0][0], lo + pairs[-1][0]))
-        taken: list[tuple[int, int]] = []
-        for n, i, j in sorted(found):
-            if all(j < a or i > b for a, b in taken):
-                taken.append((i, j))
-                yield name, spans[i][0], spans[j][1], -n / len(template)
+            pairs = align(words[lo:start + size + slack], template.words)
+            if pairs and len(pairs) >= min_coverage * size and template.names <= {j for _, j in pairs}:
+                found.append((-len(pairs), -len(pairs) / size, template.license, [lo + i for i, _ in pairs],
+                              [lo + i for i, j in pairs if j in template.names or not template.names]))
+    taken: set[int] = set()
+    for _, coverage, license, aligned, naming in sorted(found):
+        if taken.isdisjoint(naming):
+            taken.update(aligned)
+            yield license, spans[aligned[0]][0], spans[aligned[-1]][1], -coverage
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = 0.8,
+def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, min_coverage: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice: (id, license, start, end, coverage), places counted in characters.
 
     Words are runs of letters and digits, in lower case. Texts that are null,
     empty or without a notice have no row.
     """
-    wanted = {k: _WORD.findall(v.lower()) for k, v in (TEMPLATES if templates is None else templates).items()}
-    wanted = {k: v for k, v in wanted.items() if v}
+    wanted = [parse_template(k, v) for k, all_of in (TEMPLATES if templates is None else templates).items() for v in all_of]
+    wanted = [t for t in wanted if t.words]
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = to_arrow_type(source.schema["id"].dataType)
 

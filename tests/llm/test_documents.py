@@ -178,3 +178,20 @@ def test_license_notices(docs, empty):
     assert TEXTS[15][found[0].start:found[0].end] == "Released now under the MIT License"
     assert license_scan.align("a x b c".split(), "a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def licenses(text, templates=None):
+    """(license, words of the notice) in the order of the text."""
+    wanted = [license_scan.parse_template(k, v) for k, all_of in (templates or license_scan.TEMPLATES).items() for v in all_of]
+    found = sorted(license_scan.find_notices(text, wanted, 0.8), key=lambda f: f[1])
+    return [(name, text[start:end]) for name, start, end, _ in found]
+
+
+def test_license_names_are_told_apart():
+    names = {"MIT": ["Released under the {MIT} License"], "CC-BY-NC": ["Licensed under {CC BY-NC} 4.0"],
+             "CC-BY": ["Licensed under {CC BY} 4.0"], "Apache-2.0": ["Released under the {Apache} License, Version {2}.0"]}
+    assert licenses("Released under the BSD License", names) == []
+    assert licenses("Licensed under CC BY 4.0", names) == [("CC-BY", "Licensed under CC BY 4.0")]
+    assert licenses("Licensed under CC BY-NC 4.0", names) == [("CC-BY-NC", "Licensed under CC BY-NC 4.0")]
+    both = licenses("Released under the MIT License or the Apache License, Version 2.0", names)
+    assert {name for name, _ in both} == {"MIT", "Apache-2.0"}
