@@ -22,16 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Notices by license. No notice lacks the words in braces, which tell its license from others.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the {Apache} License, Version {2}.0"],
-    "CC-BY-NC": ["Licensed under {CC BY-NC} 4.0"],
-    "GPL": ["This work is licensed under the {GNU General} Public License, version 3"],
-    "MIT": ["Released under the {MIT} License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"],
-    "all rights reserved": ["{All rights reserved}"],
-}
+from lodestar.llm.license_texts import common_templates
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -119,10 +110,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice: (id, license, start, end, coverage), places counted in characters.
 
+    ``templates`` has the wordings of each license, with the words in braces
+    that no notice of it lacks; without it, common licenses are looked for.
     Words are runs of letters and digits, in lower case. Texts that are null,
     empty or without a notice have no row.
     """
-    wanted = [parse_template(k, v) for k, all_of in (TEMPLATES if templates is None else templates).items() for v in all_of]
+    wanted = [parse_template(k, v) for k, all_of in (common_templates() if templates is None else templates).items() for v in all_of]
     wanted = [t for t in wanted if t.words]
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = to_arrow_type(source.schema["id"].dataType)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.llm import (
-    exact_dedup, language_id, license_scan, mixing, neighbours, packing, shingle_join, substring_dedup, token_counts, token_files,
+    exact_dedup, language_id, license_scan, license_texts, mixing, neighbours, packing, shingle_join, substring_dedup, token_counts,
+    token_files,
 )
 from lodestar.llm.tokens import encode, tokenizer_json
 
@@ -182,7 +183,7 @@ def test_license_notices(docs, empty):
 
 def licenses(text, templates=None):
     """(license, words of the notice) in the order of the text."""
-    wanted = [license_scan.parse_template(k, v) for k, all_of in (templates or license_scan.TEMPLATES).items() for v in all_of]
+    wanted = [license_scan.parse_template(k, v) for k, all_of in (templates or license_texts.common_templates()).items() for v in all_of]
     found = sorted(license_scan.find_notices(text, wanted, 0.8), key=lambda f: f[1])
     return [(name, text[start:end]) for name, start, end, _ in found]
 
@@ -195,3 +196,35 @@ def test_license_names_are_told_apart():
     assert licenses("Licensed under CC BY-NC 4.0", names) == [("CC-BY-NC", "Licensed under CC BY-NC 4.0")]
     both = licenses("Released under the MIT License or the Apache License, Version 2.0", names)
     assert {name for name, _ in both} == {"MIT", "Apache-2.0"}
+
+
+def test_common_licenses_are_known():
+    notices = {
+        "Released under the BSD License": "BSD", "Distributed under the BSD 3-Clause License": "BSD-3-Clause",
+        "Licensed under the Mozilla Public License 2.0": "MPL", "licensed under the GNU LGPL": "LGPL",
+        "released under the GNU Lesser General Public License, version 2.1": "LGPL", "Released under the ISC license": "ISC",
+        "licensed under the GNU Affero General Public License": "AGPL", "Released under the Unlicense": "Unlicense",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA", "Licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND",
+        "licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License": "CC-BY-NC",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL",
+    }
+    for notice, name in notices.items():
+        assert [found for found, _ in licenses(f"Some words before. {notice}. And others after.")] == [name], notice
+    header = """
+    # Licensed under the Apache License, Version 2.0 (the "License");
+    # you may not use this file except in compliance with the License.
+    # You may obtain a copy of the License at
+    #     https://www.apache.org/licenses/LICENSE-2.0
+    # Unless required by applicable law or agreed to in writing, software
+    # distributed under the License is distributed on an "AS IS" BASIS,
+    # WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+    # See the License for the specific language governing permissions and
+    # limitations under the License."""
+    (name, words), = licenses(header)
+    assert name == "Apache-2.0" and words.endswith("limitations under the License")
+    # Every wording is found whole, under its own license only.
+    for name, wordings in license_texts.common_templates().items():
+        for wording in wordings:
+            plain = wording.replace("{", "").replace("}", "")
+            found = licenses(f"Some words before. {plain} And others after.")
+            assert [f for f, _ in found] == [name] and len(found[0][1]) >= len(plain) - 3, (name, wording, found)
