@@ -5,8 +5,10 @@ both, the longest increasing run of anchors is kept, and the gaps between them
 are aligned in the same way. The share of the template's words that find their
 place is the coverage, so a notice with words changed, added or left out is
 still found. The words that name the license must all be there, and a place
-that fits several licenses goes to the one with the most words aligned. Only
-places around a template's longest words are aligned.
+that fits several licenses goes to the one with the most words aligned.
+
+Places to align are those around a few seed words, the rarest in the text of
+which every notice with enough coverage holds at least one.
 """
 
 from __future__ import annotations
@@ -31,6 +33,15 @@ class Template(NamedTuple):
     license: str
     words: list[str]
     names: frozenset[int]  # places of the words that no notice lacks
+    naming: frozenset[str]  # those words
+    places: dict[str, list[int]]
+
+
+def word_places(words: list[str]) -> dict[str, list[int]]:
+    places: dict[str, list[int]] = {}
+    for i, w in enumerate(words):
+        places.setdefault(w, []).append(i)
+    return places
 
 
 def parse_template(license: str, wording: str) -> Template:
@@ -40,7 +51,7 @@ def parse_template(license: str, wording: str) -> Template:
         if k % 2:
             names.update(range(len(words), len(words) + len(found)))
         words += found
-    return Template(license, words, frozenset(names))
+    return Template(license, words, frozenset(names), frozenset(words[j] for j in names), word_places(words))
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -77,28 +88,43 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def seed_words(template: Template, count: dict[str, int], min_coverage: float) -> list[str]:
+    """Words of which every notice in the text holds one, with as few places in the text as possible."""
+    if not template.naming <= count.keys():
+        return []
+    # A notice may lack this many words, so it holds one of any words that have more places in the template.
+    spare = int((1 - min_coverage) * len(template.words) + 1e-9)
+    spare -= sum(len(places) for w, places in template.places.items() if w not in count)
+    if spare < 0:
+        return []
+    rare = []
+    for w in sorted(template.places.keys() & count.keys(), key=lambda w: (count[w], w)):
+        rare.append(w)
+        spare -= len(template.places[w])
+        if spare < 0:
+            break
+    return min([rare, *([w] for w in sorted(template.naming))], key=lambda seeds: sum(count[w] for w in seeds))
+
+
 def find_notices(text: str, templates: list[Template], min_coverage: float) -> Iterator[tuple[str, int, int, float]]:
     """(license, first character, end character, coverage); no word names the license of two notices."""
     lower = text.lower()
-    words, found = None, []
+    words = _WORD.findall(lower)
+    count, places, found = Counter(words), None, []
     for template in templates:
-        size = len(template.words)
-        seeds = sorted(set(template.words), key=lambda w: (-len(w), w))[:2]
-        if not any(s in lower for s in seeds):
+        seeds = seed_words(template, count, min_coverage)
+        if not seeds:
             continue
-        if words is None:
-            spans = [m.span() for m in _WORD.finditer(lower)]
-            words = [lower[i:j] for i, j in spans]
-            places: dict[str, list[int]] = {}
-            for i, w in enumerate(words):
-                places.setdefault(w, []).append(i)
+        places = places or word_places(words)
+        size = len(template.words)
         slack = 2 + size // 4
-        for start in sorted({i - template.words.index(s) for s in seeds for i in places.get(s, ())}):
+        for start in sorted({i - j for w in seeds for i in places[w] for j in template.places[w]}):
             lo = max(0, start - slack)
-            pairs = align(words[lo:start + size + slack], template.words)
-            if pairs and len(pairs) >= min_coverage * size and template.names <= {j for _, j in pairs}:
+            pairs = align(words[lo:max(0, start + size + slack)], template.words)
+            if pairs and len(pairs) >= min_coverage * size - 1e-9 and template.names <= {j for _, j in pairs}:
                 found.append((-len(pairs), -len(pairs) / size, template.license, [lo + i for i, _ in pairs],
                               [lo + i for i, j in pairs if j in template.names or not template.names]))
+    spans = [m.span() for m in _WORD.finditer(lower)] if found else []
     taken: set[int] = set()
     for _, coverage, license, aligned, naming in sorted(found):
         if taken.isdisjoint(naming):

@@ -228,3 +228,12 @@ def test_common_licenses_are_known():
             plain = wording.replace("{", "").replace("}", "")
             found = licenses(f"Some words before. {plain} And others after.")
             assert [f for f, _ in found] == [name] and len(found[0][1]) >= len(plain) - 3, (name, wording, found)
+
+
+def test_notices_without_their_longest_words():
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "files, to deal in the Software without")
+    assert licenses(f"Some words before. {grant} end.") == [("MIT", grant)]
+    gnu = {"GPL": ["This work is licensed under the {GNU} General Public License, version 3"]}
+    notice = "This work is under the GNU Public License, version 3"
+    assert licenses(f"Some words before. {notice}.", gnu) == [("GPL", notice)]
