@@ -1,7 +1,7 @@
 """Nearest vectors by cosine: inverted lists scanned with adaptive dimension sampling.
 
 Vectors are dealt to the list of their nearest centre. A query probes the lists
-nearest to it; within a list, vectors lie rotated in blocks of columns. After
+nearest to it, and further ones while these hold too few vectors; within a list, vectors lie rotated in blocks of columns. After
 each block a hypothesis test compares the partial distance, scaled to all
 columns, with the distance still worth having, and most candidates are given
 up after the first columns. What survives is scored exactly in double precision
@@ -96,7 +96,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, recall: float = 0.98,
     Candidates are all rows but the query's own; ties go to the smaller id.
     Vectors that are null, zero, or hold a null or non-finite component take no
     part, nor do rows without an id and vectors of another length than most.
-    As many lists are probed as reach ``recall`` within the sample.
+    As many lists are probed as reach ``recall`` within the sample, and more
+    where these hold fewer than k others.
     """
     spark = vectors.sparkSession
     source = vectors.where(F.col(id_col).isNotNull()).select(
@@ -115,20 +116,38 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, recall: float = 0.98,
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(width, width)))[0]
     shared = spark.sparkContext.broadcast((centres, rotation))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The nearest list of each row, and for queries the lists to look into."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The list of each row."""
         for batch in batches:
             if not len(batch):
                 continue
             rows = batch.column("v").flatten().to_numpy().reshape(-1, width)
-            order = np.argsort(-(_unit(rows) @ shared.value[0].T), axis=1, kind="stable")[:, :probes].astype(np.int32)
-            lists = [o if a else o[:1] for o, a in zip(order, batch.column("asks").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["id", "v", "asks", "lists"])
+            own = (_unit(rows) @ shared.value[0].T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int32())], ["id", "v", "asks", "list"])
 
     path = new_work_path(spark, "lists")
-    source.mapInArrow(probe, "id long, v array<double>, asks boolean, lists array<int>").write.parquet(path)
-    rows = spark.read.parquet(path).select(F.col("lists")[0].alias("list"), "id", "v")
-    queries = spark.read.parquet(path).where("asks").select(F.explode("lists").alias("list"), "id", "v")
+    source.mapInArrow(place, "id long, v array<double>, asks boolean, list int").write.parquet(path)
+    placed = spark.read.parquet(path)
+    sizes = np.zeros(len(centres), np.int64)
+    for r in placed.groupBy("list").agg(F.count("*").alias("n")).collect():
+        sizes[r["list"]] = r["n"]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lists that each query looks into."""
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch.column("v").flatten().to_numpy().reshape(-1, width)
+            order = np.argsort(-(_unit(rows) @ shared.value[0].T), axis=1, kind="stable").astype(np.int32)
+            # The query itself may be among the vectors held, so k of them are not enough.
+            short = (np.cumsum(sizes[order], axis=1) <= k).sum(1)
+            lists = [o[:max(probes, n + 1)] for o, n in zip(order, short)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["id", "v", "lists"])
+
+    asked_path = new_work_path(spark, "probes")
+    placed.where("asks").select("id", "v").mapInArrow(probe, "id long, v array<double>, lists array<int>").write.parquet(asked_path)
+    rows = placed.select("list", "id", "v")
+    queries = spark.read.parquet(asked_path).select(F.explode("lists").alias("list"), "id", "v")
 
     # Each block of a list's rows meets each block of its queries.
     blocks = rows.groupBy("list").agg(F.ceil(F.count("*") / _BLOCK_ROWS).cast("int").alias("rows")).join(

@@ -151,6 +151,15 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.where("vec_id >= 900 and vec_id < 904"), "true").count() == 0
 
 
+def test_lone_vectors_find_neighbours_too(spark):
+    rng = np.random.default_rng(4)
+    tight, lone = rng.normal(size=(8, 24)), rng.normal(size=(10, 24))
+    rows = [(i, tight[i % 8].tolist()) for i in range(800)] + [(800 + i, v.tolist()) for i, v in enumerate(lone)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in neighbours.nearest(table, "vec_id >= 790").collect())
+    assert found == {i: 5 for i in range(790, 810)}
+
+
 def test_piece_counts_follow_greedy_matching(docs):
     rng = np.random.default_rng(3)
 
