@@ -1,19 +1,18 @@
-"""Passages that occur more than once, found by suffix trees built per prefix.
+"""Passages that occur more than once, found by sorting suffixes in groups.
 
 Every place of a text starts a suffix, and a run of ``length`` words that
-occurs twice is an inner node of the suffix tree at that depth. The tree is
-never built whole:
+occurs twice starts two suffixes that agree on as many words. The suffixes are
+never sorted all at once:
 
-* The first ``length`` words of a suffix hold one least short gram. The words up
-  to and with it are the suffix's prefix, of varying length; equal runs have
-  equal prefixes, so suffixes with different grams lie in different subtrees.
+* The first ``length`` words of a suffix hold one least short gram. Equal runs
+  have equal least grams, so only suffixes with the same one are compared.
 * Only grams that occur twice can lead to a repeat; the others, most of the
   text, are dropped by counting them.
 * Neighbouring suffixes with one gram travel together, each group as one short
   stretch of words. Equal stretches are counted before anything is gathered.
-* A task sorts the suffixes of as many subtrees as fit a fixed size, and splits
-  a larger subtree by its suffixes' first words. In sorted order, neighbours
-  that agree on ``length`` words lie under a deep inner node.
+* A task sorts the suffixes of as many groups as fit a fixed size, and splits
+  a larger group by its suffixes' first words. In sorted order, equal runs of
+  ``length`` words are neighbours.
 """
 
 from __future__ import annotations
@@ -68,7 +67,7 @@ def suffix_groups(words: np.ndarray, length: int, gram: int) -> tuple[np.ndarray
 def repeated_suffixes(codes: list[np.ndarray], counts: np.ndarray, length: int) -> list[np.ndarray]:
     """For each stretch of word codes, which of its suffixes start a run of words found elsewhere too.
 
-    The stretches are complete subtrees; ``counts`` tells how often each occurs.
+    The stretches are complete groups; ``counts`` tells how often each occurs.
     """
     size = np.array([len(c) - length + 1 for c in codes])
     begin = np.cumsum(size) - size
@@ -136,7 +135,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, (id_type, pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                 ["id", "first", "gram", "stretch", "codes"])
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def solve() -> pa.RecordBatch:
@@ -176,7 +175,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
     wanted = grams.join(twice, "gram", "left_semi").groupBy("id").agg(F.collect_set("gram").alias("grams"))
     found = source.join(wanted, "id").mapInArrow(stretches, f"id {kind}, first int, gram long, stretch binary, codes binary")
     distinct = found.groupBy("gram", "stretch", "codes").agg(F.count("*").alias("n"))
-    repeats = distinct.repartition("gram").sortWithinPartitions("gram").mapInArrow(subtrees, "stretch binary, spans array<int>")
+    repeats = distinct.repartition("gram").sortWithinPartitions("gram").mapInArrow(sort_groups, "stretch binary, spans array<int>")
     covered = found.select("id", "first", "stretch").join(repeats, "stretch").groupBy("id").agg(
         F.collect_list(F.transform("spans", lambda x: x + F.col("first"))).alias("spans"))
     return source.join(covered, "id", "left").mapInArrow(
