@@ -29,9 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts, once if it was delivered several times."""
+    key = ["doc_id", "_digest"]
+    copies = exact_dedup.exact_duplicates(docs).groupBy("doc_id", F.col("digest").alias("_digest")).agg(
+        F.max("kept").alias("stays"), F.count("*").alias("n")).where("n > 1 or not stays").checkpoint()
+    keyed = docs.withColumn("_digest", exact_dedup.sha256(exact_dedup.normalised(F.col("text"))))
+    kept = keyed.join(copies, key, "left_anti")
+    repeated = copies.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

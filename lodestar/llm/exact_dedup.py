@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,8 +65,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per document: its id, keep_id, group_size, kept, digest and keep_file.
 
     Of documents with equal normalised text the smallest id stays; null text
-    counts as empty. Rows without an id take no part; rows that repeat an id
-    are not told apart. Other columns are ignored. ``keep_file`` is empty for documents that came from no file.
+    counts as empty. Of rows that repeat both id and text one stays; different
+    texts under one id are different documents. Rows without an id take no part.
+    Other columns are ignored. ``keep_file`` is empty for documents that came from no file.
     """
     spark = docs.sparkSession
     docs = docs.where(F.col(id_col).isNotNull())
@@ -79,19 +80,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Full texts are compared as grouping keys: copies meet inside each task first.
     suspects = arrived.join(hits.select("digest"), "digest", "left_semi").select("id", "digest")
-    texts = (docs.select(F.col(id_col).alias("id"), text.alias("text")).join(suspects, "id")
+    texts = (docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"))
+             .join(suspects, ["id", "digest"], "left_semi")
              .groupBy("digest", "text").agg(F.min("id").alias("keep_id"), F.count("*").alias("n")))
     groups = texts.select("digest", "keep_id", "n", F.sha2(F.col("text").cast("binary"), 512).alias("check")).checkpoint()
     shared = groups.groupBy("digest").count().where("count > 1").select("digest").checkpoint()
     files = hits.select("digest", "keep_file")
-    result = arrived.join(groups.join(shared, "digest", "left_anti").select("digest", "keep_id", "n"), "digest", "left")
+    result = arrived.join(groups.join(shared, "digest", "left_anti").select("digest", "keep_id", "n"), "digest", "left").withColumn(
+        "check", F.lit(None).cast("string"))
     if not shared.isEmpty():
-        clashing = docs.select(F.col(id_col).alias("id"), digest(text).alias("digest"),
+        clashing = docs.select(F.col(id_col).alias("id"), digest(text).alias("digest"), F.input_file_name().alias("file"),
                                F.sha2(text.cast("binary"), 512).alias("check")).join(shared, "digest", "left_semi")
-        parted = clashing.join(groups, ["digest", "check"]).select("id", F.col("keep_id").alias("_keep"), F.col("n").alias("_n"))
-        result = (result.join(parted, "id", "left").withColumn("keep_id", F.coalesce("_keep", "keep_id"))
-                  .withColumn("n", F.coalesce("_n", "n")))
+        result = result.join(shared, "digest", "left_anti").unionByName(clashing.join(groups, ["digest", "check"]))
+    again = F.row_number().over(Window.partitionBy("id", "digest", "check").orderBy("file"))
     keep = F.coalesce("keep_id", "id")
-    return result.join(files, "digest", "left").select(
+    return result.withColumn("again", again).join(files, "digest", "left").select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("id")).alias("kept"), "digest", F.coalesce("keep_file", "file").alias("keep_file"))
+        ((keep == F.col("id")) & (F.col("again") == 1)).alias("kept"), "digest", F.coalesce("keep_file", "file").alias("keep_file"))

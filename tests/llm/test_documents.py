@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodestar.llm import (
     exact_dedup, language_id, license_scan, license_texts, mixing, neighbours, packing, shingle_join, substring_dedup, token_counts,
     token_files,
@@ -50,6 +51,17 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_rows_delivered_again(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "a  b"), (1, "c"), (2, "a b"), (3, "d"), (4, "c"), (None, "d")],
+                                 "doc_id long, text string").checkpoint()
+    for digest in (exact_dedup.sha256, lambda t: F.lit("same")):
+        found = Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(rows, digest=digest).collect())
+        assert found == {(1, 1, 4, True): 1, (1, 1, 4, False): 2, (2, 1, 4, False): 1, (1, 1, 2, True): 1, (4, 1, 2, False): 1,
+                         (3, 3, 1, True): 1}
+    left = Counter((r.doc_id, " ".join(r.text.split())) for r in corpus_pipeline.drop_exact_copies(spark, rows, "").collect())
+    assert left == {(1, "a b"): 1, (1, "c"): 1, (3, "d"): 1, (None, "d"): 1}
+
+
 def test_similar_documents(docs, empty):
     sets = {}
     for i, t in TEXTS.items():
