@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm import (
-    exact_dedup, language_id, license_scan, mixing, neighbours, packing, shingle_join, substring_dedup, token_counts, token_files,
+    exact_dedup, language_id, license_scan, mixing, neighbours, packing, shingle_join, source_audit, substring_dedup,
+    token_counts, token_files,
 )
 from lodestar.llm.tokens import tokenizer_json
 from lodestar.session import new_work_path, work_root
@@ -97,3 +98,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy word pieces of every document, by the vocabulary of the byte-level tokenizer."""
     return token_counts.count_pieces(documents(spark, folder), *token_counts.byte_level_pieces(tokenizer_json()))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source's use of words is from the other sources of its language, and its most typical terms."""
+    return source_audit.audit_sources(documents(spark, folder))
