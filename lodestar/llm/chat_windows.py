@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import work_root
+
 END = "</turn>\n"
 _LAST = 2**63 - 1
 _BLOCK = 4096  # turns whose sizes are summed up in one go
@@ -91,13 +93,14 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     role and text; rows without one come last; rows without an id are left out.
     A window exceeds ``budget`` only where one turn and the system turn do.
     """
+    work_root(turns.sparkSession)
     rows = turns.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("conv"), F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("at"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     head = F.concat(F.lit("### "), F.replace(escape(F.col("role")), F.lit(":"), F.lit("\\:")), F.lit(": "))
     written = rows.select("conv", "at", "role", head.alias("head"), escape(F.col("text")).alias("body"))
     sizes = written.groupBy("conv", "at").agg(
-        F.sum(tokens(F.concat("head", "body", F.lit(END)))).alias("tokens"), F.min(F.col("role") == "system").alias("system"))
+        F.sum(tokens(F.concat("head", "body", F.lit(END)))).alias("tokens"), F.min(F.col("role") == "system").alias("system")).checkpoint()
     placed = written.join(plan_windows(sizes, budget, history), ["conv", "at"]).select(
         "conv", "at", "role", "head", "body", F.inline("placed"))
     order = Window.partitionBy("conv", "window").orderBy("at", "role", "body").rowsBetween(Window.unboundedPreceding, 0)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 _SKIP = 1 << BUCKET_BITS  # bucket of positions that start no n-gram
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 19
 _LAST_LETTER = 0x40000  # no letters are assigned in later planes
 
 

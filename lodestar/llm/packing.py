@@ -26,17 +26,18 @@ _STEPS = 300
 _ROWS_PER_SHARE = 200_000
 
 
-def exact_patterns(present: np.ndarray, capacity: int) -> np.ndarray:
+def exact_patterns(present: np.ndarray, capacity: int, shortest: int = 128) -> np.ndarray:
     """Rows of three lengths (0: none) in falling order that add up to ``capacity``.
 
-    Only lengths that occur are used. Where three would make too many patterns
-    the shortest of the three lengths is taken from evenly spread ones.
+    Only lengths that occur are used. The least of the three is one of about
+    ``shortest`` lengths spread evenly over those that can be it; this bounds the
+    patterns to fit, not the pieces to pack, as what no pattern takes is packed best-fit.
     """
     has = np.zeros(capacity + 1, bool)
     has[present] = True
     found = []
     smallest = np.concatenate([[0], present[present <= capacity // 3]])
-    for c in smallest[:: max(1, len(smallest) // 128)]:
+    for c in smallest[:: max(1, len(smallest) // shortest)]:
         b = np.arange(max(c, 1), (capacity - c) // 2 + 1)
         b = b[has[b] & has[capacity - c - b]]
         found.append(np.stack([capacity - c - b, b, np.full_like(b, c)], 1))
@@ -110,18 +111,20 @@ def plan(histogram: np.ndarray) -> list[tuple[list[int], int]]:
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, piece, start, length, ids_crc32): each text's ids and the end id, cut at ``capacity``.
+    """(id, piece, start, length, ids_crc32): each text's ids and the end id, in pieces of ``capacity``.
 
-    A null or empty text has the end id alone. ``ids_crc32`` is the checksum of
-    the piece's ids as little-endian unsigned 32-bit integers.
+    The first piece of a longer text takes what is left over, so every later one
+    fills a sequence. A null or empty text has the end id alone. ``ids_crc32`` is
+    the checksum of the piece's ids as little-endian unsigned 32-bit integers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, ids in zip(batch.column(0).to_pylist(), encode(tokenizer, batch.column(1).to_pylist())):
                 data = np.append(ids, np.uint32(end_id)).astype("<u4")
-                for i, start in enumerate(range(0, len(data), capacity)):
-                    piece = data[start:start + capacity]
+                ends = range((len(data) - 1) % capacity + 1, len(data) + 1, capacity)
+                for i, (start, end) in enumerate(zip([0, *ends], ends)):
+                    piece = data[start:end]
                     rows.append((key, i, start, len(piece), zlib.crc32(piece)))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(

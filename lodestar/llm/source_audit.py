@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lodestar.session import new_work_path
 
 SHARE = 1_000_000_000
-_HELD_TERMS = 300_000  # counts that a task gathers before it hands them on
+_HELD_TERMS = 100_000  # counts that a task gathers before it hands them on
 
 # Letters A-Z are lowered, other bytes below 0x80 but a-z separate terms.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -37,14 +37,13 @@ def term_counts(docs: DataFrame, lang_col: str = "lang", source_col: str = "sour
     may come in several rows. Every (lang, source) that occurs has a row with a null term.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            keys = [(lang, source, term) for (lang, source), terms in held.items() for term in terms]
-            found = [(n, in_docs[group][term]) for group, terms in held.items() for term, n in terms.items()]
-            columns = [*zip(*keys)] or [[]] * 3, [*zip(*found)] or [[]] * 2
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0][0], pa.string()), pa.array(columns[0][1], pa.string()),
-                 pa.array(columns[0][2], pa.binary()).cast(pa.string()), *(pa.array(c, pa.int64()) for c in columns[1])],
-                ["lang", "source", "term", "n", "docs"])
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, source), terms in held.items():
+                n = len(terms)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, n), pa.repeat(source, n), pa.array(terms, pa.binary()).cast(pa.string()),
+                     pa.array(terms.values(), pa.int64()), pa.array(map(in_docs[lang, source].__getitem__, terms), pa.int64())],
+                    ["lang", "source", "term", "n", "docs"])
 
         held: dict[tuple, Counter] = defaultdict(Counter)
         in_docs: dict[tuple, Counter] = defaultdict(Counter)
@@ -57,10 +56,10 @@ def term_counts(docs: DataFrame, lang_col: str = "lang", source_col: str = "sour
                 held[group][None] += 1
                 in_docs[group].update(found.keys())
             if sum(map(len, held.values())) > _HELD_TERMS:
-                yield rows()
+                yield from rows()
                 held.clear()
                 in_docs.clear()
-        yield rows()
+        yield from rows()
 
     source = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in (
         (lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
@@ -153,8 +152,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, lang_col:
                                          ["lang", "a", "b", "value"])
 
     # Terms with the same counts everywhere are one row before they are put in order.
-    ordered = terms.groupBy("lang", "counts").agg(F.count("*").alias("alike")).repartitionByRange(
-        "lang", "counts").sortWithinPartitions("lang", "counts")
+    ordered = terms.groupBy("lang", "counts").agg(F.count("*").alias("alike")).sortWithinPartitions("lang", "counts")
     found = ordered.mapInArrow(compare, "lang string, a string, b string, value long")
     # Languages without kept terms have their pairs too.
     names = spark.createDataFrame([(lang, s) for lang, s in groups], "lang string, name string")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -65,6 +65,13 @@ def blocks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
+def stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of the bytes of each stretch ``data[start:end]``."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * _power_table(_STEP, len(data)), out=total[1:])
+    return mix((total[end] - total[start]) * _power_table(_STEP_BACK, len(data))[start])
+
+
 def word_hashes(raw: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the texts, and where each text's words begin and end.
 
@@ -77,9 +84,7 @@ def word_hashes(raw: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.n
     if len(data) and not gap[0]:
         edge = np.concatenate([[0], edge])
     start, end = edge[0::2], edge[1::2]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * _power_table(_STEP, len(data)), out=total[1:])
-    hashes = mix((total[end] - total[start]) * _power_table(_STEP_BACK, len(data))[start])
+    hashes = stretch_hashes(data, start, end, lower)
     bounds = np.cumsum([0, *(len(x) + 1 for x in raw)])
     return hashes, np.searchsorted(start, bounds)
 
