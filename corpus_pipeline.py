@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from lodestar.llm import exact_dedup, language_id, mixing, packing, shingle_join
 from lodestar.llm.jobs import documents, source_targets
 from lodestar.llm.tokens import tokenizer_json
+from lodestar.operators.joins import sized_broadcast
 from lodestar.session import new_work_path, work_root
 
 MIN_LANGUAGE_SCORE = 0.5
+BROADCAST_IDS = 2_000_000  # up to so many ids go to every task; more are joined by shuffling the texts
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose values in the columns of ``gone`` are in it."""
+    return docs.join(sized_broadcast(gone.checkpoint(), BROADCAST_IDS), gone.columns, "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     scored = language_id.predict(docs.select("doc_id", "text"), language_id.fit(docs))
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return docs.join(scored.where(~known).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scored.where(~known).select("doc_id")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +41,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     copies = exact_dedup.exact_duplicates(docs).groupBy("doc_id", F.col("digest").alias("_digest")).agg(
         F.max("kept").alias("stays"), F.count("*").alias("n")).where("n > 1 or not stays").checkpoint()
     keyed = docs.withColumn("_digest", exact_dedup.sha256(exact_dedup.normalised(F.col("text"))))
-    kept = keyed.join(copies, key, "left_anti")
+    kept = without(keyed, copies.select(key))
     repeated = copies.where("stays")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates(key))
@@ -44,7 +51,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group linked by similar shingles."""
     copies = shingle_join.similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
