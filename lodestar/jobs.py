@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import checks, course_mining, enrolment_analytics, matching, models, refresh, reports
+from lodestar.plans import checks, course_mining, enrolment_analytics, matching, models, refresh, reports, upkeep
 from lodestar.plans.ingest import IngestResult, ingest, ingest_all
 from lodestar.plans.warehouse import activity_dates as warehouse_activity_dates
 from lodestar.plans.warehouse import (
@@ -26,8 +26,19 @@ from lodestar.plans.warehouse import (
 )
 from lodestar.session import configure, new_work_path, work_root
 from lodestar.sources.raw import read_source, read_sources, read_table
-from lodestar.sources.tables import TableStore
-from lodestar.specs import DIM_STUDENT, STUDENTS, WAREHOUSE_TABLES, spec_for
+from lodestar.sources.tables import Warehouse
+from lodestar.specs import (
+    DIM_STUDENT,
+    ENROLMENTS,
+    FACT_ENROLMENTS,
+    OLTP_COURSES,
+    OLTP_STUDENTS,
+    PAYMENTS,
+    STUDENTS,
+    WAREHOUSE_TABLES,
+    spec_for,
+)
+from lodestar.streaming import change_feeds
 
 
 @dataclass
@@ -256,6 +267,22 @@ def refunds_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.refunds_per_course(_wh(spark, source_dir).accepted("payments"))
 
 
+def payment_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return matching.payment_revenue_reconciliation(w.accepted("enrolments"), w.accepted("payments"))
+
+
+def course_fee_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    fees = read_table(spark, source_dir, "course_fees")
+    return matching.course_fee_reconciliation(w.accepted("enrolments"), w.accepted("payments"), fees)
+
+
+def student_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return matching.student_lifetime_revenue(w.accepted("enrolments"), w.accepted("payments"), w.accepted("students"))
+
+
 # Enrolment analytics ----------------------------------------------------
 
 def enrolment_status_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,15 +394,24 @@ def dimension_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Stored warehouse -------------------------------------------------------
 
-def _fresh_store(spark: SparkSession, label: str) -> TableStore:
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """The catalog tables ``oltp.*`` and ``dw.*`` without rows, their data under the session's work folder."""
     configure(spark)
-    return TableStore(spark, new_work_path(spark, label))
+    return refresh.empty_warehouse(Warehouse(spark, new_work_path(spark, "warehouse")))
+
+
+def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse after one nightly load of the extracts."""
+    store = new_warehouse(spark)
+    refresh.NightlyLoad(store, read_sources(spark, source_dir)).run()
+    return store
 
 
 def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the two namespaces and eight tables; one row per table column."""
+    """Create the two namespaces and eight tables where absent; one row per table column."""
+    configure(spark)
     read_sources(spark, source_dir)  # raises unless the sources offer every column the tables need
-    store = _fresh_store(spark, "warehouse")
+    store = Warehouse(spark, new_work_path(spark, "warehouse"))
     refresh.create_warehouse_tables(store)
     rows = []
     for t in WAREHOUSE_TABLES:
@@ -387,27 +423,63 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_operational_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.operational_load(_fresh_store(spark, "warehouse"), read_sources(spark, source_dir))
+    return refresh.operational_load(new_warehouse(spark), read_sources(spark, source_dir))
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole nightly load into an empty warehouse; returns the stored fact."""
-    store = _fresh_store(spark, "warehouse")
-    return refresh.NightlyLoad(store, read_sources(spark, source_dir)).run()
+    return loaded_warehouse(spark, source_dir).read(FACT_ENROLMENTS)
 
 
 def dim_student_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the student dimension from students, then load students_next into it."""
-    store = _fresh_store(spark, "warehouse")
-    first = _wh(spark, source_dir).accepted("students")
-    store.create(DIM_STUDENT)
-    store.append(DIM_STUDENT, new_dim_student_rows(first))
+    store = new_warehouse(spark)
+    store.append(DIM_STUDENT, new_dim_student_rows(_wh(spark, source_dir).accepted("students")))
     nxt = _next_students(spark, source_dir).accepted
-    stored = store.read(DIM_STUDENT)
-    store.append(DIM_STUDENT, new_dim_student_rows(nxt, stored))
+    store.append(DIM_STUDENT, new_dim_student_rows(nxt, store.read(DIM_STUDENT)))
     return store.read(DIM_STUDENT)
 
 
+def truncate_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then empty the students, the courses and the fact with all that refers to them."""
+    store = loaded_warehouse(spark, source_dir)
+    return upkeep.truncate_tables(store, (OLTP_STUDENTS, OLTP_COURSES, FACT_ENROLMENTS))
+
+
+def backfill_late_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the operational tables, then append the next day's new students and the records that waited for them."""
+    store, raw = new_warehouse(spark), read_sources(spark, source_dir)
+    refresh.operational_load(store, raw)
+    return upkeep.backfill_late_students(store, read_source(spark, source_dir, "students_next", STUDENTS), raw)
+
+
+def student_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of the students' attributes over the two daily extracts."""
+    store = new_warehouse(spark)
+    extracts = (_wh(spark, source_dir).accepted("students"), _next_students(spark, source_dir).accepted)
+    store.create(upkeep.STUDENT_HISTORY)
+    store.empty(upkeep.STUDENT_HISTORY)
+    for number, accepted in enumerate(extracts, 1):
+        upkeep.extend_student_history(store, accepted, number)
+    return upkeep.student_history(store, len(extracts))
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.publish_reports(loaded_warehouse(spark, source_dir))
+
+
+def apply_change_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then follow the change feeds of enrolments and payments; returns the updated fact."""
+    store = new_warehouse(spark)
+    refresh.NightlyLoad(store, read_sources(spark, source_dir)).run(stop_after="dim_course")
+    feeds = change_feeds.ChangeFeeds(store, new_work_path(spark, "change-feeds"))
+    feeds.build_fact()
+    for spec, changes in ((ENROLMENTS, "enrolment_changes"), (PAYMENTS, "payment_changes")):
+        feeds.follow(spec, f"{source_dir.rstrip('/')}/{changes}*.parquet")
+    return feeds.settle().select("enrolment_id", "payment_id", "student_key", "course_key", "date_key", "payment_amount",
+                                 "enrolment_status", "semester")
+
+
 # Course mining ----------------------------------------------------------
 
 def approx_distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:

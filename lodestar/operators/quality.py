@@ -124,13 +124,15 @@ def _flags_from_conformed(c: ColumnSpec) -> tuple[Column | None, Column | None]:
     return (missing if c.required else None), bounds
 
 
-def annotate_row_rules(raw: DataFrame, spec: SourceSpec) -> DataFrame:
+def annotate_row_rules(raw: DataFrame, spec: SourceSpec, also: tuple[str, ...] = ()) -> DataFrame:
     """Add one ``c_<column>`` conformed value per source column and the row-rule masks.
 
+    Further columns named in ``also`` are kept.
+
     ``_nn_mask`` has a bit per required column (in table order) that is
     missing; ``_bd_mask`` a bit per bounded column that breaks its bound.
     """
-    conformed = raw.select(*[F.col(n) for n in spec.raw_names],
+    conformed = raw.select(*[F.col(n) for n in (*also, *spec.raw_names)],
                            *[conformed_value(c).alias(f"c_{c.name}") for c in spec.columns])
     flags = {c.name: _flags_from_conformed(c) for c in spec.columns}
     nn = mask([flags[n][0] for n in required_columns(spec)])

@@ -9,11 +9,11 @@ against that aggregate instead of materialising the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions import MONEY, MONEY_SUM
-from lodestar.operators.joins import range_left_join
+from lodestar.functions import MONEY, MONEY_SUM, is_missing, to_money
+from lodestar.operators.joins import range_left_join, sized_broadcast
 
 PAIR = ["student_id", "course_id"]
 
@@ -110,3 +110,71 @@ def refunds_per_course(payments: DataFrame) -> DataFrame:
             F.sum("amount").cast(MONEY_SUM).alias("refunded_amount"),
             F.countDistinct("student_id").alias("payers"))
     )
+
+
+# Sums and counts without listing the pairs --------------------------------
+
+def swept(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Enrolments and payments in one frame, each knowing what counts for it.
+
+    Per student and course, all rows are gone through once in date order,
+    enrolments before payments of the same day. ``n_enrolments`` of a payment is
+    how many enrolments it counts for; ``amount_paid`` of an enrolment is the sum
+    of the payments that count for it. Rows of the other kind have the id null.
+    """
+    rows = enrolments.select(
+        "enrolment_id", F.lit(None).cast("long").alias("payment_id"), *PAIR, F.col("enrolment_date").alias("day"),
+        F.lit(0).cast(MONEY).alias("amount"), "semester").unionByName(payments.select(
+            F.lit(None).cast("long").alias("enrolment_id"), "payment_id", *PAIR, F.col("payment_date").alias("day"), "amount",
+            F.lit(None).cast("string").alias("semester")))
+    order = Window.partitionBy(*PAIR).orderBy("day", F.col("payment_id").isNotNull())
+    return rows.withColumn("n_enrolments", F.count("enrolment_id").over(
+        order.rowsBetween(Window.unboundedPreceding, 0))).withColumn("amount_paid", F.sum("amount").over(
+            order.rowsBetween(0, Window.unboundedFollowing)).cast(MONEY_SUM))
+
+
+def payment_revenue_reconciliation(enrolments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per month of payment: money received, not booked, booked again, and booked in the fact."""
+    paid = swept(enrolments, payments).where(F.col("payment_id").isNotNull())
+    n = F.col("n_enrolments")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM)
+
+    return paid.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        total(F.col("amount")).alias("received"), total(F.when(n == 0, F.col("amount"))).alias("unbooked"),
+        total(F.when(n > 1, F.col("amount") * (n - 1))).alias("rebooked")).withColumn(
+        "booked", (F.col("received") - F.col("unbooked") + F.col("rebooked")).cast(MONEY_SUM))
+
+
+def course_fee_reconciliation(enrolments: DataFrame, payments: DataFrame, fees: DataFrame) -> DataFrame:
+    """Per enrolment, what was paid for it against the fee of its course.
+
+    ``fees`` has the columns course_id and fee, the fee as exported text; one
+    that is missing, no number or too large is no fee.
+    """
+    due = fees.select("course_id", F.when(~is_missing("fee"), to_money("fee")).alias("course_fee"))
+    difference = (F.col("amount_paid") - F.col("course_fee")).cast(MONEY_SUM)
+    state = (F.when(F.col("difference") < 0, "underpaid").when(F.col("difference") > 0, "overpaid")
+             .when(F.col("difference") == 0, "settled").otherwise("no_fee"))
+    return swept(enrolments, payments).where(F.col("enrolment_id").isNotNull()).join(
+        sized_broadcast(due), "course_id", "left").withColumn("difference", difference).select(
+        "enrolment_id", *PAIR, "semester", "course_fee", "amount_paid", "difference", state.alias("fee_state"))
+
+
+def student_lifetime_revenue(enrolments: DataFrame, payments: DataFrame, students: DataFrame) -> DataFrame:
+    """Per enrolled student: booked revenue and refunds, each payment as often as it is booked, and first and last semester."""
+    booked = F.col("amount") * F.col("n_enrolments")
+    held = F.when(F.col("enrolment_id").isNotNull(), F.struct("day", "semester"))
+
+    def total(wanted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(wanted & F.col("payment_id").isNotNull(), booked)), F.lit(0)).cast(MONEY_SUM)
+
+    sums = swept(enrolments, payments).groupBy("student_id").agg(
+        total(F.col("amount") > 0).alias("booked_revenue"), total(F.col("amount") < 0).alias("refunds"),
+        F.min(held).alias("first"), F.max(held).alias("last")).where(F.col("first").isNotNull())
+    names = students.select("student_id", F.concat("first_name", F.lit(" "), "last_name").alias("full_name"))
+    return sums.join(names, "student_id").select(
+        "student_id", "full_name", "booked_revenue", "refunds",
+        (F.col("booked_revenue") + F.col("refunds")).cast(MONEY_SUM).alias("net_paid"),
+        F.col("first.semester").alias("first_semester"), F.col("last.semester").alias("last_semester"))

@@ -12,9 +12,8 @@ Steps, in order:
 Every step reads what earlier steps stored, so the load can stop after any
 step (or in the middle of a write, which is never committed) and a second
 run finishes it: replaced tables are rewritten, and dimension appends find
-their rows already stored. A replace whose content equals the stored table
-is skipped, so rerunning on the same input changes no table, and the load
-time stamped on students and courses stays that of the first load.
+their rows already stored. Rerunning on the same input changes no row, and the
+load time stamped on students and courses stays that of the first load.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from lodestar.plans.ingest import IngestResult, ingest
 from lodestar.plans.warehouse import fact_rows, new_dim_course_rows, new_dim_date_rows, new_dim_student_rows, number_fact
 from lodestar.session import configure, work_root
 from lodestar.sources.raw import select_source_columns
-from lodestar.sources.tables import TableStore, fingerprint
+from lodestar.sources.tables import Warehouse, fingerprint
 from lodestar.specs import (
     DIM_COURSE,
     DIM_DATE,
@@ -53,37 +52,23 @@ LOAD_STATS = TableSpec("audit", "load_stats", (
 ))
 
 
-def create_warehouse_tables(store: TableStore) -> list[tuple[str, str, bool]]:
+def create_warehouse_tables(store: Warehouse) -> list[tuple[str, str, bool]]:
     """Create the namespaces and the eight tables where absent; existing ones are untouched."""
     return [(t.namespace, t.name, store.create(t)) for t in WAREHOUSE_TABLES]
 
 
-def replace_if_changed(store: TableStore, spec: TableSpec, df: DataFrame, ignore: tuple[str, ...] = ()) -> bool:
-    """Replace a table's content unless it already holds the same rows.
-
-    Only tables with columns in ``ignore`` (a load time, which differs on
-    every run) are compared: their new rows are written once, to an
-    uncommitted segment, and its fingerprint is checked against the stored
-    table, so the rows are not computed twice. Every other table is a
-    deterministic function of the input, so replacing it with a rerun's
-    rows leaves its content as it was, without reading it back.
-    Returns True when the table was replaced.
-    """
-    cols = [c for c in spec.names if c not in ignore]
-    seg = store.write_segment(spec, df)
-    if ignore and store.segments(spec):
-        new = store.spark.read.schema(store.schema(spec)).parquet(seg)
-        if fingerprint(new, cols) == fingerprint(store.read(spec), cols):
-            store.discard_segment(seg)
-            return False
-    store.replace_with_segment(spec, seg)
-    return True
+def empty_warehouse(store: Warehouse) -> Warehouse:
+    """Create the tables where absent and leave all of them without rows."""
+    for spec in WAREHOUSE_TABLES:
+        if not store.create(spec):
+            store.empty(spec)
+    return store
 
 
 class NightlyLoad:
     """One run of the load over the given raw extracts into ``store``."""
 
-    def __init__(self, store: TableStore, raw: dict[str, DataFrame], load_time: datetime | None = None):
+    def __init__(self, store: Warehouse, raw: dict[str, DataFrame], load_time: datetime | None = None):
         self.store = store
         self.spark: SparkSession = store.spark
         self.raw = raw
@@ -101,11 +86,14 @@ class NightlyLoad:
         unreadable source leaves the warehouse as it was. Children check their
         references against the parents' written keys, a narrow scan instead
         of recomputing the parents' validation. Per source, the accepted and the
-        rejected rows are written as segments while the per-key summary both
+        rejected rows are written while the per-key summary both
         need is kept in memory (spilling to disk). The counts come from the
         written rows and the raw row count.
         """
-        written, quarantine_segs, stats = {}, [], []
+        for spec in (QUARANTINE, LOAD_STATS):
+            self.store.create(spec)
+        written, stats = {}, []
+        rejected = self.store.new_folder(QUARANTINE)
         self.ingested = {}
         for name in LOAD_ORDER:
             spec, table = SOURCES[name], OLTP_TABLES[name]
@@ -114,32 +102,28 @@ class NightlyLoad:
             self.ingested[name] = res
             res.summary.persist()
             try:
-                loaded = self.store.write_segment(table, res.accepted)
-                rejected = self.store.write_segment(QUARANTINE, res.quarantine)
+                written[name] = self.store.write_aside(table, res.accepted)
+                res.quarantine.write.mode("append").parquet(rejected)
             finally:
                 res.summary.unpersist()
-            n_loaded = self.spark.read.parquet(loaded).count()
-            n_rejected = self.spark.read.parquet(rejected).count()
-            n_read = self.raw[name].count()
-            written[name] = loaded
-            quarantine_segs.append(rejected)
-            stats.append((name, n_read, n_loaded, n_read - n_loaded - n_rejected, n_rejected))
-        for name, loaded in written.items():
-            self._replace_segment_if_changed(
-                OLTP_TABLES[name], loaded, ("created_at",) if SOURCES[name].stamp_load_time else ())
-        self.store.replace_with_segments(QUARANTINE, quarantine_segs)
-        rows = self.spark.createDataFrame(stats, self.store.schema(LOAD_STATS))
-        self.store.overwrite(LOAD_STATS, rows.coalesce(1))
-
-    def _replace_segment_if_changed(self, spec: TableSpec, seg: str, ignore: tuple[str, ...]) -> None:
-        """Commit a written segment unless (ignoring ``ignore``) the stored table already holds its rows."""
-        if ignore and self.store.segments(spec):
-            cols = [c for c in spec.names if c not in ignore]
-            new = self.spark.read.schema(self.store.schema(spec)).parquet(seg)
-            if fingerprint(new, cols) == fingerprint(self.store.read(spec), cols):
-                self.store.discard_segment(seg)
+            stats.append((name, self.raw[name].count(), self.spark.read.parquet(written[name]).count()))
+        for name, folder in written.items():
+            self._point_if_changed(OLTP_TABLES[name], folder, SOURCES[name].stamp_load_time)
+        self.store.point_at(QUARANTINE, rejected)
+        n_rejected = self.store.read(QUARANTINE).groupBy("table_name").count()
+        counts = self.spark.createDataFrame(stats, "table_name string, rows_read long, rows_loaded long")
+        refused = F.coalesce("count", F.lit(0))
+        self.store.replace(LOAD_STATS, counts.join(n_rejected, "table_name", "left").select(
+            "table_name", "rows_read", "rows_loaded", (F.col("rows_read") - F.col("rows_loaded") - refused).alias("rows_collapsed"),
+            refused.alias("rows_rejected")).coalesce(1))
+
+    def _point_if_changed(self, spec: TableSpec, folder: str, stamped: bool) -> None:
+        """Take on written rows, unless they differ from the stored ones in the load time alone."""
+        if stamped:
+            cols = [c for c in spec.names if c != "created_at"]
+            if fingerprint(self.store.rows_in(spec, folder), cols) == fingerprint(self.store.read(spec), cols):
                 return
-        self.store.replace_with_segment(spec, seg)
+        self.store.point_at(spec, folder)
 
     def _oltp(self, name: str) -> DataFrame:
         return self.store.read(OLTP_TABLES[name])
@@ -158,18 +142,18 @@ class NightlyLoad:
         self._append_if_any(DIM_COURSE, new)
 
     def _append_if_any(self, spec: TableSpec, new: DataFrame) -> None:
-        """Append new rows; a rerun finds them stored and appends nothing."""
-        seg = self.store.write_segment(spec, new)
-        if self.spark.read.parquet(seg).limit(1).count() == 0:
-            self.store.discard_segment(seg)
-            return
-        self.store.commit_append(spec, seg)
+        """Add new rows; a rerun finds them stored and adds nothing.
+
+        The dimension is written anew with them, so that a stop never leaves some.
+        """
+        added = self.store.rows_in(spec, self.store.write_aside(spec, new))
+        if not added.isEmpty():
+            self.store.replace(spec, self.store.read(spec).unionByName(added))
 
     def fact(self) -> None:
         rows = fact_rows(self._oltp("enrolments"), self._oltp("payments"),
                          self.store.read(DIM_STUDENT), self.store.read(DIM_COURSE))
-        fact = number_fact(rows.checkpoint())
-        replace_if_changed(self.store, FACT_ENROLMENTS, fact)
+        self.store.replace(FACT_ENROLMENTS, number_fact(rows.checkpoint()))
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the steps in order (up to ``stop_after``); returns the stored fact."""
@@ -186,16 +170,17 @@ class NightlyLoad:
         return self.store.read(FACT_ENROLMENTS)
 
 
-def quarantine_table(store: TableStore) -> DataFrame:
+def quarantine_table(store: Warehouse) -> DataFrame:
     return store.read(QUARANTINE)
 
 
-def load_stats_table(store: TableStore) -> DataFrame:
+def load_stats_table(store: Warehouse) -> DataFrame:
     return store.read(LOAD_STATS)
 
 
-def operational_load(store: TableStore, raw: dict[str, DataFrame], load_time: datetime | None = None) -> DataFrame:
+def operational_load(store: Warehouse, raw: dict[str, DataFrame], load_time: datetime | None = None) -> DataFrame:
     """Validate the four extracts and replace the operational tables; returns the row counts."""
+    work_root(store.spark)
     load = NightlyLoad(store, raw, load_time)
     load.validate()
     create_warehouse_tables(store)
@@ -205,7 +190,7 @@ def operational_load(store: TableStore, raw: dict[str, DataFrame], load_time: da
         F.col("table_name").isin(*LOAD_ORDER))
 
 
-def stored_star(store: TableStore) -> dict[str, DataFrame]:
+def stored_star(store: Warehouse) -> dict[str, DataFrame]:
     """The stored fact and dimensions, for reports."""
     return {"fact": store.read(FACT_ENROLMENTS), "dim_date": store.read(DIM_DATE),
             "dim_student": store.read(DIM_STUDENT), "dim_course": store.read(DIM_COURSE)}

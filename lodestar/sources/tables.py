@@ -1,238 +1,124 @@
-"""Stored tables with atomic append and replace on plain Parquet.
-
-A table is a folder of Parquet segments plus a small numbered commit log.
-Each write goes to a new segment folder; only when Spark has finished it is
-a log entry written aside and renamed into place, naming the table's segments.
-A rename never replaces an entry: a writer that finds its version taken reads
-the newer entry and commits after it. Readers read the segments of the
-latest entry, so a write stopped half-way is never read back and a rerun
-simply writes again. Appends add a segment; replaces name a single new one.
-
-Each table is also exposed in the session catalog as a view
-``namespace.table`` over its committed segments.
-"""
+"""Stored tables: the warehouse's tables in the session catalog, and folders that streams write batch by batch."""
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.specs import TableSpec
 
-_LOG = "_log"
 
+class Warehouse:
+    """Parquet tables of the session catalog, with their data under one shared folder.
 
-class TableStore:
-    """Tables under one root folder (any Hadoop-compatible file system)."""
+    A load writes its rows to a new folder first and then points the table at
+    it, so a write stopped half-way is never read and readers that have begun
+    keep the folder they read. ``prefix`` is put before the namespaces, for
+    several warehouses in one catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.prefix = prefix
 
-    # -- file system -------------------------------------------------------
+    def name(self, spec: TableSpec) -> str:
+        return f"{self.prefix}{spec.qualified}"
 
-    def _fs(self, path: str):
-        return self._Path(path).getFileSystem(self._conf)
-
-    def table_dir(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.namespace}/{spec.name}"
-
-    def _log_dir(self, spec: TableSpec) -> str:
-        return f"{self.table_dir(spec)}/{_LOG}"
-
-    def _versions(self, spec: TableSpec, unfinished: bool = False) -> list[int]:
-        """Committed versions in order; an empty entry, left by a stopped writer, is none."""
-        d = self._log_dir(spec)
-        fs = self._fs(d)
-        p = self._Path(d)
-        if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if unfinished or s.getLen() > 0]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def _read_entry(self, spec: TableSpec, version: int) -> dict:
-        path = f"{self._log_dir(spec)}/{version:010d}.json"
-        stream = self._fs(path).open(self._Path(path))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads(text)
-
-    def _commit(self, spec: TableSpec, change: Callable[[list[str]], list[str]], tag: str | None = None,
-                register: bool = True) -> None:
-        """Make the table's segments what ``change`` returns for the current ones.
-
-        When another writer commits first, ``change`` is applied again to what
-        that writer left.
-        """
-        while True:
-            taken = self._versions(spec, unfinished=True)
-            segments = change(self.segments(spec))
-            if self._claim(spec, taken[-1] + 1 if taken else 0, {"segments": segments, "tag": tag}):
-                break
-        if register:
-            self._register(spec, segments)
-
-    def _claim(self, spec: TableSpec, version: int, entry: dict) -> bool:
-        """Put a finished entry in place; False if the version exists."""
-        final = self._Path(f"{self._log_dir(spec)}/{version:010d}.json")
-        aside = self._Path(f"{self._log_dir(spec)}/{uuid.uuid4().hex}.tmp")
-        out = self._fs(str(aside)).create(aside, False)
-        try:
-            out.write(bytearray(json.dumps(entry).encode("utf-8")))
-        finally:
-            out.close()
-        context = self.spark.sparkContext
-        hadoop = context._jvm.org.apache.hadoop.fs
-        files = hadoop.FileContext.getFileContext(final.getFileSystem(self._conf).getUri(), self._conf)
-        try:
-            files.rename(aside, final, context._gateway.new_array(hadoop.Options.Rename, 0))
-        except Py4JJavaError as error:
-            if "FileAlreadyExistsException" not in str(error.java_exception):
-                raise
-            files.delete(aside, False)
-            return False
-        return True
-
-    # -- catalog -----------------------------------------------------------
-
-    def schema(self, spec: TableSpec) -> T.StructType:
-        return T.StructType.fromDDL(spec.ddl())
-
-    def _register(self, spec: TableSpec, segments: list[str]) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.namespace}")
-        if segments:
-            cols = ", ".join(spec.names)
-            body = " UNION ALL ".join(f"SELECT {cols} FROM parquet.`{s}`" for s in segments)
-        else:
-            cols = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t, _ in spec.columns)
-            body = f"SELECT {cols} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified} AS {body}")
-
-    # -- table operations --------------------------------------------------
+    def new_folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.namespace}/{spec.name}/{uuid.uuid4().hex}"
 
     def exists(self, spec: TableSpec) -> bool:
-        return bool(self._versions(spec))
-
-    def segments(self, spec: TableSpec) -> list[str]:
-        v = self._versions(spec)
-        return self._read_entry(spec, v[-1])["segments"] if v else []
+        return self.spark.catalog.tableExists(self.name(spec))
 
     def create(self, spec: TableSpec) -> bool:
-        """Create an empty table where absent; True if it was created.
-
-        A catalog entry of that name stays as it is.
-        """
-        named = self.spark.catalog.tableExists(spec.qualified)
+        """Create an empty table where absent; True if it was created."""
+        namespace = f"{self.prefix}{spec.namespace}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/{spec.namespace}'")
         if self.exists(spec):
-            if not named:
-                self._register(spec, self.segments(spec))
             return False
-        self._commit(spec, lambda current: current, register=not named)
+        self.spark.sql(f"CREATE TABLE {self.name(spec)} ({spec.ddl()}) USING parquet LOCATION '{self._empty(spec)}'")
         return True
 
+    def _empty(self, spec: TableSpec) -> str:
+        return self.write_aside(spec, self.spark.createDataFrame([], spec.ddl()))
+
     def read(self, spec: TableSpec) -> DataFrame:
-        segs = self.segments(spec)
-        if not segs:
-            return self.spark.createDataFrame([], self.schema(spec))
-        return self.spark.read.schema(self.schema(spec)).parquet(*segs)
-
-    def write_segment(self, spec: TableSpec, df: DataFrame, tag: str | None = None) -> str:
-        """Write rows to an uncommitted segment folder and return its path.
-
-        A tagged segment has a fixed name, so writing the same tag again
-        (a retried batch) replaces an uncommitted earlier attempt.
-        """
-        if tag is None:
-            seg = f"{self.table_dir(spec)}/seg-{uuid.uuid4().hex}"
-            df.select(*spec.names).write.mode("error").parquet(seg)
-        else:
-            seg = f"{self.table_dir(spec)}/{tag}"
-            df.select(*spec.names).write.mode("overwrite").parquet(seg)
-        return seg
-
-    def latest_tag(self, spec: TableSpec) -> str | None:
-        v = self._versions(spec)
-        return self._read_entry(spec, v[-1]).get("tag") if v else None
-
-    def has_tag(self, spec: TableSpec, tag: str) -> bool:
-        """True when a write tagged ``tag`` is committed (appended or replaced)."""
-        v = self._versions(spec)
-        if not v:
-            return False
-        entry = self._read_entry(spec, v[-1])
-        return entry.get("tag") == tag or any(s.endswith("/" + tag) for s in entry["segments"])
-
-    def read_except(self, spec: TableSpec, tag: str) -> DataFrame:
-        """The committed rows without the segment written under ``tag``."""
-        segs = [s for s in self.segments(spec) if not s.endswith("/" + tag)]
-        if not segs:
-            return self.spark.createDataFrame([], self.schema(spec))
-        return self.spark.read.schema(self.schema(spec)).parquet(*segs)
-
-    def append_tagged(self, spec: TableSpec, df: DataFrame, tag: str) -> bool:
-        """Append once per tag: a retried write with a committed tag does nothing."""
-        if self.has_tag(spec, tag):
-            return False
-        seg = self.write_segment(spec, df, tag)
-        self.commit_append(spec, seg)
-        return True
+        return self.spark.table(self.name(spec))
 
-    def replace_tagged(self, spec: TableSpec, df: DataFrame, tag: str) -> bool:
-        """Replace once per tag (see ``append_tagged``)."""
-        if self.has_tag(spec, tag):
-            return False
-        seg = self.write_segment(spec, df, tag)
-        self._commit(spec, lambda _: [seg], tag)
-        return True
+    def folder(self, spec: TableSpec) -> str:
+        """Where the table's data lie now."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec)}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def write_aside(self, spec: TableSpec, df: DataFrame) -> str:
+        """Write rows to a new folder that no table reads yet."""
+        folder = self.new_folder(spec)
+        df.select(*spec.names).write.parquet(folder)
+        return folder
 
-    def discard_segment(self, seg: str) -> None:
-        """Remove a segment this process wrote and did not commit."""
-        self._fs(seg).delete(self._Path(seg), True)
+    def rows_in(self, spec: TableSpec, folder: str) -> DataFrame:
+        return self.spark.read.schema(spec.ddl()).parquet(folder)
 
-    def commit_append(self, spec: TableSpec, seg: str) -> None:
-        """Add a written segment to the table's committed segments."""
-        self._commit(spec, lambda current: [*current, seg])
+    def point_at(self, spec: TableSpec, folder: str) -> None:
+        """Make the table consist of what a folder holds."""
+        self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(spec))
 
-    def append(self, spec: TableSpec, df: DataFrame) -> str:
-        seg = self.write_segment(spec, df)
-        self.commit_append(spec, seg)
-        return seg
+    def replace(self, spec: TableSpec, df: DataFrame) -> None:
+        self.point_at(spec, self.write_aside(spec, df))
 
-    def new_segment_path(self, spec: TableSpec) -> str:
-        """A fresh folder name for rows that a caller writes itself."""
-        return f"{self.table_dir(spec)}/seg-{uuid.uuid4().hex}"
+    def append(self, spec: TableSpec, df: DataFrame) -> None:
+        df.select(*spec.names).write.insertInto(self.name(spec))
 
-    def path_exists(self, path: str) -> bool:
-        return bool(self._fs(path).exists(self._Path(path)))
+    def empty(self, spec: TableSpec) -> None:
+        """Leave the table without rows; its columns stay."""
+        self.point_at(spec, self._empty(spec))
 
-    def replace_with_segments(self, spec: TableSpec, segs: list[str]) -> None:
-        """Make the table consist of exactly the given written segments."""
-        self._commit(spec, lambda _: list(segs))
 
-    def truncate(self, spec: TableSpec) -> None:
-        """Empty the table (its schema and catalog entry stay)."""
-        self.replace_with_segments(spec, [])
+class BatchTables:
+    """Tables that streams write: one folder per micro-batch, under a shared root.
 
-    def replace_with_segment(self, spec: TableSpec, seg: str) -> None:
-        self.replace_with_segments(spec, [seg])
+    A batch that runs again after a stop overwrites its own folder, so every
+    batch counts once. ``feed`` keeps several writers of one table apart.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.namespace}/{spec.name}"
 
-    def overwrite(self, spec: TableSpec, df: DataFrame) -> str:
-        seg = self.write_segment(spec, df)
-        self.replace_with_segment(spec, seg)
-        return seg
+    def write(self, spec: TableSpec, df: DataFrame, batch: int, feed: str = "stream") -> None:
+        df.select(*spec.names).write.mode("overwrite").parquet(f"{self._folder(spec)}/feed={feed}/batch={batch}")
+
+    def _all(self, spec: TableSpec) -> DataFrame:
+        schema = T.StructType.fromDDL(f"{spec.ddl()}, feed string, batch long")
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder(spec))
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._folder(spec))
+
+    def read(self, spec: TableSpec, before: int | None = None, but_feed: str | None = None) -> DataFrame:
+        """All rows, or those of earlier batches than ``before`` or of other feeds than ``but_feed``."""
+        rows = self._all(spec)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        if but_feed is not None:
+            rows = rows.where(F.col("feed") != but_feed)
+        return rows.select(*spec.names)
+
+    def latest(self, spec: TableSpec, before: int | None = None) -> DataFrame:
+        """The rows of the last batch (before ``before``) that wrote any."""
+        rows = self._all(spec)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        last = rows.agg(F.max("batch")).first()[0]
+        return rows.where(F.col("batch") == F.lit(last)).select(*spec.names)
 
 
 def fingerprint(df: DataFrame, columns: list[str]) -> tuple[int, int]:

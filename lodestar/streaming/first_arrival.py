@@ -11,10 +11,10 @@ micro-batch goes through ``foreachBatch``:
   row that differs from the kept one in a compared column is quarantined as
   a ``conflict``, an exact resend is dropped silently.
 
-Every write is tagged with the batch id and happens at most once per tag,
-and each batch reads the kept rows without its own tag. So a batch replayed
-after a stop (for example after its output was written but before Spark
-recorded its progress) produces the same rows and writes nothing twice.
+Every batch writes folders of its own and reads the kept rows of earlier
+batches only. So a batch replayed after a stop (for example after its output
+was written but before Spark recorded its progress) produces the same rows and
+overwrites what it wrote.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.quality import BD, NN, annotate_row_rules
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import BatchTables
 from lodestar.specs import SourceSpec, TableSpec
 
 RAW_HASH = "_raw_hash"
@@ -45,31 +45,22 @@ def kept_table(spec: SourceSpec, name: str | None = None) -> TableSpec:
                      cols + (("ingested_at", "timestamp", True), (RAW_HASH, "bigint", True)))
 
 
-def batch_tag(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
-
-
 @dataclass
 class FirstArrival:
     """The ``foreachBatch`` function of a first-arrival ingest."""
 
-    store: TableStore
+    store: BatchTables
     spec: SourceSpec
     tie_break: list[Column] = field(default_factory=list)
     table_name: str | None = None
-    # Called with (new kept rows, tag) after they are stored; must be idempotent per tag.
-    on_new_rows: list[Callable[[DataFrame, str], None]] = field(default_factory=list)
+    # Called with (new kept rows, batch id) after they are stored; a batch may come again.
+    on_new_rows: list[Callable[[DataFrame, int], None]] = field(default_factory=list)
 
     @property
     def kept(self) -> TableSpec:
         return kept_table(self.spec)
 
-    def prepare(self) -> None:
-        self.store.create(self.kept)
-        self.store.create(STREAM_QUARANTINE)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
         spec, key = self.spec, self.spec.key
         ann = annotate_row_rules(batch, spec)
         rule = F.when(F.col(NN) != 0, "not_null").when(F.col(BD) != 0, "bounds")
@@ -84,7 +75,7 @@ class FirstArrival:
                 F.col("ingested_at"), F.col(RAW_HASH))
             order = Window.partitionBy(key).orderBy(F.col("ingested_at").asc_nulls_last(), *self.tie_break)
             first = passing.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
-            earlier = self.store.read_except(self.kept, tag).select(key, F.col(RAW_HASH).alias("_kept_hash"))
+            earlier = self.store.read(self.kept, before=batch_id).select(key, F.col(RAW_HASH).alias("_kept_hash"))
             new = first.join(earlier, key, "left_anti")
             kept_now = earlier.unionByName(new.select(key, F.col(RAW_HASH).alias("_kept_hash")))
             conflicts = (
@@ -95,25 +86,20 @@ class FirstArrival:
             quarantine = failed.unionByName(conflicts).select(
                 F.lit(self.table_name or spec.name).alias("table_name"), "source_key", "rule", "ingested_at")
             new.persist()
-            self.store.append_tagged(self.kept, new, tag)
-            self.store.append_tagged(STREAM_QUARANTINE, quarantine, f"{self.table_name or spec.name}-{tag}")
+            self.store.write(self.kept, new, batch_id)
+            self.store.write(STREAM_QUARANTINE, quarantine, batch_id, feed=self.table_name or spec.name)
             for listener in self.on_new_rows:
-                listener(new, tag)
+                listener(new, batch_id)
             new.unpersist()
         finally:
             ann.unpersist()
 
 
-def merge_counts(ts: TableStore, table: TableSpec, delta: DataFrame, keys: list[str], tag: str) -> None:
-    """Add a batch's counts to a running-totals table, once per batch tag.
+def merge_counts(store: BatchTables, table: TableSpec, delta: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Write the running totals after a batch: those before it plus the batch's counts.
 
-    The totals table is small (one row per group); each batch replaces it
-    with the previous totals plus the batch's counts.
+    The totals are small, one row per group.
     """
-    if ts.has_tag(table, tag):
-        return
-    prev = ts.read(table)
-    measures = [c for c in table.names if c not in keys]
-    both = prev.unionByName(delta.select(*table.names))
-    merged = both.groupBy(*keys).agg(*[F.sum(m).cast(t).alias(m) for m, t, _ in table.columns if m in measures])
-    ts.replace_tagged(table, merged.select(*table.names), tag)
+    measures = {m: t for m, t, _ in table.columns if m not in keys}
+    both = store.latest(table, before=batch_id).unionByName(delta.select(*table.names))
+    store.write(table, both.groupBy(*keys).agg(*[F.sum(m).cast(t).alias(m) for m, t in measures.items()]), batch_id)

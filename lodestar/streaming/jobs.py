@@ -1,7 +1,7 @@
 """Streaming jobs over enrolment and payment records landing as files.
 
 Each ``start_*`` function starts a Structured Streaming query over a landing
-folder and returns it; results go to tables of a ``TableStore`` (or to a
+folder and returns it; results go to tables of a ``BatchTables`` (or to a
 Parquet folder for the event-time aggregate) and are read with the matching
 ``*_result`` function. The checkpoint folder records progress; restarting a
 query with the same folders resumes where it stopped.
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.operators.quality import BD, NN, annotate_row_rules
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import BatchTables
 from lodestar.specs import ENROLMENTS, PAYMENTS, SourceSpec, TableSpec
 from lodestar.streaming.first_arrival import STREAM_QUARANTINE, FirstArrival, kept_table, merge_counts
 
@@ -37,11 +37,12 @@ def raw_schema(spec: SourceSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def arrival_stream(spark: SparkSession, landing: str, spec: SourceSpec, files_per_trigger: int | None = None):
-    """Parquet files landing under ``landing`` (one folder per delivery) as a stream."""
-    reader = spark.readStream.schema(raw_schema(spec))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+def arrival_stream(spark: SparkSession, landing: str, spec: SourceSpec, files_per_trigger: int = 1000) -> DataFrame:
+    """Parquet files landing under ``landing`` (one folder per delivery) as a stream.
+
+    A batch takes at most ``files_per_trigger`` files, also after a long pause.
+    """
+    reader = spark.readStream.schema(raw_schema(spec)).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(f"{landing.rstrip('/')}/*/*.parquet")
 
 
@@ -54,73 +55,67 @@ def _start(stream: DataFrame, fn, checkpoint: str, name: str, trigger: dict | No
 
 # Payments ---------------------------------------------------------------
 
-def payment_ingest(store: TableStore) -> FirstArrival:
+def payment_ingest(store: BatchTables) -> FirstArrival:
     """First passing row per payment_id; ties in arrival go to the smaller amount, then method."""
-    fa = FirstArrival(
+    return FirstArrival(
         store, PAYMENTS,
         tie_break=[F.col("amount").asc_nulls_last(), F.col("payment_method").asc_nulls_first()],
-        on_new_rows=[lambda new, tag: _arrival_days(store, new, tag)],
+        on_new_rows=[lambda new, batch_id: _arrival_days(store, new, batch_id)],
     )
-    fa.prepare()
-    store.create(ARRIVAL_DAYS)
-    return fa
 
 
-def _arrival_days(store: TableStore, new: DataFrame, tag: str) -> None:
+def _arrival_days(store: BatchTables, new: DataFrame, batch_id: int) -> None:
     """Payments and amount per UTC arrival day, added batch by batch."""
     day = F.window("ingested_at", "1 day")
     delta = new.groupBy(day.alias("w")).agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(22,2)").alias("amount")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "payments", "amount")
-    merge_counts(store, ARRIVAL_DAYS, delta, ["window_start", "window_end"], tag)
+    merge_counts(store, ARRIVAL_DAYS, delta, ["window_start", "window_end"], batch_id)
 
 
-def start_payment_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
+def start_payment_ingest(spark: SparkSession, landing: str, store: BatchTables, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     return _start(arrival_stream(spark, landing, PAYMENTS), payment_ingest(store), checkpoint,
                   "payment_ingest", trigger)
 
 
-def payments_result(store: TableStore) -> DataFrame:
+def payments_result(store: BatchTables) -> DataFrame:
     return store.read(kept_table(PAYMENTS)).drop("_raw_hash")
 
 
-def arrival_days_result(store: TableStore) -> DataFrame:
-    return store.read(ARRIVAL_DAYS)
+def arrival_days_result(store: BatchTables) -> DataFrame:
+    return store.latest(ARRIVAL_DAYS)
 
 
 # Enrolments -------------------------------------------------------------
 
-def enrolment_ingest(store: TableStore) -> FirstArrival:
+def enrolment_ingest(store: BatchTables) -> FirstArrival:
     """First passing row per enrolment_id; ties go to the smaller semester text."""
-    fa = FirstArrival(store, ENROLMENTS, tie_break=[F.col("semester").asc_nulls_last()],
-                      on_new_rows=[lambda new, tag: _semester_counts(store, new, tag)])
-    fa.prepare()
-    store.create(SEMESTER_COUNTS)
-    return fa
+    return FirstArrival(store, ENROLMENTS, tie_break=[F.col("semester").asc_nulls_last()],
+                        on_new_rows=[lambda new, batch_id: _semester_counts(store, new, batch_id)])
 
 
-def _semester_counts(store: TableStore, new: DataFrame, tag: str) -> None:
+def _semester_counts(store: BatchTables, new: DataFrame, batch_id: int) -> None:
     delta = new.groupBy("semester").agg(
         F.count(F.lit(1)).alias("enrolments"), F.count(F.when(F.col("status") == "WITHDRAWN", 1)).alias("withdrawn"))
-    merge_counts(store, SEMESTER_COUNTS, delta, ["semester"], tag)
+    merge_counts(store, SEMESTER_COUNTS, delta, ["semester"], batch_id)
 
 
-def start_enrolment_ingest(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
+def start_enrolment_ingest(spark: SparkSession, landing: str, store: BatchTables, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     return _start(arrival_stream(spark, landing, ENROLMENTS), enrolment_ingest(store), checkpoint,
                   "enrolment_ingest", trigger)
 
 
-def enrolments_result(store: TableStore) -> DataFrame:
+def enrolments_result(store: BatchTables) -> DataFrame:
     return store.read(kept_table(ENROLMENTS)).drop("_raw_hash")
 
 
-def semester_counts_result(store: TableStore) -> DataFrame:
-    return store.read(SEMESTER_COUNTS)
+def semester_counts_result(store: BatchTables) -> DataFrame:
+    return store.latest(SEMESTER_COUNTS)
 
 
-def quarantine_result(store: TableStore) -> DataFrame:
+def quarantine_result(store: BatchTables) -> DataFrame:
     return store.read(STREAM_QUARANTINE)
 
 

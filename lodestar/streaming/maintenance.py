@@ -13,20 +13,23 @@ consistent "before" state. The batch appends its new kept rows and the new
 
 joined on student and course with the payment dated on or after the
 enrolment. The fact is then enrolments left-joined to their matches, with
-0.00 for an enrolment without one. All writes are tagged with the batch id
-and happen once per tag.
+0.00 for an enrolment without one. Every batch writes folders of its own, so one
+that runs again writes nothing twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions import MONEY, date_key
+from lodestar.operators.joins import sized_broadcast
 from lodestar.plans.matching import PAIR, payment_matches
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import BatchTables
 from lodestar.specs import ENROLMENTS, PAYMENTS, TableSpec
-from lodestar.streaming.first_arrival import FirstArrival, batch_tag, kept_table
+from lodestar.streaming.first_arrival import FirstArrival, kept_table
 from lodestar.streaming.jobs import arrival_stream
 
 RESOLVED = TableSpec("stream", "resolved_enrolments", (
@@ -42,48 +45,43 @@ MATCHES = TableSpec("stream", "fact_matches", (
 
 
 class ParentResolver:
-    """Release enrolments once their student and course are accepted."""
+    """Release enrolments once their student and course are accepted.
+
+    Newly kept enrolments whose student is not known are held. An extract that
+    comes later releases those of its students; what it released is written
+    once under its name, and held are the rows that nothing has released.
+    """
 
-    def __init__(self, store: TableStore, courses: DataFrame):
+    def __init__(self, store: BatchTables, courses: DataFrame):
         self.store = store
         self.courses = courses.select("course_id")
         self.known: dict[str, DataFrame] = {}  # extract name -> accepted student ids, in arrival order
-        store.create(RESOLVED)
-        store.create(HELD)
-
-    def _resolve(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Append rows whose parents are known to the resolved table; return the rest."""
-        rows = rows.select("enrolment_id", "student_id", "course_id")
-        with_course = rows.join(self.courses, "course_id", "left_semi")
-        done = None
+
+    def _resolvable(self, rows: DataFrame) -> DataFrame:
+        """The rows whose parents are known, with the first extract that accepts the student."""
+        left = rows.select("enrolment_id", "student_id", "course_id").join(
+            sized_broadcast(self.courses), "course_id", "left_semi")
+        done = []
         for name, students in self.known.items():
-            hit = with_course.join(students, "student_id", "left_semi")
-            if done is not None:
-                hit = hit.join(done.select("enrolment_id"), "enrolment_id", "left_anti")
-            hit = hit.withColumn("resolved_by", F.lit(name))
-            done = hit if done is None else done.unionByName(hit)
-        if done is not None:
-            self.store.append_tagged(RESOLVED, done, tag)
-            return rows.join(done.select("enrolment_id"), "enrolment_id", "left_anti")
-        return rows
-
-    def on_new_enrolments(self, new: DataFrame, tag: str) -> None:
+            done.append(left.join(students, "student_id", "left_semi").withColumn("resolved_by", F.lit(name)))
+            left = left.join(students, "student_id", "left_anti")
+        return reduce(DataFrame.unionByName, done, left.withColumn("resolved_by", F.lit("")).where("false"))
+
+    def on_new_enrolments(self, new: DataFrame, batch_id: int) -> None:
         """Listener for the enrolment ingest: resolve or hold each newly kept enrolment."""
-        held = self._resolve(new, f"enrolments-{tag}")
-        self.store.append_tagged(HELD, held, f"held-{tag}")
+        done = self._resolvable(new)
+        self.store.write(RESOLVED, done, batch_id)
+        self.store.write(HELD, new.join(done.select("enrolment_id"), "enrolment_id", "left_anti"), batch_id)
 
     def students_arrived(self, name: str, accepted_students: DataFrame) -> None:
         """A students extract was accepted: release the held enrolments it resolves."""
-        self.known[name] = accepted_students.select("student_id")
-        tag = f"extract-{name}"
-        if self.store.has_tag(RESOLVED, tag):
-            return
-        held = self.store.read(HELD)
-        still = self._resolve(held, tag)
-        self.store.replace_tagged(HELD, still, f"held-{tag}")
+        self.known[name] = accepted_students.select("student_id").checkpoint()
+        released = self.store.read(RESOLVED, but_feed=name)
+        held = self.store.read(HELD).join(released, "enrolment_id", "left_anti")
+        self.store.write(RESOLVED, self._resolvable(held).checkpoint(), 0, feed=name)
 
 
-def resolved_result(store: TableStore) -> DataFrame:
+def resolved_result(store: BatchTables) -> DataFrame:
     return store.read(RESOLVED)
 
 
@@ -102,26 +100,21 @@ def _combined_stream(spark: SparkSession, enrolment_landing: str, payment_landin
 class FactMaintenance:
     """``foreachBatch`` function keeping kept rows and fact matches current."""
 
-    def __init__(self, store: TableStore, students: DataFrame, courses: DataFrame):
+    def __init__(self, store: BatchTables, students: DataFrame, courses: DataFrame):
         self.store = store
-        self.students = students.select("student_id")
-        self.courses = courses.select("course_id")
+        self.students = students.select("student_id").checkpoint()  # read by every batch
+        self.courses = sized_broadcast(courses.select("course_id").checkpoint())
         self.enrol = FirstArrival(store, ENROLMENTS, tie_break=[F.col("semester").asc_nulls_last()])
         self.pay = FirstArrival(store, PAYMENTS, tie_break=[F.col("amount").asc_nulls_last(),
                                                              F.col("payment_method").asc_nulls_first()])
-        self.enrol.prepare()
-        self.pay.prepare()
-        store.create(MATCHES)
 
     def _with_parents(self, df: DataFrame) -> DataFrame:
-        return df.join(self.students, "student_id", "left_semi").join(F.broadcast(self.courses), "course_id",
-                                                                        "left_semi")
+        return df.join(self.students, "student_id", "left_semi").join(self.courses, "course_id", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
         e_kept, p_kept = kept_table(ENROLMENTS), kept_table(PAYMENTS)
-        e_old = self._with_parents(self.store.read_except(e_kept, tag))
-        p_old = self._with_parents(self.store.read_except(p_kept, tag))
+        e_old = self._with_parents(self.store.read(e_kept, before=batch_id))
+        p_old = self._with_parents(self.store.read(p_kept, before=batch_id))
         batch.persist()
         try:
             eb = batch.where("kind = 'e'").select(
@@ -139,21 +132,21 @@ class FactMaintenance:
         e_new = e_all.join(e_old.select("enrolment_id"), "enrolment_id", "left_anti")
         p_new = p_all.join(p_old.select("payment_id"), "payment_id", "left_anti")
         delta = payment_matches(e_all, p_new).unionByName(payment_matches(e_new, p_old))
-        self.store.append_tagged(MATCHES, delta.select("enrolment_id", "payment_id", "amount"), tag)
+        self.store.write(MATCHES, delta, batch_id)
 
 
-def start_fact_maintenance(spark: SparkSession, enrolment_landing: str, payment_landing: str, store: TableStore,
+def start_fact_maintenance(spark: SparkSession, enrolment_landing: str, payment_landing: str, store: BatchTables,
                            students: DataFrame, courses: DataFrame, checkpoint: str):
     fn = FactMaintenance(store, students, courses)
     return (_combined_stream(spark, enrolment_landing, payment_landing).writeStream.foreachBatch(fn)
             .option("checkpointLocation", checkpoint).queryName("fact_maintenance").start())
 
 
-def maintained_fact(store: TableStore, students: DataFrame, courses: DataFrame) -> DataFrame:
+def maintained_fact(store: BatchTables, students: DataFrame, courses: DataFrame) -> DataFrame:
     """The live fact: one row per enrolment and counting payment, or one 0.00 row."""
     e = (store.read(kept_table(ENROLMENTS))
          .join(students.select("student_id"), "student_id", "left_semi")
-         .join(F.broadcast(courses.select("course_id")), "course_id", "left_semi"))
+         .join(sized_broadcast(courses.select("course_id")), "course_id", "left_semi"))
     m = store.read(MATCHES)
     return e.join(m, "enrolment_id", "left").select(
         "enrolment_id", "payment_id", *PAIR, date_key("enrolment_date").cast("int").alias("date_key"),

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("students", "students_next", "courses", "enrolments", "payments")
+SOURCE_TABLES = ("students", "students_next", "courses", "course_fees", "enrolments", "payments", "enrolment_changes",
+                 "payment_changes")
 
 
 def _norm(v):

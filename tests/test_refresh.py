@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -12,10 +10,16 @@ import pytest
 import edge_fixture
 from lodestar.plans.refresh import STEPS, NightlyLoad
 from lodestar.sources.raw import MissingColumnError, read_sources
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import Warehouse
 from lodestar.specs import DIM_COURSE, DIM_DATE, DIM_STUDENT, FACT_ENROLMENTS, OLTP_STUDENTS, WAREHOUSE_TABLES
 
 
+def new_warehouse(spark, tmp_path):
+    """A warehouse of its own in the shared catalog."""
+    name = uuid.uuid4().hex
+    return Warehouse(spark, str(tmp_path / name), prefix=f"t{name}_")
+
+
 def load(spark, store, data, folder):
     src = edge_fixture.write(spark, folder, data)
     return NightlyLoad(store, read_sources(spark, src)).run()
@@ -27,19 +31,19 @@ def snapshot(store, spec):
 
 
 def test_rerun_changes_nothing(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+    store = new_warehouse(spark, tmp_path)
     load(spark, store, edge_fixture.tables(), str(tmp_path / "in1"))
     before = {s.name: snapshot(store, s) for s in (DIM_DATE, DIM_STUDENT, DIM_COURSE, FACT_ENROLMENTS)}
     created = store.read(OLTP_STUDENTS).select("created_at").distinct().collect()
-    versions = {s.name: store.segments(s) for s in (DIM_DATE, DIM_STUDENT, DIM_COURSE, OLTP_STUDENTS)}
+    folders = {s.name: store.folder(s) for s in (DIM_DATE, DIM_STUDENT, DIM_COURSE, OLTP_STUDENTS)}
     load(spark, store, edge_fixture.tables(), str(tmp_path / "in2"))
     assert {s.name: snapshot(store, s) for s in (DIM_DATE, DIM_STUDENT, DIM_COURSE, FACT_ENROLMENTS)} == before
     assert store.read(OLTP_STUDENTS).select("created_at").distinct().collect() == created
-    assert {s.name: store.segments(s) for s in (DIM_DATE, DIM_STUDENT, DIM_COURSE, OLTP_STUDENTS)} == versions
+    assert {s.name: store.folder(s) for s in (DIM_DATE, DIM_STUDENT, DIM_COURSE, OLTP_STUDENTS)} == folders
 
 
 def test_dimensions_keep_first_values_and_keys(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+    store = new_warehouse(spark, tmp_path)
     load(spark, store, edge_fixture.tables(), str(tmp_path / "in1"))
     students = [s for s in edge_fixture.STUDENTS if s[0] != 4]
     students[0] = (1, "Ada", "Okoro", "2001-04-09", "F", "Ghana")
@@ -52,7 +56,7 @@ def test_dimensions_keep_first_values_and_keys(spark, tmp_path):
 
 
 def test_fact_renumbered_after_removal(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+    store = new_warehouse(spark, tmp_path)
     load(spark, store, edge_fixture.tables(), str(tmp_path / "in1"))
     enrol = [e + (edge_fixture.ARRIVED,) for e in edge_fixture.ENROLMENTS if e[0] != 1]
     fact = load(spark, store, edge_fixture.tables(enrolments=enrol), str(tmp_path / "in2")).collect()
@@ -61,52 +65,51 @@ def test_fact_renumbered_after_removal(spark, tmp_path):
 
 
 def test_missing_column_changes_nothing(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+    store = new_warehouse(spark, tmp_path)
     load(spark, store, edge_fixture.tables(), str(tmp_path / "in1"))
-    before = {s.name: store.segments(s) for s in (OLTP_STUDENTS, DIM_STUDENT, FACT_ENROLMENTS)}
+    before = {s.name: store.folder(s) for s in (OLTP_STUDENTS, DIM_STUDENT, FACT_ENROLMENTS)}
     src = edge_fixture.write(spark, str(tmp_path / "in2"))
     raw = read_sources(spark, src)
     raw["payments"] = raw["payments"].drop("amount")
     with pytest.raises(MissingColumnError):
         NightlyLoad(store, raw).run()
-    assert {s.name: store.segments(s) for s in (OLTP_STUDENTS, DIM_STUDENT, FACT_ENROLMENTS)} == before
+    assert {s.name: store.folder(s) for s in (OLTP_STUDENTS, DIM_STUDENT, FACT_ENROLMENTS)} == before
 
 
 @pytest.mark.parametrize("stop_after", STEPS[1:-1])
 def test_restart_after_any_step_equals_one_run(spark, tmp_path, stop_after):
     src = edge_fixture.write(spark, str(tmp_path / "in"))
-    once = TableStore(spark, str(tmp_path / "once"))
+    once = new_warehouse(spark, tmp_path)
     NightlyLoad(once, read_sources(spark, src)).run()
-    twice = TableStore(spark, str(tmp_path / "twice"))
+    twice = new_warehouse(spark, tmp_path)
     NightlyLoad(twice, read_sources(spark, src)).run(stop_after=stop_after)
-    # A write stopped half-way leaves an uncommitted segment behind; it must never be read.
-    half = twice.write_segment(DIM_STUDENT, twice.read(DIM_STUDENT).limit(1))
-    assert os.path.isdir(half)
+    # A write stopped half-way leaves a folder that no table points at; it must never be read.
+    half = twice.write_aside(DIM_STUDENT, spark.createDataFrame([(77, 77, "made up", None, None)], DIM_STUDENT.ddl()))
+    assert twice.rows_in(DIM_STUDENT, half).count() == 1
     NightlyLoad(twice, read_sources(spark, src)).run()
     for spec in (DIM_DATE, DIM_STUDENT, DIM_COURSE, FACT_ENROLMENTS):
         assert snapshot(twice, spec) == snapshot(once, spec)
 
 
 def test_an_unreadable_source_changes_no_table(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
+    store = new_warehouse(spark, tmp_path)
     load(spark, store, edge_fixture.tables(), str(tmp_path / "in1"))
-    before = {s.name: store.segments(s) for s in WAREHOUSE_TABLES}
+    before = {s.name: store.folder(s) for s in WAREHOUSE_TABLES}
     src = edge_fixture.write(spark, str(tmp_path / "in2"), edge_fixture.tables())
     raw = read_sources(spark, src)
     for part in (tmp_path / "in2").glob("**/payments.parquet/*.parquet"):
         part.write_bytes(b"damaged on purpose by this test")
     with pytest.raises(Exception):
         NightlyLoad(store, raw).run()
-    assert {s.name: store.segments(s) for s in WAREHOUSE_TABLES} == before
-
-
-def test_commits_survive_a_stopped_writer_and_a_second_one(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "wh"))
-    rows = spark.createDataFrame([(20240101, dt.date(2024, 1, 1), 1, 1, 2024, "Jan", 1)], store.schema(DIM_DATE))
-    store.append(DIM_DATE, rows)
-    # What a writer leaves that stopped between creating its entry and filling it.
-    (tmp_path / "wh" / DIM_DATE.namespace / DIM_DATE.name / "_log" / "0000000001.json").touch()
-    assert store.read(DIM_DATE).count() == 1
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda _: store.append(DIM_DATE, rows), range(8)))
-    assert store.read(DIM_DATE).count() == 9
+    assert {s.name: store.folder(s) for s in WAREHOUSE_TABLES} == before
+
+
+def test_tables_are_catalog_tables_that_users_can_write(spark, tmp_path):
+    store = new_warehouse(spark, tmp_path)
+    assert store.create(DIM_DATE) and not store.create(DIM_DATE)
+    assert {t.name: t.tableType for t in spark.catalog.listTables(f"{store.prefix}dw")} == {"dim_date": "EXTERNAL"}
+    spark.sql(f"INSERT INTO {store.name(DIM_DATE)} VALUES (20240101, DATE '2024-01-01', 1, 1, 2024, 'Jan', 1)")
+    held = store.read(DIM_DATE)
+    store.empty(DIM_DATE)
+    assert store.read(DIM_DATE).count() == 0 and store.read(DIM_DATE).columns == DIM_DATE.names
+    assert held.count() == 1  # a reader that has begun keeps the rows it read

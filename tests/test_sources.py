@@ -33,6 +33,18 @@ def test_csv_binds_by_header_and_keeps_text(spark, tmp_path):
     ]
 
 
+def test_csv_files_of_one_source_may_differ_in_column_order(spark, tmp_path):
+    folder = _write(str(tmp_path), "courses", "course_id,course_code,course_name,department,credit_points,level\n1,A,Alpha,D,3,L\n")
+    with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write("course_id,course_name,course_code,level,extra,credit_points,department\n2,Beta,B,L,x,6,D\n")
+    rows = read_csv_source(spark, folder, COURSES).orderBy("course_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "A", "Alpha", "D", 3, "L"), (2, "B", "Beta", "D", 6, "L")]
+    with open(os.path.join(folder, "part-2.csv"), "w", encoding="utf-8") as fh:
+        fh.write("course_id,course_name,level,credit_points,department\n2,Beta,L,6,D\n")
+    with pytest.raises(MissingColumnError):
+        read_csv_source(spark, folder, COURSES)
+
+
 def test_csv_missing_column_or_bad_row_stops(spark, tmp_path):
     with pytest.raises(MissingColumnError):
         read_csv_source(spark, _write(str(tmp_path), "a", "course_id,course_code\n1,X\n"), COURSES)

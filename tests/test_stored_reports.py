@@ -10,14 +10,14 @@ from lodestar import jobs
 from lodestar.plans import reports
 from lodestar.plans.refresh import NightlyLoad, create_warehouse_tables, stored_star
 from lodestar.sources.raw import read_sources
-from lodestar.sources.tables import TableStore
+from lodestar.sources.tables import Warehouse
 from lodestar.specs import DIM_STUDENT, WAREHOUSE_TABLES
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     src = edge_fixture.write(spark, str(tmp_path_factory.mktemp("src")))
-    store = TableStore(spark, str(tmp_path_factory.mktemp("wh")))
+    store = Warehouse(spark, str(tmp_path_factory.mktemp("wh")), prefix="reports_")
     NightlyLoad(store, read_sources(spark, src)).run()
     return src, store
 
@@ -37,4 +37,4 @@ def test_create_tables_twice_keeps_data(spark, loaded):
     created = create_warehouse_tables(store)
     assert [c for _, _, c in created] == [False] * len(WAREHOUSE_TABLES)
     assert sorted(tuple(r) for r in store.read(DIM_STUDENT).collect()) == before
-    assert spark.table("dw.dim_student").count() == len(before)
+    assert spark.table("reports_dw.dim_student").count() == len(before)
