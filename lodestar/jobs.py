@@ -28,14 +28,18 @@ from lodestar.session import configure, new_work_path, work_root
 from lodestar.sources.raw import read_source, read_sources, read_table
 from lodestar.sources.tables import Warehouse
 from lodestar.specs import (
+    DIM_COURSE,
+    DIM_DATE,
     DIM_STUDENT,
     ENROLMENTS,
     FACT_ENROLMENTS,
     OLTP_COURSES,
     OLTP_STUDENTS,
+    OLTP_TABLES,
     PAYMENTS,
     STUDENTS,
     WAREHOUSE_TABLES,
+    TableSpec,
     spec_for,
 )
 from lodestar.streaming import change_feeds
@@ -101,40 +105,55 @@ def _wh(spark: SparkSession, source_dir: str) -> FreshWarehouse:
     return FreshWarehouse(spark, source_dir)
 
 
+def _replaced(spark: SparkSession, table: TableSpec, rows: DataFrame) -> DataFrame:
+    """Make the rows the whole content of a catalog table and read it back."""
+    store = Warehouse(spark, new_work_path(spark, "warehouse"))
+    store.create(table)
+    store.replace(table, rows)
+    return store.read(table)
+
+
 # Operational tables -------------------------------------------------------
 
+def _ingest(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Store a source's accepted rows in ``oltp`` and its rejected ones in ``audit.quarantine``."""
+    found = _wh(spark, source_dir).ingested[name]
+    _replaced(spark, refresh.QUARANTINE, found.quarantine)
+    return _replaced(spark, OLTP_TABLES[name], found.accepted)
+
+
 def ingest_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).accepted("students")
+    return _ingest(spark, source_dir, "students")
 
 
 def ingest_courses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).accepted("courses")
+    return _ingest(spark, source_dir, "courses")
 
 
 def ingest_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).accepted("enrolments")
+    return _ingest(spark, source_dir, "enrolments")
 
 
 def ingest_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).accepted("payments")
+    return _ingest(spark, source_dir, "payments")
 
 
-# Warehouse builds ---------------------------------------------------------
+# Warehouse builds: the dimensions begin empty, so all their keys are new --------
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_date
+    return _replaced(spark, DIM_DATE, _wh(spark, source_dir).dim_date)
 
 
 def build_dim_student(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_student
+    return _replaced(spark, DIM_STUDENT, _wh(spark, source_dir).dim_student)
 
 
 def build_dim_course(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_course
+    return _replaced(spark, DIM_COURSE, _wh(spark, source_dir).dim_course)
 
 
 def build_fact_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).fact
+    return _replaced(spark, FACT_ENROLMENTS, _wh(spark, source_dir).fact)
 
 
 # Reports ----------------------------------------------------------------
@@ -364,7 +383,7 @@ def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.quarantine_rows(_wh(spark, source_dir).ingested)
+    return _replaced(spark, refresh.QUARANTINE, checks.quarantine_rows(_wh(spark, source_dir).ingested))
 
 
 def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from lodestar.operators.quality import (
     annotate_row_rules,
     bounded_columns,
     explode_mask,
+    has_bit,
     reference_columns,
     required_columns,
 )
@@ -114,22 +115,16 @@ def validate_sources(ingested: dict[str, IngestResult]) -> DataFrame:
     """
     out = []
     for name, res in ingested.items():
-        spec, ann = res.spec, res.annotated
-        parts = [
-            explode_mask(ann, NN, required_columns(spec)).withColumn("rule", F.lit("not_null")),
-            explode_mask(ann, BD, bounded_columns(spec)).withColumn("rule", F.lit("bounds")),
-            ann.where("_conflict").select(
-                F.lit(spec.key).alias("column_name"), F.col(spec.key).cast("string").alias("bad_value"),
-                F.lit("unique").alias("rule")),
-        ]
-        for col in spec.also_unique:
-            parts.append(ann.where(f"_shared_{col}").select(
-                F.lit(col).alias("column_name"), F.col(col).cast("string").alias("bad_value"),
-                F.lit("unique").alias("rule")))
-        if spec.parents:
-            parts.append(explode_mask(ann.where(F.col("_rule") == "foreign_key"), FK, reference_columns(spec))
-                         .withColumn("rule", F.lit("foreign_key")))
-        out.append(_union(parts).groupBy("rule", "column_name", "bad_value").count().select(
+        spec = res.spec
+        broken = [(has_bit(NN, i), "not_null", c) for i, c in enumerate(required_columns(spec))]
+        broken += [(has_bit(BD, i), "bounds", c) for i, c in enumerate(bounded_columns(spec))]
+        broken += [(F.col("_conflict"), "unique", spec.key)] + [(F.col(f"_shared_{c}"), "unique", c) for c in spec.also_unique]
+        broken += [((F.col("_rule") == "foreign_key") & has_bit(FK, i), "foreign_key", c)
+                   for i, c in enumerate(reference_columns(spec))]
+        found = F.array_compact(F.array(*[F.when(is_broken, F.struct(
+            F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad_value")))
+            for is_broken, rule, c in broken]))
+        out.append(res.annotated.select(F.inline(found)).groupBy("rule", "column_name", "bad_value").count().select(
             F.lit(name).alias("table_name"), "rule", "column_name", "bad_value", F.col("count").alias("n_rows")))
     return _union(out)
 
