@@ -71,7 +71,7 @@ def plan_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
     windows = totals.select("conv", "span", "end", F.row_number().over(order).alias("window"),
                             F.lead("total").over(order).alias("next_total"))
     room = F.least(F.lit(history), F.lit(budget) - F.col("system_tokens") - F.col("next_total"))
-    again = F.coalesce(F.col("end") - F.col("start") <= room, F.lit(False))
+    again = F.col("next_total").isNotNull() & (F.col("end") - F.col("start") <= room)
     own = F.struct("window", F.lit(False).alias("repeated"))
     placed = spans.join(windows, ["conv", "span"]).select("conv", "at", F.when(again, F.array(
         own, F.struct((F.col("window") + 1).alias("window"), F.lit(True).alias("repeated")))).otherwise(F.array(own)).alias("placed"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lodestar.llm import (
@@ -37,6 +39,12 @@ def empty(docs):
     return docs.where("false").checkpoint()
 
 
+def library_ids(texts):
+    """Ids as the tokenizers library itself gives them."""
+    found = Tokenizer.from_str(tokenizer_json()).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    return [np.array(x.ids, np.uint32) for x in found]
+
+
 def by_id(df):
     return {r[0]: tuple(r[1:]) for r in df.collect()}
 
@@ -92,7 +100,7 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     content = tokenizer_json()
     token_files.write_tokens(docs, content, str(tmp_path / "a"), end_id=2, block_ids=500)
     start, want = 0, {}
-    for i, ids in zip(TEXTS, encode(content, list(TEXTS.values()))):
+    for i, ids in zip(TEXTS, library_ids(TEXTS.values())):
         want[i] = (start, len(ids) + 1, zlib.crc32(np.append(ids, np.uint32(2)).astype("<u4")))
         start += len(ids) + 1
     assert by_id(token_files.read_tokens(spark, str(tmp_path / "a"))) == want
@@ -102,6 +110,25 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert (token_files.unpack_numbers(*token_files.pack_numbers(numbers), len(numbers)) == numbers).all()
 
 
+def test_ids_are_those_of_the_library():
+    draw = random.Random(7)
+    letters = ["a", "B", "é", "中", "\u3000", "\xa0", "\x85", "\x1c", " ", " ", "\n", "\t", "'s", "'", ".", "!?", "12", "<|endoftext|>",
+               "_", "«", "\U0001F600", "\u0301", "the"]
+    for _ in range(3):
+        texts = ["".join(draw.choices(letters, k=draw.randrange(25))) for _ in range(2000)] + [None, "", "the end " * 3000]
+        assert all(a.tolist() == b.tolist() for a, b in zip(encode(tokenizer_json(), texts), library_ids(texts)))
+
+
+def test_pieces_of_long_texts_begin_with_the_remainder(docs):
+    want = {}
+    for i, ids in zip(TEXTS, library_ids(TEXTS.values())):
+        data = np.append(ids, np.uint32(0)).astype("<u4")
+        cuts = sorted({0, *range(len(data), 0, -64)})
+        want |= {(i, k): (a, b - a, zlib.crc32(data[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+    found = packing.token_pieces(docs, tokenizer_json(), capacity=64).collect()
+    assert {(r.id, r.piece): (r.start, r.length, r.ids_crc32) for r in found} == want and len(found) == len(want)
+
+
 def test_packing_places_every_token_once(docs, empty):
     content = tokenizer_json()
     rows = packing.pack_documents(docs.unionByName(docs), content, capacity=64).collect()
