@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodestar.operators.joins import sized_broadcast
 from lodestar.session import new_work_path
 
 _ROCKSDB = {
@@ -83,17 +84,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = (docs.select(F.col(id_col).alias("id"), text.alias("text"), digest(text).alias("digest"))
              .join(suspects, ["id", "digest"], "left_semi")
              .groupBy("digest", "text").agg(F.min("id").alias("keep_id"), F.count("*").alias("n")))
-    groups = texts.select("digest", "keep_id", "n", F.sha2(F.col("text").cast("binary"), 512).alias("check")).checkpoint()
+    groups = (texts.select("digest", "keep_id", "n", F.sha2(F.col("text").cast("binary"), 512).alias("check"))
+              .join(hits.select("digest", "keep_file"), "digest").checkpoint())
     shared = groups.groupBy("digest").count().where("count > 1").select("digest").checkpoint()
-    files = hits.select("digest", "keep_file")
-    result = arrived.join(groups.join(shared, "digest", "left_anti").select("digest", "keep_id", "n"), "digest", "left").withColumn(
-        "check", F.lit(None).cast("string"))
-    if not shared.isEmpty():
+
+    # Numbered before the groups are looked up: that join then has no window above it, so a large group can be split.
+    def numbered(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.withColumn("again", F.row_number().over(Window.partitionBy("id", *key).orderBy("file")))
+
+    result, alone = numbered(arrived, "digest"), groups.drop("check")
+    if shared.isEmpty():
+        result = result.join(sized_broadcast(alone), "digest", "left")
+    else:
         clashing = docs.select(F.col(id_col).alias("id"), digest(text).alias("digest"), F.input_file_name().alias("file"),
                                F.sha2(text.cast("binary"), 512).alias("check")).join(shared, "digest", "left_semi")
-        result = result.join(shared, "digest", "left_anti").unionByName(clashing.join(groups, ["digest", "check"]))
-    again = F.row_number().over(Window.partitionBy("id", "digest", "check").orderBy("file"))
+        result = result.join(shared, "digest", "left_anti").join(alone, "digest", "left").unionByName(
+            numbered(clashing, "digest", "check").join(groups, ["digest", "check"]).drop("check"))
     keep = F.coalesce("keep_id", "id")
-    return result.withColumn("again", again).join(files, "digest", "left").select(
+    return result.select(
         F.col("id").alias(id_col), keep.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
         ((keep == F.col("id")) & (F.col("again") == 1)).alias("kept"), "digest", F.coalesce("keep_file", "file").alias("keep_file"))
