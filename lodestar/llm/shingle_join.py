@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.words import blocks, gram_hashes, mix, word_hashes
 from lodestar.operators.graph import connected_components
+from lodestar.operators.joins import sized_broadcast
 from lodestar.session import new_work_path
 
 
@@ -134,7 +135,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(_summaries(source, size), "shingles")
-    same = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"))
+    same = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
 
     # Rising hash: sets with too many tokens of their own among the smallest have no partner.
     prefixes = _prefixes(source, size, percent)
@@ -176,6 +177,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         found = _verified(pairs, whole, percent).checkpoint()
         links = links.unionByName(found) if rest else found
         groups = connected_components(members, links).checkpoint()
-    ends = sets.join(same, ["a", "b", "n"], "left").join(groups.withColumnRenamed("id", "first"), "first", "left")
-    return ends.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                       F.coalesce("component", "first", "id").alias("component_id"))
+    # Only sets that occur twice or link to others are looked up; the rest stand for themselves.
+    ends = same.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn(
+        "component", F.coalesce("component", "first")).where("copies > 1 or component != first").select("a", "b", "n", "component")
+    return sets.join(sized_broadcast(ends.checkpoint()), ["a", "b", "n"], "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
