@@ -31,6 +31,8 @@ from lodestar.operators.graph import connected_components
 from lodestar.operators.joins import sized_broadcast
 from lodestar.session import new_work_path
 
+_IDS_TO_EVERY_TASK = 2_000_000  # beyond so many possible partners the texts are shuffled to find them
+
 
 def shingle_set(words: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct shingles; fewer words than ``size`` are one shingle of their own."""
@@ -143,6 +145,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least = _needed(F.col("n"), percent)
     bound = F.col("n") - least + _spare(F.col("n")) - _spare(least) + 1
     members = same.join(lonely, "a", "left").where(F.coalesce("own", F.lit(0)) < bound).select(F.col("first").alias("id"))
+    members = sized_broadcast(members.checkpoint(), _IDS_TO_EVERY_TASK)
     whole = stored(_whole_sets(source.join(members, "id", "left_semi"), size), "sets")
 
     # Rarest first, over whole sets: tokens of one set alone lead the order and need no index entry.
