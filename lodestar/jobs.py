@@ -13,7 +13,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import checks, course_mining, enrolment_analytics, matching, models, refresh, reports, upkeep
+from lodestar.plans import (
+    checks,
+    closings,
+    course_mining,
+    enrolment_analytics,
+    erasure,
+    matching,
+    models,
+    recovery,
+    refresh,
+    reports,
+    upkeep,
+)
 from lodestar.plans.ingest import IngestResult, ingest, ingest_all
 from lodestar.plans.warehouse import activity_dates as warehouse_activity_dates
 from lodestar.plans.warehouse import (
@@ -297,6 +309,19 @@ def course_fee_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     return matching.course_fee_reconciliation(w.accepted("enrolments"), w.accepted("payments"), fees)
 
 
+def unpaid_fee_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    work_root(spark)
+    fees = read_table(spark, source_dir, "course_fees")
+    return matching.unpaid_fee_ageing(w.accepted("enrolments"), w.accepted("payments"), fees)
+
+
+def semester_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    students, courses = w.accepted("students"), w.accepted("courses")
+    return closings.semester_revenue_restatements(read_sources(spark, source_dir), students, courses)
+
+
 def student_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return matching.student_lifetime_revenue(w.accepted("enrolments"), w.accepted("payments"), w.accepted("students"))
@@ -318,6 +343,11 @@ def semester_withdrawal_trend(spark: SparkSession, source_dir: str) -> DataFrame
     return enrolment_analytics.semester_withdrawal_trend(w.accepted("enrolments"), w.accepted("courses"))
 
 
+def student_credit_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return enrolment_analytics.student_credit_progress(w.accepted("enrolments"), w.accepted("courses"))
+
+
 def distinct_students_per_course(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return enrolment_analytics.distinct_students_per_course(w.accepted("enrolments"), w.accepted("courses"))
@@ -487,6 +517,18 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return upkeep.publish_reports(loaded_warehouse(spark, source_dir))
 
 
+def reprocess_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then recover what its quarantine holds and can be mended."""
+    return recovery.reprocess_quarantine(loaded_warehouse(spark, source_dir))
+
+
+def erase_departed_students(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then erase the students that the next day's extract no longer holds."""
+    store = loaded_warehouse(spark, source_dir)
+    extracts = [read_source(spark, source_dir, n, STUDENTS) for n in ("students", "students_next")]
+    return erasure.erase_students(store, erasure.departed_students(*extracts))
+
+
 def apply_change_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse, then follow the change feeds of enrolments and payments; returns the updated fact."""
     store = new_warehouse(spark)

@@ -14,6 +14,7 @@ from lodestar.operators.joins import sized_broadcast
 
 STATUSES = ("ENROLLED", "COMPLETED", "WITHDRAWN", "DEFERRED")
 WITHDRAWN = "WITHDRAWN"
+COMPLETED = "COMPLETED"
 
 # Age bands: (label, lowest age included); ages below the first bound are under_18.
 AGE_BANDS = (("18_20", 18), ("21_24", 21), ("25_29", 25), ("30_39", 30), ("40_plus", 40))
@@ -165,3 +166,23 @@ def students_without_enrolments(students: DataFrame, enrolments: DataFrame) -> D
 def courses_without_enrolments(courses: DataFrame, enrolments: DataFrame) -> DataFrame:
     return courses.join(enrolments.select("course_id"), "course_id", "left_anti").select(
         "course_id", "course_code", "course_name", "department")
+
+
+def student_credit_progress(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Credit points attempted and earned per student and semester, with the running total earned.
+
+    A course counts once a semester when attempted, and earns its points once,
+    in the first semester (in text order) in which the student completed it.
+    """
+    taken = enrolments.groupBy("student_id", "course_id", "semester").agg(F.max(F.col("status") == COMPLETED).alias("done"))
+    first = F.min(F.when(F.col("done"), F.col("semester"))).over(Window.partitionBy("student_id", "course_id"))
+    points = F.coalesce("credit_points", F.lit(0)).cast("long")
+    per_semester = (
+        taken.withColumn("first", first)
+        .join(sized_broadcast(courses.select("course_id", "credit_points")), "course_id", "left")
+        .groupBy("student_id", "semester").agg(
+            F.sum(points).alias("attempted_points"),
+            F.sum(F.when(F.col("semester") == F.col("first"), points).otherwise(0)).alias("earned_points"))
+    )
+    so_far = Window.partitionBy("student_id").orderBy("semester").rowsBetween(Window.unboundedPreceding, 0)
+    return per_semester.withColumn("total_earned", F.sum("earned_points").over(so_far))

@@ -9,6 +9,8 @@ against that aggregate instead of materialising the pairs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,18 +149,21 @@ def payment_revenue_reconciliation(enrolments: DataFrame, payments: DataFrame) -
         "booked", (F.col("received") - F.col("unbooked") + F.col("rebooked")).cast(MONEY_SUM))
 
 
+def course_fees(fees: DataFrame) -> DataFrame:
+    """``course_id`` and ``course_fee``, read from the exported text ``fee``: missing, no number or too large is no fee."""
+    return fees.select("course_id", F.when(~is_missing("fee"), to_money("fee")).alias("course_fee"))
+
+
 def course_fee_reconciliation(enrolments: DataFrame, payments: DataFrame, fees: DataFrame) -> DataFrame:
     """Per enrolment, what was paid for it against the fee of its course.
 
-    ``fees`` has the columns course_id and fee, the fee as exported text; one
-    that is missing, no number or too large is no fee.
+    ``fees`` has the columns course_id and fee, the fee as exported text.
     """
-    due = fees.select("course_id", F.when(~is_missing("fee"), to_money("fee")).alias("course_fee"))
     difference = (F.col("amount_paid") - F.col("course_fee")).cast(MONEY_SUM)
     state = (F.when(F.col("difference") < 0, "underpaid").when(F.col("difference") > 0, "overpaid")
              .when(F.col("difference") == 0, "settled").otherwise("no_fee"))
     return swept(enrolments, payments).where(F.col("enrolment_id").isNotNull()).join(
-        sized_broadcast(due), "course_id", "left").withColumn("difference", difference).select(
+        sized_broadcast(course_fees(fees)), "course_id", "left").withColumn("difference", difference).select(
         "enrolment_id", *PAIR, "semester", "course_fee", "amount_paid", "difference", state.alias("fee_state"))
 
 
@@ -178,3 +183,36 @@ def student_lifetime_revenue(enrolments: DataFrame, payments: DataFrame, student
         "student_id", "full_name", "booked_revenue", "refunds",
         (F.col("booked_revenue") + F.col("refunds")).cast(MONEY_SUM).alias("net_paid"),
         F.col("first.semester").alias("first_semester"), F.col("last.semester").alias("last_semester"))
+
+
+# Days a debit has been due: (column, first day, last day).
+AGES = (("due_0_30", 0, 30), ("due_31_60", 31, 60), ("due_61_90", 61, 90), ("due_over_90", 91, None))
+
+
+def unpaid_fee_ageing(enrolments: DataFrame, payments: DataFrame, fees: DataFrame, statement: date | None = None) -> DataFrame:
+    """What each student owes per course at the statement date, by how long it has been due.
+
+    Fees of enrolments that were not withdrawn and refunds are owed; all payments
+    of the student for the course settle them together, oldest first. The
+    statement date is by default that of the latest entry; later entries do not count.
+    """
+    charged = enrolments.where("status != 'WITHDRAWN'").join(sized_broadcast(course_fees(fees)), "course_id").where("course_fee > 0")
+    entries = charged.select(*PAIR, F.col("enrolment_date").alias("day"), F.col("course_fee").alias("owed"), F.lit(0).alias("paid")).unionByName(
+        payments.where("amount != 0").select(*PAIR, F.col("payment_date").alias("day"), F.greatest(-F.col("amount"), F.lit(0)).alias("owed"),
+                                             F.greatest("amount", F.lit(0)).alias("paid")))
+    daily = entries.groupBy(*PAIR, "day").agg(*[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("owed", "paid")])
+    if statement is None:
+        daily = daily.checkpoint()
+        statement = daily.agg(F.max("day")).first()[0]
+    at = F.lit(statement).cast("date")
+    pair = Window.partitionBy(*PAIR)
+    owed_so_far = F.sum("owed").over(pair.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    open_part = F.least("owed", F.greatest(owed_so_far - F.sum("paid").over(pair), F.lit(0)))
+    left = daily.where(F.col("day") <= at).withColumn("due", open_part).where("due > 0").withColumn("age", F.datediff(at, "day"))
+
+    def part(first: int, last: int | None) -> Column:
+        within = F.col("age") >= first if last is None else F.col("age").between(first, last)
+        return F.sum(F.when(within, F.col("due")).otherwise(0)).cast(MONEY_SUM)
+
+    return left.groupBy(*PAIR).agg(F.sum("due").cast(MONEY_SUM).alias("total_due"), *[part(a, b).alias(n) for n, a, b in AGES],
+                                   F.min("day").alias("oldest_due_date"))
