@@ -13,9 +13,9 @@
       AND coalesce(length(c_payment_method) <= 50, true) AND day IS NOT NULL AND abs(value) < 10000000000
 ), latest (table_name, record_id, student_id, course_id, day, value) AS (
     SELECT 'enrolments', enrolment_id, student_id, course_id, day, NULL FROM e
-    QUALIFY rank() OVER w = 1 AND count(*) OVER (PARTITION BY enrolment_id, ingested_at) = 1 WINDOW w AS (PARTITION BY enrolment_id ORDER BY ingested_at DESC)
+    QUALIFY rank() OVER (PARTITION BY enrolment_id ORDER BY ingested_at DESC) = 1 AND count(*) OVER (PARTITION BY enrolment_id, ingested_at) = 1
     UNION ALL SELECT 'payments', payment_id, student_id, course_id, day, value FROM p
-    QUALIFY rank() OVER w = 1 AND count(*) OVER (PARTITION BY payment_id, ingested_at) = 1 WINDOW w AS (PARTITION BY payment_id ORDER BY ingested_at DESC)
+    QUALIFY rank() OVER (PARTITION BY payment_id ORDER BY ingested_at DESC) = 1 AND count(*) OVER (PARTITION BY payment_id, ingested_at) = 1
 )
 SELECT * FROM latest
 WHERE student_id IN (SELECT student_id FROM students_ok) AND course_id IN (SELECT course_id FROM courses_ok)
