@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodestar.plans.enrolment_analytics import whole_years
 from lodestar.plans.matching import PAIR, payment_matches
-from lodestar.session import work_root
+from lodestar.session import stored, work_root
 
 WITHDRAWN = "WITHDRAWN"
 
@@ -77,10 +77,9 @@ NUMERIC = ["pair_payments", "pair_refunds", "pair_paid", "n_counting", "counted_
 def withdrawal_prediction(enrolments: DataFrame, payments: DataFrame, students: DataFrame) -> DataFrame:
     """Probability of withdrawal for every accepted enrolment; trained on non-held-out enrolments.
 
-    The features are checkpointed once: fitting and scoring both read them.
+    The features are stored once: fitting and scoring both read them.
     """
-    work_root(enrolments.sparkSession)
-    feats = withdrawal_features(enrolments, payments, students).checkpoint()
+    feats = stored(withdrawal_features(enrolments, payments, students), "withdrawal-features")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="gender", outputCol="gender_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["gender_ix"], outputCols=["gender_oh"], handleInvalid="keep"),
@@ -133,7 +132,8 @@ def monthly_revenue_forecast(payments: DataFrame, horizon: int = 12) -> DataFram
     A linear trend plus month-of-year effects, fitted on the monthly series of
     payment revenue (one row per month, so the model input is small).
     """
-    m = monthly_payment_revenue(payments).withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
+    # Stored, as the model and the last month each read it; a row per month.
+    m = stored(monthly_payment_revenue(payments), "monthly-revenue").withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
     last = m.agg(F.max("t").alias("last"))
     future = last.select(F.explode(F.sequence(F.col("last").cast("int") + 1, F.col("last").cast("int") + horizon))
                          .alias("t")).select(F.col("t").cast("double"))

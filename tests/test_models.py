@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from lodestar import jobs
+from lodestar.plans import models
 
 
 def test_withdrawal_prediction_quality(spark, sf_small):
@@ -31,3 +32,19 @@ def test_segments_forecast_and_anomalies(spark, sf_small):
     scores = jobs.payment_anomaly_scores(spark, sf_small)
     assert scores.count() == jobs.ingest_payments(spark, sf_small).count()
     assert scores.where(F.col("score") < 0).count() == 0
+
+
+def test_the_forecast_computes_the_payments_once(spark):
+    # Made-up payments, one a month over three years.
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    payments = spark.range(36).selectExpr("add_months(date'2020-01-15', cast(id as int)) AS payment_date",
+                                          "cast(100 + id as decimal(12,2)) AS amount")
+    rows = models.monthly_revenue_forecast(payments.mapInArrow(counted, payments.schema)).collect()
+    assert [(r.year, r.month) for r in rows] == [(2023, m) for m in range(1, 13)]
+    assert seen.value == 36
