@@ -36,7 +36,7 @@ from lodestar.plans.warehouse import (
     new_dim_student_rows,
     number_fact,
 )
-from lodestar.session import configure, new_work_path, work_root
+from lodestar.session import configure, new_work_path, stored, work_root
 from lodestar.sources.raw import read_source, read_sources, read_table
 from lodestar.sources.tables import Warehouse
 from lodestar.specs import (
@@ -86,10 +86,9 @@ class FreshWarehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The numbered fact. The rows are checkpointed first, as numbering reads them three times."""
+        """The numbered fact. The rows are stored first, as numbering reads them three times."""
         rows = fact_rows(self.accepted("enrolments"), self.accepted("payments"), self.dim_student, self.dim_course)
-        work_root(self.spark)
-        return number_fact(rows.checkpoint())
+        return number_fact(stored(rows, "fact-rows"))
 
     # Reports read a star whose dimension rows are labelled by natural id: a
     # report depends only on the one-to-one mapping of keys to rows, never on

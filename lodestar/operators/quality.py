@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions import amount_in_range, amount_value, is_amount_text, is_missing, strict_date, to_money
+from lodestar.operators.joins import sized_broadcast
 from lodestar.specs import ColumnSpec, SourceSpec
 
 RULE_ORDER = ("not_null", "bounds", "unique", "foreign_key")
 
 NN, BD, FK = "_nn_mask", "_bd_mask", "_fk_mask"
 
+KEYS_TO_EVERY_TASK = 2_000_000  # up to so many rejected keys are broadcast; for more the rows are shuffled
+
 
 def conformed_value(c: ColumnSpec) -> Column:
     raw = F.col(c.name)
@@ -143,30 +146,23 @@ def annotate_row_rules(raw: DataFrame, spec: SourceSpec, also: tuple[str, ...] =
 def key_summary(ann: DataFrame, spec: SourceSpec) -> DataFrame:
     """Per key: raw rows, whether its rows differ, and one row's values.
 
-    Two rows differ exactly when some compared column differs, so a key has
-    two or more versions exactly when some column shows two values among its
-    rows (null counting as a value). That is read off per-column minimum,
-    maximum and non-null counts, all of which Spark combines map-side before
-    shuffling: a key or a group of copies holding a large share of the rows
-    is reduced inside each task and never lands whole in one task. ``_rep``
-    carries one row's raw unique columns, conformed values and row-rule
-    masks; when the key has one version, all its rows share them.
+    A key has two or more versions exactly when the smallest and the largest of
+    its rows differ (null counting as a value). Spark combines both map-side
+    before shuffling: a key or a group of copies holding a large share of the
+    rows is reduced inside each task and never lands whole in one task. Rows are
+    shuffled with their raw values, masks and parsed dates and amounts; text is
+    conformed again afterwards. ``_rep`` is made from one row of each key and has
+    its raw unique columns, conformed values and row-rule masks. When the key has
+    one version, all its rows share them.
     """
     key = spec.key
-    compared = [n for n in spec.names if n != key]
-    rep = F.struct(*[F.col(c) for c in spec.also_unique], *[F.col(f"c_{n}") for n in spec.names],
-                   F.col(NN), F.col(BD))
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.first(rep).alias("_rep")]
-    for i, n in enumerate(compared):
-        aggs += [F.min(n).alias(f"_lo{i}"), F.max(n).alias(f"_hi{i}"), F.count(n).alias(f"_nn{i}")]
-    g = ann.groupBy(key).agg(*aggs)
-    differs = F.lit(False)
-    for i in range(len(compared)):
-        some_null = F.col(f"_nn{i}") < F.col("_rows")
-        # min and max are null when every value is null: that is one value, not two.
-        two_values = F.coalesce(F.col(f"_lo{i}") != F.col(f"_hi{i}"), F.lit(False))
-        differs = differs | two_values | (some_null & (F.col(f"_nn{i}") > 0))
-    return g.select(key, "_rows", differs.alias("_conflict"), "_rep")
+    parsed = [f"c_{c.name}" for c in spec.columns if c.kind in ("date", "amount")]
+    row = F.struct(*[n for n in spec.names if n != key], *parsed, NN, BD)
+    ends = ann.select(key, row.alias("_row")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
+    one = ends.select(key, "_rows", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"), "_lo.*")
+    values = [F.col(f"c_{c.name}") if f"c_{c.name}" in parsed else conformed_value(c).alias(f"c_{c.name}") for c in spec.columns]
+    return one.select(key, "_rows", "_conflict", F.struct(*spec.also_unique, *values, NN, BD).alias("_rep"))
 
 
 def shared_values(ann: DataFrame, spec: SourceSpec, col: str) -> DataFrame:
@@ -176,9 +172,22 @@ def shared_values(ann: DataFrame, spec: SourceSpec, col: str) -> DataFrame:
             .agg((F.min(key) != F.max(key)).alias("_s")).where("_s").select(col))
 
 
-def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame] | None = None):
+def missing_parents(summary: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per referencing column the values without an accepted parent, which are few, so that rows need no shuffle to meet them."""
+    found = {}
+    for col, parent in spec.parents:
+        known = parents[parent]
+        used = summary.select(F.col(f"_rep.c_{col}").alias(col)).distinct()
+        found[col] = sized_broadcast(used.join(known.select(F.col(known.columns[0]).alias(col)), col, "left_anti"), KEYS_TO_EVERY_TASK)
+    return found
+
+
+def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame] | None = None, persist: bool = False):
     """Accepted rows (one per key) and the keys rejected by a key-level rule.
 
+    With ``persist`` the summary is kept, for several outputs, and the parents
+    are looked up at once; without it everything stays lazy.
+
     Returns ``(accepted, bad_keys, summary)``. ``accepted`` holds the
     ``c_<column>`` values of keys with one version that break no row rule,
     share no unique value and reference accepted parents. ``bad_keys`` has
@@ -188,6 +197,7 @@ def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame]
     """
     key = spec.key
     summary = key_summary(ann, spec)
+    missing = missing_parents(summary.persist(), spec, parents or {}) if persist else None
     one = summary.where(~F.col("_conflict") & (F.col(f"_rep.{NN}") == 0) & (F.col(f"_rep.{BD}") == 0))
     cand = one.select(key, "_rows", "_rep")
     shared = F.lit(False)
@@ -199,11 +209,11 @@ def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame]
     cand = cand.withColumn("_shared", shared)
     flags: list[Column] = []
     for col, parent in spec.parents:
-        pk = parents[parent]
-        known = pk.select(F.col(pk.columns[0]).alias(f"_p_{col}")).withColumn(f"_known_{col}", F.lit(True))
-        cand = cand.join(known, F.col(f"_rep.c_{col}") == F.col(f"_p_{col}"), "left").drop(f"_p_{col}")
-        flags.append(F.col(f"_known_{col}").isNull())
-    cand = cand.withColumn(FK, mask(flags)).drop(*[f"_known_{c}" for c, _ in spec.parents])
+        ids = missing[col] if missing else parents[parent]
+        found = ids.select(F.col(ids.columns[0]).alias(f"_p_{col}"), F.lit(True).alias(f"_found_{col}"))
+        cand = cand.join(found, F.col(f"_rep.c_{col}") == F.col(f"_p_{col}"), "left").drop(f"_p_{col}")
+        flags.append(F.col(f"_found_{col}").isNotNull() if missing else F.col(f"_found_{col}").isNull())
+    cand = cand.withColumn(FK, mask(flags)).drop(*[f"_found_{c}" for c, _ in spec.parents])
     accepted = cand.where(~F.col("_shared") & (F.col(FK) == 0)).select(
         *[F.col(f"_rep.c_{n}").alias(f"c_{n}") for n in spec.names], "_rows")
     bad = (

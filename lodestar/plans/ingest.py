@@ -14,7 +14,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.quality import annotate_key_rules, annotate_row_rules, decide, key_outcomes
+from lodestar.operators.joins import sized_broadcast
+from lodestar.operators.quality import KEYS_TO_EVERY_TASK, annotate_key_rules, annotate_row_rules, decide, key_outcomes
 from lodestar.specs import LOAD_ORDER, SOURCES, SourceSpec
 
 QUARANTINE_COLUMNS = ["table_name", "source_key", "rule", "column_name", "raw_row"]
@@ -23,16 +24,20 @@ LOAD_STATS_COLUMNS = ["table_name", "rows_read", "rows_loaded", "rows_collapsed"
 
 @dataclass
 class IngestResult:
-    """One source after validation. All frames are lazy."""
+    """One source after validation. All frames are lazy unless the ingest persists."""
 
     spec: SourceSpec
     table: str  # the table name reported, e.g. "students" or "students_next"
     rows: DataFrame  # every raw row with conformed values and row-rule masks
     accepted_rows: DataFrame  # one row per accepted key: c_<column> values and its raw row count
     bad_keys: DataFrame  # keys rejected by a key-level rule
-    summary: DataFrame  # per-key versions and rows (persist it when several outputs are written)
+    summary: DataFrame  # per-key versions and rows
     load_time: datetime
 
+    def release(self) -> None:
+        """Free what a persisting ingest kept."""
+        self.summary.unpersist()
+
     @property
     def accepted(self) -> DataFrame:
         """One conformed row per accepted key, in table column order."""
@@ -85,10 +90,16 @@ def ingest(
     parents: dict[str, DataFrame] | None = None,
     load_time: datetime | None = None,
     table: str | None = None,
+    persist: bool = False,
 ) -> IngestResult:
-    """Validate one raw extract. ``parents`` maps parent source names to accepted keys."""
+    """Validate one raw extract. ``parents`` maps parent source names to accepted keys.
+
+    ``persist`` keeps the summary in memory (spilling to disk) until ``release`` is called.
+    """
     rows = annotate_row_rules(raw, spec)
-    accepted, bad, summary = key_outcomes(rows, spec, parents or {})
+    accepted, bad, summary = key_outcomes(rows, spec, parents or {}, persist)
+    if persist:
+        bad = sized_broadcast(bad.checkpoint(), KEYS_TO_EVERY_TASK)
     return IngestResult(spec, table or spec.name, rows, accepted, bad, summary,
                         load_time or datetime.now(timezone.utc))
 

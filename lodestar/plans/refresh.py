@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lodestar.plans.ingest import IngestResult, ingest
 from lodestar.plans.warehouse import fact_rows, new_dim_course_rows, new_dim_date_rows, new_dim_student_rows, number_fact
-from lodestar.session import configure, work_root
+from lodestar.session import configure, stored, work_root
 from lodestar.sources.raw import select_source_columns
 from lodestar.sources.tables import Warehouse, fingerprint
 from lodestar.specs import (
@@ -98,14 +98,13 @@ class NightlyLoad:
         for name in LOAD_ORDER:
             spec, table = SOURCES[name], OLTP_TABLES[name]
             parents = {p: self.spark.read.parquet(written[p]).select(SOURCES[p].key) for _, p in spec.parents}
-            res = ingest(self.raw[name], spec, parents, self.load_time)
+            res = ingest(self.raw[name], spec, parents, self.load_time, persist=True)
             self.ingested[name] = res
-            res.summary.persist()
             try:
                 written[name] = self.store.write_aside(table, res.accepted)
                 res.quarantine.write.mode("append").parquet(rejected)
             finally:
-                res.summary.unpersist()
+                res.release()
             stats.append((name, self.raw[name].count(), self.spark.read.parquet(written[name]).count()))
         for name, folder in written.items():
             self._point_if_changed(OLTP_TABLES[name], folder, SOURCES[name].stamp_load_time)
@@ -153,7 +152,7 @@ class NightlyLoad:
     def fact(self) -> None:
         rows = fact_rows(self._oltp("enrolments"), self._oltp("payments"),
                          self.store.read(DIM_STUDENT), self.store.read(DIM_COURSE))
-        self.store.replace(FACT_ENROLMENTS, number_fact(rows.checkpoint()))
+        self.store.replace(FACT_ENROLMENTS, number_fact(stored(rows, "fact-rows")))
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the steps in order (up to ``stop_after``); returns the stored fact."""

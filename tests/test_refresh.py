@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 
 import edge_fixture
+from lodestar.plans.ingest import ingest
 from lodestar.plans.refresh import STEPS, NightlyLoad
 from lodestar.sources.raw import MissingColumnError, read_sources
 from lodestar.sources.tables import Warehouse
-from lodestar.specs import DIM_COURSE, DIM_DATE, DIM_STUDENT, FACT_ENROLMENTS, OLTP_STUDENTS, WAREHOUSE_TABLES
+from lodestar.specs import DIM_COURSE, DIM_DATE, DIM_STUDENT, FACT_ENROLMENTS, OLTP_STUDENTS, PAYMENTS, WAREHOUSE_TABLES
 
 
 def new_warehouse(spark, tmp_path):
@@ -113,3 +114,20 @@ def test_tables_are_catalog_tables_that_users_can_write(spark, tmp_path):
     store.empty(DIM_DATE)
     assert store.read(DIM_DATE).count() == 0 and store.read(DIM_DATE).columns == DIM_DATE.names
     assert held.count() == 1  # a reader that has begun keeps the rows it read
+
+
+def test_rejected_rows_are_found_without_shuffling_the_raw_rows(spark, tmp_path):
+    raw = read_sources(spark, edge_fixture.write(spark, str(tmp_path / "in"), edge_fixture.tables()))
+    parents = {"students": raw["students"].select("student_id"), "courses": raw["courses"].select("course_id")}
+    found = ingest(raw["payments"], PAYMENTS, parents, persist=True)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found.quarantine._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        found.release()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    lazy = ingest(raw["payments"], PAYMENTS, parents)
+    for a, b in ((found.accepted, lazy.accepted), (found.quarantine, lazy.quarantine)):
+        assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
