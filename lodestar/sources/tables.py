@@ -103,9 +103,12 @@ class BatchTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._folder(spec))
 
-    def read(self, spec: TableSpec, before: int | None = None, but_feed: str | None = None) -> DataFrame:
-        """All rows, or those of earlier batches than ``before`` or of other feeds than ``but_feed``."""
+    def read(self, spec: TableSpec, before: int | None = None, but_feed: str | None = None,
+             batch: int | None = None) -> DataFrame:
+        """All rows, or those of one ``batch``, of earlier batches than ``before`` or of other feeds than ``but_feed``."""
         rows = self._all(spec)
+        if batch is not None:
+            rows = rows.where(F.col("batch") == batch)
         if before is not None:
             rows = rows.where(F.col("batch") < before)
         if but_feed is not None:

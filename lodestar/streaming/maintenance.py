@@ -113,8 +113,6 @@ class FactMaintenance:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         e_kept, p_kept = kept_table(ENROLMENTS), kept_table(PAYMENTS)
-        e_old = self._with_parents(self.store.read(e_kept, before=batch_id))
-        p_old = self._with_parents(self.store.read(p_kept, before=batch_id))
         batch.persist()
         try:
             eb = batch.where("kind = 'e'").select(
@@ -127,10 +125,11 @@ class FactMaintenance:
             self.pay(pb, batch_id)
         finally:
             batch.unpersist()
-        e_all = self._with_parents(self.store.read(e_kept))
-        p_all = self._with_parents(self.store.read(p_kept))
-        e_new = e_all.join(e_old.select("enrolment_id"), "enrolment_id", "left_anti")
-        p_new = p_all.join(p_old.select("payment_id"), "payment_id", "left_anti")
+        # A match is of one student and course, so it is enough that the parents of its new side are known.
+        e_new = self._with_parents(self.store.read(e_kept, batch=batch_id))
+        p_new = self._with_parents(self.store.read(p_kept, batch=batch_id))
+        e_all = self.store.read(e_kept, before=batch_id + 1)
+        p_old = self.store.read(p_kept, before=batch_id)
         delta = payment_matches(e_all, p_new).unionByName(payment_matches(e_new, p_old))
         self.store.write(MATCHES, delta, batch_id)
 
