@@ -26,12 +26,17 @@ def configure(spark: SparkSession) -> None:
     """Pin the settings every job relies on: UTC dates and adaptive execution.
 
     Writes split by a column (accepted and rejected rows in one pass) keep a
-    few files open per task instead of sorting each task's rows first.
+    few files open per task instead of sorting each task's rows first. Tasks
+    read small parts, as rows take many times their stored size when sorted or
+    grouped; sizes that the session names itself stay.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "4")
+    for name, size in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"), ("spark.sql.files.maxPartitionBytes", "32m")):
+        if not spark.conf.get(name, None):
+            spark.conf.set(name, size)
 
 
 def work_root(spark: SparkSession) -> str:
