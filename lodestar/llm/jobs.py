@@ -10,11 +10,12 @@ from lodestar.llm import (
     token_counts, token_files,
 )
 from lodestar.llm.tokens import tokenizer_json
-from lodestar.session import new_work_path, work_root
+from lodestar.session import new_work_path, send_texts_in_small_batches, work_root
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     work_root(spark)
+    send_texts_in_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 

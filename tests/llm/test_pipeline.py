@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline as pipeline
 
 
@@ -38,3 +40,14 @@ def test_stages_and_whole_run(spark, tmp_path):
     for r in packed:
         filled[r.sequence_id] += r.length
     assert max(filled.values()) <= 2048
+
+
+def test_texts_reach_python_in_small_batches(spark, tmp_path):
+    spark.range(2500).selectExpr("id as doc_id", "'a text' as text").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    found = [r.n for r in pipeline.documents(spark, str(tmp_path)).mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 2500 and max(found) <= 1000
