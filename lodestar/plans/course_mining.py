@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.graph import connected_components
+from lodestar.session import stored
+
+ROWS_PER_PART = 100_000  # a part's course pairs are counted in memory, and are many times its rows
 
 
 def approx_distinct_students_per_course(enrolments: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,9 +48,15 @@ def approx_heavy_courses(enrolments: DataFrame, share: float = 0.01) -> DataFram
     return counts.withColumn("_total", total).where(F.col("approx_enrolments") >= share * F.col("_total")).drop("_total")
 
 
+def student_courses(enrolments: DataFrame) -> DataFrame:
+    """Each student's distinct courses, all in one part; there are more parts, not larger ones, for more rows."""
+    sets = stored(enrolments.select("student_id", "course_id").distinct(), "student-courses")
+    return sets.repartition(1 + sets.count() // ROWS_PER_PART, "student_id")
+
+
 def shared_students(enrolments: DataFrame, min_students: int = 1) -> DataFrame:
     """Per course pair (course_a < course_b): distinct students enrolled in both, in any semesters."""
-    sets = enrolments.select("student_id", "course_id").distinct()
+    sets = student_courses(enrolments)
     a = sets.select("student_id", F.col("course_id").alias("course_a"))
     b = sets.select("student_id", F.col("course_id").alias("course_b"))
     pairs = (

@@ -7,8 +7,10 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar import jobs
+from lodestar.plans.course_mining import ROWS_PER_PART, student_courses
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +92,9 @@ def test_course_clusters_follow_shared_students(spark, sf_small, accepted):
     size = Counter(comp.values())
     got = {r.course_id: (r.component_id, r.component_size) for r in jobs.course_cohort_components(spark, sf_small).collect()}
     assert got == {c: (comp[c], size[comp[c]]) for c in sets}
+
+
+def test_students_are_spread_over_more_parts_as_they_grow_in_number(spark):
+    enrolments = spark.range(900_000).selectExpr("id % 300000 as student_id", "id div 300000 as course_id")
+    parts = [r["count"] for r in student_courses(enrolments).groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(parts) == 900_000 and max(parts) < 1.5 * ROWS_PER_PART
