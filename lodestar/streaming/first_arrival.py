@@ -6,7 +6,8 @@ micro-batch goes through ``foreachBatch``:
 * row rules (missing values, dates, amounts, lengths) are checked; rows
   breaking one are quarantined with their first rule;
 * among a key's passing rows in the batch the first by arrival time wins
-  (ties broken by the given columns), chosen by a window on the executors;
+  (ties broken by the given columns). A window over the batch and the keys kept
+  so far decides this and the next rule, so each row is shuffled once;
 * a key already kept by an earlier batch is not written again; a later
   row that differs from the kept one in a compared column is quarantined as
   a ``conflict``, an exact resend is dropped silently.
@@ -67,32 +68,30 @@ class FirstArrival:
         # Null flags keep rows differing only in where a null sits apart.
         nulls = F.array(*[F.col(n).isNull() for n in spec.names])
         raw = F.struct(*[F.col(n) for n in spec.names])
-        ann = ann.withColumn("_rule", rule).withColumn(RAW_HASH, F.xxhash64(raw, nulls))
-        ann.persist()
+        arrived = ann.select(
+            *[F.col(f"c_{c.name}").alias(c.name) for c in spec.columns], "ingested_at",
+            F.xxhash64(raw, nulls).alias(RAW_HASH), rule.alias("_rule"), F.lit(False).alias("_earlier"))
+        earlier = self.store.read(self.kept, before=batch_id).select(key, RAW_HASH, F.lit(True).alias("_earlier"))
+        # Rows breaking a rule meet no others: they are spread by their content, as many may lack a key.
+        apart = F.when(F.col("_rule").isNotNull(), F.xxhash64(RAW_HASH, "ingested_at"))
+        rows = arrived.unionByName(earlier, allowMissingColumns=True).withColumn("_apart", apart)
+        order = Window.partitionBy(key, "_apart").orderBy(
+            F.col("_earlier").desc(), F.col("ingested_at").asc_nulls_last(), *self.tie_break)
+        judged = rows.withColumn("_n", F.row_number().over(order)).withColumn(
+            "_kept_hash", F.first(RAW_HASH).over(order)).where(~F.col("_earlier"))
+        judged.persist()
         try:
-            passing = ann.where(F.col("_rule").isNull()).select(
-                *[F.col(f"c_{c.name}").alias(c.name) for c in spec.columns],
-                F.col("ingested_at"), F.col(RAW_HASH))
-            order = Window.partitionBy(key).orderBy(F.col("ingested_at").asc_nulls_last(), *self.tie_break)
-            first = passing.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
-            earlier = self.store.read(self.kept, before=batch_id).select(key, F.col(RAW_HASH).alias("_kept_hash"))
-            new = first.join(earlier, key, "left_anti")
-            kept_now = earlier.unionByName(new.select(key, F.col(RAW_HASH).alias("_kept_hash")))
-            conflicts = (
-                passing.join(kept_now, key).where(F.col(RAW_HASH) != F.col("_kept_hash"))
-                .select(F.col(key).alias("source_key"), F.lit("conflict").alias("rule"), "ingested_at"))
-            failed = ann.where(F.col("_rule").isNotNull()).select(
-                F.col(key).alias("source_key"), F.col("_rule").alias("rule"), "ingested_at")
-            quarantine = failed.unionByName(conflicts).select(
-                F.lit(self.table_name or spec.name).alias("table_name"), "source_key", "rule", "ingested_at")
-            new.persist()
+            new = judged.where(F.col("_rule").isNull() & (F.col("_n") == 1)).select(*self.kept.names)
+            conflict = F.when(F.col(RAW_HASH) != F.col("_kept_hash"), "conflict")
+            quarantine = judged.select(
+                F.lit(self.table_name or spec.name).alias("table_name"), F.col(key).alias("source_key"),
+                F.coalesce("_rule", conflict).alias("rule"), "ingested_at").where("rule is not null")
             self.store.write(self.kept, new, batch_id)
             self.store.write(STREAM_QUARANTINE, quarantine, batch_id, feed=self.table_name or spec.name)
             for listener in self.on_new_rows:
                 listener(new, batch_id)
-            new.unpersist()
         finally:
-            ann.unpersist()
+            judged.unpersist()
 
 
 def merge_counts(store: BatchTables, table: TableSpec, delta: DataFrame, keys: list[str], batch_id: int) -> None:
