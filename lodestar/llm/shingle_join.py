@@ -72,23 +72,33 @@ def _summaries(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(summarise, f"id {docs.schema['id'].dataType.simpleString()}, n long, a long, b long")
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, low): of each set its first hash and its smallest tokens."""
+def _low_tokens(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(token, a, last): the smallest tokens of the sets, each with the least and the greatest first hash of sets that hold it.
+
+    Owners of a token are reduced batch by batch, so a token that many texts share leaves
+    few rows, and Spark keeps no table of all tokens of a task.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, low = [], []
+            owners, low = [], [np.zeros(0, np.int64)]
             for own in _sets(batch.column("text").to_pylist(), size):
-                a.append(own.view(np.uint64).sum(dtype=np.uint64).view(np.int64))
-                low.append(own[:len(own) - _needed(len(own), percent) + _spare(len(own))])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(low, pa.list_(pa.int64()))], ["a", "low"])
+                owners.append(own.view(np.uint64).sum(dtype=np.uint64).view(np.int64))
+                low.append(own[:len(own) - _needed(len(own), percent) + _spare(len(own))].copy())
+            token, owner = np.concatenate(low), np.repeat(np.array(owners, np.int64), [len(x) for x in low[1:]])
+            order = np.lexsort((owner, token))
+            token, owner = token[order], owner[order]
+            ends = np.flatnonzero(np.diff(token)) + 1
+            first, last = np.concatenate([[0], ends])[:len(token)], np.concatenate([ends, [len(token)]])[:len(token)] - 1
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (token[first], owner[first], owner[last])],
+                                             ["token", "a", "last"])
 
-    return docs.mapInArrow(cut, "a long, low array<bigint>")
+    return docs.mapInArrow(cut, "token long, a long, last long")
 
 
-def _own_tokens(tokens: DataFrame, owner: str) -> DataFrame:
-    """(owner, own): how many tokens occur with that owner and no other."""
-    ends = tokens.groupBy("token").agg(F.min(owner).alias(owner), F.max(owner).alias("_last"))
-    return ends.where(F.col(owner) == F.col("_last")).groupBy(owner).agg(F.count("*").alias("own"))
+def _own_tokens(tokens: DataFrame) -> DataFrame:
+    """(a, own): how many of the tokens occur with the owner ``a`` and no other."""
+    ends = tokens.repartition("token").groupBy("token").agg(F.min("a").alias("a"), F.max("last").alias("last"))
+    return ends.where("a = last").groupBy("a").agg(F.count("*").alias("own"))
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -140,8 +150,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     same = sets.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
 
     # Rising hash: sets with too many tokens of their own among the smallest have no partner.
-    prefixes = _prefixes(source, size, percent)
-    lonely = _own_tokens(prefixes.select("a", F.explode("low").alias("token")), "a")
+    lonely = _own_tokens(_low_tokens(source, size, percent))
     least = _needed(F.col("n"), percent)
     bound = F.col("n") - least + _spare(F.col("n")) - _spare(least) + 1
     members = same.join(lonely, "a", "left").where(F.coalesce("own", F.lit(0)) < bound).select(F.col("first").alias("id"))

@@ -85,6 +85,15 @@ def test_similar_documents(docs, empty):
     assert shingle_join.similar_documents(empty).count() == 0
 
 
+def test_a_shared_shingle_leaves_one_row_for_many_texts(spark):
+    texts = ["one two three four five six"] * 300 + ["seven eight nine ten eleven"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+    low = shingle_join._low_tokens(rows, 5, 80)
+    assert low.count() == 2  # the smallest shingle of each of the two sets
+    assert [r.own for r in shingle_join._own_tokens(low).collect()] == [1, 1]
+    assert shingle_join._low_tokens(rows.where("false"), 5, 80).count() == 0
+
+
 def test_repeated_passages(docs, empty):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in TEXTS.items()}
     seen = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
