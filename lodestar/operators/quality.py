@@ -165,6 +165,23 @@ def key_summary(ann: DataFrame, spec: SourceSpec) -> DataFrame:
     return one.select(key, "_rows", "_conflict", F.struct(*spec.also_unique, *values, NN, BD).alias("_rep"))
 
 
+def split_key_summary(ann: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The same summary, shuffling the keys of all rows but whole rows only where a key repeats.
+
+    A row whose key occurs once is its key's summary as it stands, and so is each row
+    without a key. Repeated keys are looked up at once. They go to every task; where they are too many
+    for that, all rows meet by key.
+    """
+    key = spec.key
+    repeated = ann.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key).checkpoint()
+    if not repeated.offset(KEYS_TO_EVERY_TASK).isEmpty():
+        return key_summary(ann, spec)
+    values = F.struct(*spec.also_unique, *[f"c_{n}" for n in spec.names], NN, BD)
+    once = ann.join(F.broadcast(repeated), key, "left_anti").select(
+        key, F.lit(1).cast("bigint").alias("_rows"), F.lit(False).alias("_conflict"), values.alias("_rep"))
+    return once.unionByName(key_summary(ann.join(F.broadcast(repeated), key, "left_semi"), spec))
+
+
 def shared_values(ann: DataFrame, spec: SourceSpec, col: str) -> DataFrame:
     """Values of ``col`` (as stored) carried by two or more different keys."""
     key = spec.key
@@ -185,8 +202,8 @@ def missing_parents(summary: DataFrame, spec: SourceSpec, parents: dict[str, Dat
 def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame] | None = None, persist: bool = False):
     """Accepted rows (one per key) and the keys rejected by a key-level rule.
 
-    With ``persist`` the summary is kept, for several outputs, and the parents
-    are looked up at once; without it everything stays lazy.
+    With ``persist`` the summary is kept, for several outputs, and repeated keys and
+    parents are looked up at once; without it everything stays lazy.
 
     Returns ``(accepted, bad_keys, summary)``. ``accepted`` holds the
     ``c_<column>`` values of keys with one version that break no row rule,
@@ -196,7 +213,7 @@ def key_outcomes(ann: DataFrame, spec: SourceSpec, parents: dict[str, DataFrame]
     non-zero ``_fk_mask``; such keys are few, and rows join them by key.
     """
     key = spec.key
-    summary = key_summary(ann, spec)
+    summary = split_key_summary(ann, spec) if persist else key_summary(ann, spec)
     missing = missing_parents(summary.persist(), spec, parents or {}) if persist else None
     one = summary.where(~F.col("_conflict") & (F.col(f"_rep.{NN}") == 0) & (F.col(f"_rep.{BD}") == 0))
     cand = one.select(key, "_rows", "_rep")

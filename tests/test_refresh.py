@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 import edge_fixture
+from lodestar.operators import quality
 from lodestar.plans.ingest import ingest
 from lodestar.plans.refresh import STEPS, NightlyLoad
 from lodestar.sources.raw import MissingColumnError, read_sources
@@ -131,3 +132,24 @@ def test_rejected_rows_are_found_without_shuffling_the_raw_rows(spark, tmp_path)
     lazy = ingest(raw["payments"], PAYMENTS, parents)
     for a, b in ((found.accepted, lazy.accepted), (found.quarantine, lazy.quarantine)):
         assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_only_rows_of_repeated_keys_meet_by_key(spark):
+    def row(key, day="2024-01-05", amount="10.00"):
+        return (key, 1, 2, day, amount, "CARD", None)
+
+    rows = [row(i) for i in range(50)] + [row(1), row(2, amount="11.00"), row(60, day="no date"), row(None), row(None, amount="x")]
+    raw = spark.createDataFrame(rows, "payment_id long, student_id long, course_id long, payment_date string, amount string, "
+                                "payment_method string, ingested_at timestamp").checkpoint()
+    ann = quality.annotate_row_rules(raw, PAYMENTS)
+    split, whole = quality.split_key_summary(ann, PAYMENTS), quality.key_summary(ann, PAYMENTS)
+
+    def keyed(summary):
+        return {r.payment_id: r for r in summary.where("payment_id is not null").collect()}
+
+    assert keyed(split) == keyed(whole)
+    assert split.where("payment_id is null").count() == 2
+    copies = split.where("_rows > 1").select("payment_id", "_conflict").collect()
+    assert sorted(map(tuple, copies)) == [(1, False), (2, True)]
+    plan = split.where("_rows = 1 and not _conflict")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan
