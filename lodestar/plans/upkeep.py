@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.joins import sized_broadcast
 from lodestar.operators.keys import max_key
+from lodestar.operators.quality import KEYS_TO_EVERY_TASK
 from lodestar.plans import reports
 from lodestar.plans.ingest import ingest
 from lodestar.plans.refresh import stored_star
@@ -111,8 +113,11 @@ def backfill_late_students(store: Warehouse, next_students: DataFrame, raw: dict
                "courses": store.read(OLTP_COURSES).select("course_id")}
     added = {OLTP_STUDENTS: late}
     for name in ("enrolments", "payments"):
-        table = OLTP_TABLES[name]
-        added[table] = unknown(ingest(raw[name], SOURCES[name], parents).accepted, table)
+        table, key = OLTP_TABLES[name], SOURCES[name].key
+        # Ids are compared first: only rows of records that are not stored are validated again.
+        waiting = raw[name].select(key).join(store.read(table).select(key), key, "left_anti").distinct().checkpoint()
+        rows = raw[name].join(sized_broadcast(waiting, KEYS_TO_EVERY_TASK), key, "left_semi")
+        added[table] = ingest(rows, SOURCES[name], parents).accepted.select(*table.names)
     done = append_together(store, added)
     return reduce(DataFrame.unionByName, [
         rows.select(F.lit(t.name).alias("table_name"), F.col(t.key[0]).alias("record_id"), "student_id") for t, rows in done.items()])
