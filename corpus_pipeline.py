@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, folder of the tables) and returns a DataFrame.
 All but the last return the columns of ``documents`` for what they keep; every
 result is written as Parquet and read again as the next stage's documents.
+A stage that hands texts to Python does so in small batches, also when run by itself.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from lodestar.llm import exact_dedup, language_id, mixing, packing, shingle_join
 from lodestar.llm.jobs import documents, source_targets
 from lodestar.llm.tokens import tokenizer_json
 from lodestar.operators.joins import sized_broadcast
-from lodestar.session import new_work_path, work_root
+from lodestar.session import new_work_path, send_texts_in_small_batches, work_root
 
 MIN_LANGUAGE_SCORE = 0.5
 BROADCAST_IDS = 2_000_000  # up to so many ids go to every task; more are joined by shuffling the texts
@@ -30,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     ``lang`` stays as delivered, also where the text says otherwise.
     """
+    send_texts_in_small_batches(spark)
     scored = language_id.predict(docs.select("doc_id", "text"), language_id.fit(docs))
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return without(docs, scored.where(~known).select("doc_id")).select(docs.columns)
@@ -50,6 +52,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group linked by similar shingles."""
+    send_texts_in_small_batches(spark)
     copies = shingle_join.similar_documents(docs).where("component_id != doc_id").select("doc_id")
     return without(docs, copies).select(docs.columns)
 
@@ -63,6 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every token of every row placed in sequences of at most 2048."""
+    send_texts_in_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_json())
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline as pipeline
 
@@ -51,3 +52,11 @@ def test_texts_reach_python_in_small_batches(spark, tmp_path):
 
     found = [r.n for r in pipeline.documents(spark, str(tmp_path)).mapInArrow(sizes, "n long").collect()]
     assert sum(found) == 2500 and max(found) <= 1000
+
+
+@pytest.mark.parametrize("stage", [pipeline.keep_known_languages, pipeline.drop_near_copies, pipeline.pack_sequences])
+def test_each_stage_alone_sends_small_batches(spark, stage):
+    docs = spark.createDataFrame([(1, "ein text", "xx")], "doc_id long, text string, lang string")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stage(spark, docs, "")
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 1000
